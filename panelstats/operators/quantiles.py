@@ -27,9 +27,15 @@ def _median_ranks(offset, m):
     return (offset + F.floor((m + 1) / 2), offset + F.floor(m / 2) + 1)
 
 
-def quartile_ranks(sizes: DataFrame, group_cols: Sequence[str]) -> DataFrame:
-    """Six rows per group: the ranks (``pos``) that q1, median and q3 average."""
+def quartile_ranks(sizes: DataFrame, group_cols: Sequence[str],
+                   offset: str | None = None) -> DataFrame:
+    """Six rows per group: the ranks (``pos``) that q1, median and q3 average.
+
+    ``sizes`` has the group columns and ``n``; with ``offset`` (a column name) the
+    ranks are shifted by that many positions, for a sub-range of a sorted series.
+    """
     n = F.col("n")
+    shift = F.col(offset) if offset else F.lit(0)
     h = F.floor((n - 1) / 2)
     med_a, med_b = _median_ranks(F.lit(0), n)
     q1_a, q1_b = _median_ranks(F.lit(0), h)
@@ -42,10 +48,25 @@ def quartile_ranks(sizes: DataFrame, group_cols: Sequence[str]) -> DataFrame:
         F.struct(F.lit("q3_a").alias("stat"), q3_a.cast("long").alias("pos")),
         F.struct(F.lit("q3_b").alias("stat"), q3_b.cast("long").alias("pos")),
     )
-    return (sizes.select(*group_cols, n, F.inline(picks))
+    return (sizes.select(*group_cols, n, shift.alias("_shift"), F.inline(picks))
             .where((F.col("pos") >= 1) & (F.col("pos") <= F.col("n")))
             .where(F.col("stat").startswith("median") | (F.col("n") >= 3))
-            .drop("n"))
+            .withColumn("pos", F.col("pos") + F.col("_shift"))
+            .drop("n", "_shift"))
+
+
+def quartiles_from_picks(picked: DataFrame, group_cols: Sequence[str]) -> DataFrame:
+    """q1, median and q3 per group from the values at the six ranks of
+    :func:`quartile_ranks` (columns ``stat`` and ``value``)."""
+
+    def pick(name):
+        return F.max(F.when(F.col("stat") == name, F.col("value")))
+
+    return picked.groupBy(*group_cols).agg(
+        ((pick("median_a") + pick("median_b")) / 2).alias("median"),
+        ((pick("q1_a") + pick("q1_b")) / 2).alias("q1"),
+        ((pick("q3_a") + pick("q3_b")) / 2).alias("q3"),
+    )
 
 
 def with_fences(stats: DataFrame, multiplier: float = 1.5) -> DataFrame:
@@ -70,16 +91,7 @@ def box_plot(obs: DataFrame, multiplier: float = 1.5,
     vals = obs.select(*g, F.col(value_col).alias("value")).where(F.col("value").isNotNull())
     rr = rank_ranges(vals, g, ["value"], rows_per_bucket)
     sizes = rr.group_sizes()
-    picked = rr.values_at(quartile_ranks(sizes, g))
-
-    def pick(name):
-        return F.max(F.when(F.col("stat") == name, F.col("value")))
-
-    mids = picked.groupBy(*g).agg(
-        ((pick("median_a") + pick("median_b")) / 2).alias("median"),
-        ((pick("q1_a") + pick("q1_b")) / 2).alias("q1"),
-        ((pick("q3_a") + pick("q3_b")) / 2).alias("q3"),
-    )
+    mids = quartiles_from_picks(rr.values_at(quartile_ranks(sizes, g)), g)
     stats = sizes.join(mids, g, "left").select(*g, F.col("n").cast("long"), "q1", "median", "q3")
     return materialize(with_fences(stats, multiplier).select(*g, *BOX_COLUMNS))
 

@@ -16,7 +16,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelstats.operators.quantiles import box_plot
+from panelstats.operators.quantiles import (
+    box_plot,
+    quartile_ranks,
+    quartiles_from_picks,
+    with_fences,
+)
+from panelstats.operators.ranks import ROWS_PER_BUCKET, lookup_positions, rank_ranges
 from panelstats.session import join_small, materialize
 
 
@@ -73,31 +79,63 @@ def trim_summary(obs: DataFrame, fences: DataFrame | None = None,
 
 
 def iterative_trim(obs: DataFrame, multiplier: float = 1.5,
-                   max_passes: int = 10_000) -> DataFrame:
+                   rows_per_bucket: int = ROWS_PER_BUCKET,
+                   max_passes: int | None = None) -> DataFrame:
     """Trim repeatedly, recomputing each series' fences on its remaining rows,
     until a pass removes nothing. Adds ``passes``: the number of passes that
     removed something from that indicator (the same on all its rows).
 
-    Only indicators whose last pass removed rows are carried into the next pass;
-    converged indicators are set aside. Rows still in play are written to the
-    checkpoint folder after every pass, so lineage stays short. The first pass
-    equals :func:`trim_outliers`.
+    Fences cut on values, so the rows left after any pass are a contiguous range
+    of the series in sorted order. The series are therefore ranked once (with the
+    bucketed rank operator) and the ranked table is written to the checkpoint
+    folder; each pass then only updates one ``[lo, hi]`` rank interval per
+    indicator still changing, reading the six quartile values and the two fence
+    positions from the ranked table. The first pass equals :func:`trim_outliers`.
     """
-    cols = ["entity", "period", "indicator", "value"]
-    active = materialize(obs.select(*cols))
-    done: list[DataFrame] = []
-    for n_pass in range(max_passes + 1):
-        fences = box_plot(active, multiplier)
-        changed = materialize(
-            trim_summary(active, fences).where(F.col("n_after") < F.col("n_before"))
-            .select("indicator"))
-        settled = active.join(F.broadcast(changed), "indicator", "left_anti")
-        done.append(settled.withColumn("passes", F.lit(n_pass)))
-        if changed.count() == 0 or n_pass == max_passes:
-            break
-        active = materialize(trim_outliers(
-            active.join(F.broadcast(changed), "indicator", "left_semi"), fences))
-    out = done[0]
-    for part in done[1:]:
-        out = out.unionByName(part)
-    return out.select(*cols, F.col("passes").cast("int"))
+    g = ["indicator"]
+    spark = obs.sparkSession
+    vals = obs.select("indicator", "value").where(F.col("value").isNotNull())
+    rr = rank_ranges(vals, g, ["value"], rows_per_bucket)
+    ranked = materialize(rr.positioned().select(*g, "_bucket", "value", "m", "first_pos"))
+    buckets = materialize(rr.buckets)
+    bound = rr.bucket_rows_bound
+    # Loop state, one entry per indicator: [lo, hi, passes].
+    state = {r["indicator"]: [1, int(r["n"]), 0] for r in rr.group_sizes().collect()}
+    active = list(state)
+    schema = "indicator string, lo long, hi long"
+    n_pass = 0
+    while active and (max_passes is None or n_pass < max_passes):
+        n_pass += 1
+        current = spark.createDataFrame([(k, state[k][0], state[k][1]) for k in active], schema)
+        sizes = current.select(*g, (F.col("hi") - F.col("lo") + 1).alias("n"),
+                               (F.col("lo") - 1).alias("offset"))
+        picked = lookup_positions(ranked, buckets, quartile_ranks(sizes, g, "offset"),
+                                  g, ["value"], bound)
+        fences = with_fences(quartiles_from_picks(picked, g), multiplier).where(
+            F.col("low_fence").isNotNull())
+        edges = (ranked.join(F.broadcast(fences.select(*g, "low_fence", "high_fence")), g)
+                 .groupBy(*g).agg(
+                     F.sum(F.when(F.col("value") < F.col("low_fence"), F.col("m"))
+                           .otherwise(0)).alias("below"),
+                     F.sum(F.when(F.col("value") <= F.col("high_fence"), F.col("m"))
+                           .otherwise(0)).alias("upto")))
+        moved = []
+        for r in edges.collect():
+            lo, hi, _ = state[r["indicator"]]
+            new_lo, new_hi = max(lo, int(r["below"]) + 1), min(hi, int(r["upto"]))
+            if (new_lo, new_hi) != (lo, hi):
+                state[r["indicator"]] = [new_lo, new_hi, state[r["indicator"]][2] + 1]
+                moved.append(r["indicator"])
+        active = moved
+    ends = spark.createDataFrame(
+        [(k, stat, pos) for k, (lo, hi, _) in state.items() for stat, pos in (("lo", lo), ("hi", hi))],
+        "indicator string, stat string, pos long")
+    passes = spark.createDataFrame([(k, v[2]) for k, v in state.items()],
+                                   "indicator string, passes int")
+    bounds = lookup_positions(ranked, buckets, ends, g, ["value"], bound).groupBy(*g).agg(
+        F.max(F.when(F.col("stat") == "lo", F.col("value"))).alias("_vlo"),
+        F.max(F.when(F.col("stat") == "hi", F.col("value"))).alias("_vhi"))
+    bounds = materialize(bounds.join(passes, g))
+    return (join_small(obs, bounds, g)
+            .where(F.col("value").between(F.col("_vlo"), F.col("_vhi")))
+            .select("entity", "period", "indicator", "value", F.col("passes").cast("int")))

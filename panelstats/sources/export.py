@@ -1,7 +1,10 @@
 """The scatter export: headerless CSV lines ``key,y,x``.
 
 Doubles are written in Java's shortest round-trip notation (for example
-``1.23456789E10``), so reading the folder back gives the same doubles.
+``1.23456789E10``), so reading the folder back gives the same doubles. Keys are
+written exactly: no whitespace is trimmed, fields holding a comma, quote or line
+break are quoted with quotes doubled, and the folder is read back record-aware so
+that a key holding a carriage return survives.
 """
 
 from __future__ import annotations
@@ -18,12 +21,22 @@ PAIRS_SCHEMA = T.StructType(
 )
 
 
+CSV_OPTIONS = {
+    "header": "false",
+    "lineSep": "\n",
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+
 def write_pairs_csv(pairs: DataFrame, path: str) -> None:
     """Write ``key, y, x`` rows as headerless CSV part files into a new folder."""
-    (pairs.select("key", "y", "x").write.mode("errorifexists")
-     .option("header", "false").csv(path))
+    pairs.select("key", "y", "x").write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
 
 
 def read_pairs_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read an export folder back as ``key string, y double, x double``."""
-    return spark.read.schema(PAIRS_SCHEMA).option("header", "false").csv(path)
+    return (spark.read.schema(PAIRS_SCHEMA).options(**CSV_OPTIONS)
+            .option("multiLine", "true").csv(path))

@@ -32,6 +32,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from panelstats.functions.keys import compose_key
+from panelstats.sources.export import CSV_OPTIONS
 from panelstats.sources.observations import RAW_SCHEMA, load_observations
 
 OBS_TABLE_SCHEMA = T.StructType([
@@ -133,7 +134,7 @@ def start_scatter_export(raw_stream: DataFrame, out_path: str, checkpoint: str,
         "entity", "period", F.col("value").alias("x"))
     pairs = y.join(x, ["entity", "period"]).select(compose_key().alias("key"), "y", "x")
     writer = (pairs.writeStream.format("csv").outputMode("append")
-              .option("header", "false").option("path", out_path))
+              .options(**CSV_OPTIONS).option("path", out_path))
     return _start(writer, checkpoint, trigger)
 
 
