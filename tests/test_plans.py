@@ -31,7 +31,7 @@ def test_rank_windows_are_partitioned_by_group_and_bucket(spark, data_dir):
     from panelstats.operators.ranks import sort_by_value, values_at_ranks
 
     obs = jobs.observations(spark, str(data_dir / "sf0.001"))
-    for df in (values_at_ranks(obs), sort_by_value(obs)):
+    for df in (values_at_ranks(obs, rows_per_bucket=100), sort_by_value(obs, rows_per_bucket=100)):
         text = plan_of(df)
         assert "Window [" in text
         assert not re.search(r"Window \[.*\], \[\], \[", text), "unpartitioned window"
