@@ -22,59 +22,45 @@ from panelstats.session import materialize
 BOX_COLUMNS = ["n", "q1", "median", "q3", "iqr", "low_fence", "high_fence"]
 
 
-def _median_ranks(offset, m):
-    """The two 1-based ranks whose mean is the median of m values after offset."""
-    return (offset + F.floor((m + 1) / 2), offset + F.floor(m / 2) + 1)
-
-
 def quartile_ranks(sizes: DataFrame, group_cols: Sequence[str],
                    offset: str | None = None) -> DataFrame:
     """Six rows per group: the ranks (``pos``) that q1, median and q3 average.
 
     ``sizes`` has the group columns and ``n``; with ``offset`` (a column name) the
     ranks are shifted by that many positions, for a sub-range of a sorted series.
+    For m values after offset o the median averages ranks o + (m+1) div 2 and
+    o + m div 2 + 1; h = (n-1) div 2, q1 uses (0, h) and q3 uses (n-h, h).
     """
-    n = F.col("n")
-    shift = F.col(offset) if offset else F.lit(0)
-    h = F.floor((n - 1) / 2)
-    med_a, med_b = _median_ranks(F.lit(0), n)
-    q1_a, q1_b = _median_ranks(F.lit(0), h)
-    q3_a, q3_b = _median_ranks(n - h, h)
-    picks = F.array(
-        F.struct(F.lit("median_a").alias("stat"), med_a.cast("long").alias("pos")),
-        F.struct(F.lit("median_b").alias("stat"), med_b.cast("long").alias("pos")),
-        F.struct(F.lit("q1_a").alias("stat"), q1_a.cast("long").alias("pos")),
-        F.struct(F.lit("q1_b").alias("stat"), q1_b.cast("long").alias("pos")),
-        F.struct(F.lit("q3_a").alias("stat"), q3_a.cast("long").alias("pos")),
-        F.struct(F.lit("q3_b").alias("stat"), q3_b.cast("long").alias("pos")),
-    )
-    return (sizes.select(*group_cols, n, shift.alias("_shift"), F.inline(picks))
-            .where((F.col("pos") >= 1) & (F.col("pos") <= F.col("n")))
-            .where(F.col("stat").startswith("median") | (F.col("n") >= 3))
-            .withColumn("pos", F.col("pos") + F.col("_shift"))
-            .drop("n", "_shift"))
+    shift = offset or "0"
+    picks = F.expr(f"""inline(array(
+        named_struct('stat', 'median_a', 'pos', (n + 1) div 2),
+        named_struct('stat', 'median_b', 'pos', n div 2 + 1),
+        named_struct('stat', 'q1_a', 'pos', ((n - 1) div 2 + 1) div 2),
+        named_struct('stat', 'q1_b', 'pos', ((n - 1) div 2) div 2 + 1),
+        named_struct('stat', 'q3_a', 'pos', n - (n - 1) div 2 + ((n - 1) div 2 + 1) div 2),
+        named_struct('stat', 'q3_b', 'pos', n - (n - 1) div 2 + ((n - 1) div 2) div 2 + 1)))""")
+    return (sizes.select(*group_cols, "n", F.expr(f"{shift} AS _shift"), picks)
+            .where("pos >= 1 AND pos <= n AND (stat LIKE 'median%' OR n >= 3)")
+            .select(*group_cols, "stat", F.expr("CAST(pos + _shift AS BIGINT) AS pos")))
 
 
 def quartiles_from_picks(picked: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     """q1, median and q3 per group from the values at the six ranks of
     :func:`quartile_ranks` (columns ``stat`` and ``value``)."""
 
-    def pick(name):
-        return F.max(F.when(F.col("stat") == name, F.col("value")))
+    def mid(name):
+        return F.expr(f"(max(CASE WHEN stat = '{name}_a' THEN value END)"
+                      f" + max(CASE WHEN stat = '{name}_b' THEN value END)) / 2 AS {name}")
 
-    return picked.groupBy(*group_cols).agg(
-        ((pick("median_a") + pick("median_b")) / 2).alias("median"),
-        ((pick("q1_a") + pick("q1_b")) / 2).alias("q1"),
-        ((pick("q3_a") + pick("q3_b")) / 2).alias("q3"),
-    )
+    return picked.groupBy(*group_cols).agg(mid("median"), mid("q1"), mid("q3"))
 
 
 def with_fences(stats: DataFrame, multiplier: float = 1.5) -> DataFrame:
     """Add ``iqr`` and the fences ``q1 - k*iqr`` and ``q3 + k*iqr`` to q1/q3 columns."""
-    iqr = F.col("q3") - F.col("q1")
-    return (stats.withColumn("iqr", iqr)
-            .withColumn("low_fence", F.col("q1") - F.lit(multiplier) * F.col("iqr"))
-            .withColumn("high_fence", F.col("q3") + F.lit(multiplier) * F.col("iqr")))
+    k = repr(float(multiplier))
+    return stats.select("*", F.expr("q3 - q1 AS iqr"),
+                        F.expr(f"q1 - CAST({k} AS DOUBLE) * (q3 - q1) AS low_fence"),
+                        F.expr(f"q3 + CAST({k} AS DOUBLE) * (q3 - q1) AS high_fence"))
 
 
 def box_plot(obs: DataFrame, multiplier: float = 1.5,

@@ -4,17 +4,20 @@ A window ``partitionBy(group).orderBy(key)`` puts every row of a group into one
 task; one indicator can hold a large share of all rows, so this module never does
 that. Instead:
 
-1. Each group is split into buckets of contiguous key ranges holding about
-   ``rows_per_bucket`` rows. Splitters come from a per-group random sample whose
-   size grows with the number of buckets, and are written to the checkpoint folder
-   so that every later use sees the same splitters. Each row finds its bucket by a
-   binary search written as a short chain of built-in expressions. Groups small
-   enough for one bucket skip the sampling entirely.
-2. Rows are counted per ``(group, bucket, key)``. Partial aggregation collapses
-   repeated keys before the shuffle, so a key repeated in a third of all rows
-   still costs one row per map task.
-3. Bucket sizes are prefix-summed per group (a table with one row per bucket), and
-   a window per ``(group, bucket)`` numbers the distinct keys inside each bucket.
+1. Rows are counted per ``(group, key)`` and the counts are written once as a
+   compact table of distinct keys with their multiplicity ``m``. Partial
+   aggregation collapses repeated keys before the shuffle, so a key repeated in a
+   third of all rows still costs one row per map task, and every later step reads
+   this table instead of the raw input.
+2. Each group's distinct keys are split into buckets of contiguous key ranges
+   holding about ``rows_per_bucket`` keys. Splitters come from a per-group random
+   sample whose size grows with the number of buckets and are written to the
+   checkpoint folder, so every later use sees the same splitters. Each key finds
+   its bucket by a binary search written as a short chain of built-in
+   expressions. Groups small enough for one bucket skip the sampling entirely.
+3. Bucket sizes are prefix-summed per group (a small table with one row per
+   bucket), and a window per ``(group, bucket)`` numbers the keys inside each
+   bucket.
 
 The result gives each distinct key its multiplicity ``m`` and the 1-based position
 ``first_pos`` of its first copy in the group's sorted order; the copies occupy
@@ -61,8 +64,10 @@ def assign_buckets(df: DataFrame, group_cols: Sequence[str], key_cols: Sequence[
                    rows_per_bucket: int = ROWS_PER_BUCKET,
                    oversample: int = OVERSAMPLE, seed: int = SEED) -> Bucketed:
     """Add ``_bucket``: per group, contiguous key ranges of about ``rows_per_bucket``
-    rows, numbered from 0 in key order. Runs one small job to size the buckets and,
-    when any group needs more than one bucket, one job to sample splitters."""
+    rows of ``df``, numbered from 0 in key order. Runs one small job to size the
+    buckets and, when any group needs more than one bucket, one job to sample
+    splitters. ``df`` is normally the distinct-key table, so buckets hold about
+    ``rows_per_bucket`` distinct keys."""
     group_cols, key_cols = list(group_cols), list(key_cols)
     counts = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n")).withColumn(
         "_nb", F.ceil(F.col("_n") / F.lit(rows_per_bucket)).cast("long"))
@@ -154,20 +159,20 @@ class RankRanges:
 
 def rank_ranges(df: DataFrame, group_cols: Sequence[str], key_cols: Sequence[str],
                 rows_per_bucket: int = ROWS_PER_BUCKET) -> RankRanges:
-    """Bucket ``df`` and count its distinct keys; see the module docstring."""
+    """Count, bucket and prefix-sum the distinct keys of ``df``; see the module
+    docstring. Runs the one heavy job (distinct keys) and a few small ones."""
     group_cols, key_cols = list(group_cols), list(key_cols)
-    b = assign_buckets(df.select(*group_cols, *key_cols), group_cols, key_cols,
-                       rows_per_bucket)
-    keys = b.rows.groupBy(*group_cols, "_bucket", *key_cols).agg(
-        F.count(F.lit(1)).alias("m"))
+    distinct = materialize(
+        df.groupBy(*group_cols, *key_cols).agg(F.count(F.lit(1)).alias("m")), "distinct_keys")
+    b = assign_buckets(distinct, group_cols, key_cols, rows_per_bucket)
     order = Window.partitionBy(*group_cols).orderBy("_bucket")
-    buckets = keys.groupBy(*group_cols, "_bucket").agg(F.sum("m").alias("_bn")).withColumn(
-        "_bstart",
-        F.coalesce(F.sum("_bn").over(order.rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)),
-    )
-    return RankRanges(keys, buckets, group_cols, key_cols,
-                      max(b.bucket_rows_bound, 1))
+    buckets = materialize(
+        b.rows.groupBy(*group_cols, "_bucket").agg(F.sum("m").alias("_bn")).withColumn(
+            "_bstart",
+            F.coalesce(F.sum("_bn").over(order.rowsBetween(Window.unboundedPreceding, -1)),
+                       F.lit(0))),
+        "bucket_sizes")
+    return RankRanges(b.rows, buckets, group_cols, key_cols, max(b.bucket_rows_bound, 1))
 
 
 def lookup_positions(ranked: DataFrame, buckets: DataFrame, targets: DataFrame,

@@ -28,7 +28,7 @@ from panelstats.plans.report import (
     report_top_entities,
     trimmed_panel,
 )
-from panelstats.session import fresh_path
+from panelstats.session import fresh_path, materialize
 from panelstats.sources.export import read_pairs_csv, write_pairs_csv
 from panelstats.sources.lines import observations_from_split_lines, parse_csv_lines, project_lines
 from panelstats.sources.observations import load_observations
@@ -57,13 +57,20 @@ def observations(spark: SparkSession, folder: str, codes=None, on_bad: str = "ze
     return load_observations(raw_rows(spark, folder), codes, on_bad)
 
 
+def staged_observations(spark: SparkSession, folder: str, codes=None,
+                        on_bad: str = "zero") -> DataFrame:
+    """Typed observations written once below the checkpoint folder, for jobs that
+    read them several times: the raw text is parsed once and later reads are
+    columnar."""
+    return materialize(observations(spark, folder, codes, on_bad), "observations")
+
+
 def _publish(df: DataFrame, name: str, partition_by=()) -> DataFrame:
     return write_table(df, fresh_path(df.sparkSession, "tables", name), partition_by)
 
 
 def _trimmed(spark, folder, codes=None):
-    obs = observations(spark, folder, codes)
-    return trim.trim_outliers(obs)
+    return trim.trim_outliers(staged_observations(spark, folder, codes))
 
 
 # ---------------------------------------------------------------- loading
@@ -148,19 +155,19 @@ def trim_outliers_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def outlier_rows_job(spark: SparkSession, folder: str) -> DataFrame:
-    return trim.outlier_rows(observations(spark, folder))
+    return trim.outlier_rows(staged_observations(spark, folder))
 
 
 def trim_summary_job(spark: SparkSession, folder: str) -> DataFrame:
-    return trim.trim_summary(observations(spark, folder))
+    return trim.trim_summary(staged_observations(spark, folder))
 
 
 def iterative_trim_job(spark: SparkSession, folder: str) -> DataFrame:
-    return trim.iterative_trim(observations(spark, folder))
+    return trim.iterative_trim(staged_observations(spark, folder))
 
 
 def min_max_scale_job(spark: SparkSession, folder: str) -> DataFrame:
-    return scale.min_max_scale(observations(spark, folder))
+    return scale.min_max_scale(staged_observations(spark, folder))
 
 
 def trim_then_scale_job(spark: SparkSession, folder: str) -> DataFrame:

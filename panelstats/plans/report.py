@@ -60,10 +60,15 @@ class TrimmedPanel:
 def trimmed_panel(obs: DataFrame, multiplier: float = 1.5, scale: bool = False) -> TrimmedPanel:
     """Fences on all rows of each series, one trimming pass, trimmed summary.
 
+    The observations are read several times (distinct values for the fences, the
+    trimmed summary, the correlation pairs), so they are first written once as a
+    typed table below the checkpoint folder; raw text is parsed only once.
+
     With ``scale``, each series is first min-max scaled by its raw extremes (the
     original job's scaling option scales before trimming); the raw extremes are
     kept for the report.
     """
+    obs = materialize(obs, "observations")
     raw_extremes = None
     values = obs
     if scale:

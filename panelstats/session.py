@@ -36,15 +36,20 @@ def fresh_path(spark: SparkSession, kind: str, name: str) -> str:
     return f"{checkpoint_root(spark)}/{kind}/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write a (small) intermediate result to the checkpoint folder and return it.
+def materialize(df: DataFrame, name: str = "intermediate") -> DataFrame:
+    """Write an intermediate result as a Parquet table below the checkpoint folder
+    and return the table read back.
 
     Used for summaries that are broadcast or reused several times, and for results
     that involve sampling, so that every later use sees the same rows even if an
-    executor is lost and parts of the plan run again.
+    executor is lost and parts of the plan run again. Unlike an eager
+    ``checkpoint()``, which runs the plan once to count and again to save, this
+    runs it once; the read-back table also carries exact size statistics.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = fresh_path(spark, "intermediate", name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
