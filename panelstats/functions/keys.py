@@ -17,7 +17,7 @@ def split_key(key="key") -> tuple[Column, Column]:
     """Entity and period recovered from an export key.
 
     The period is taken as the last four characters and the entity as the rest, as
-    the original ranking did; a key shorter than four characters gives an empty
+    the entity ranking of exported keys does; a key shorter than four characters gives an empty
     entity and the whole key as period. When the source period was not four
     characters long the split is wrong by design.
     """

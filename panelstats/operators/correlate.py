@@ -14,7 +14,7 @@ keys before the shuffle), then the reduced series are joined one-to-one. A key
 repeated in a third of all rows costs nothing extra and no pair is ever built.
 
 Values are centred on the series means before the per-key sums; this is exactly
-the reference coefficient's centring and keeps textbook Pearson numerically
+the centred coefficient's own centring and keeps textbook Pearson numerically
 stable for large magnitudes.
 """
 

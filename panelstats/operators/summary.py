@@ -42,8 +42,9 @@ def entity_means(obs: DataFrame) -> DataFrame:
 def top_entities(means: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` entities of each indicator with the highest mean.
 
-    Order: ``mean_value`` descending, then ``min_value`` descending (the original
-    stable sort lets the entity with the larger smallest value win a tie), then
+    Order: ``mean_value`` descending, then ``min_value`` descending (a stable
+    ascending sort read backwards lets the entity with the larger smallest value
+    win a tie), then
     entity ascending in binary order. Fewer entities give fewer rows. The rank
     filter lets Spark keep only the top rows of each indicator in every task
     before the shuffle, so the hot indicator costs ``k`` rows per task.

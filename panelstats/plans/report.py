@@ -1,8 +1,8 @@
 """The indicator report: fences, trimming, trimmed summary and correlation with a
 target, for any number of indicators in one grouped plan.
 
-The default parameters are the original study's: how five economic indicators
-track CO2 emissions per capita, with 1.5 IQR fences.
+The default parameters ask how five economic indicators track CO2 emissions per
+capita, with 1.5 IQR fences.
 """
 
 from __future__ import annotations
@@ -64,8 +64,8 @@ def trimmed_panel(obs: DataFrame, multiplier: float = 1.5, scale: bool = False)
     trimmed summary, the correlation pairs), so they are first written once as a
     typed table below the checkpoint folder; raw text is parsed only once.
 
-    With ``scale``, each series is first min-max scaled by its raw extremes (the
-    original job's scaling option scales before trimming); the raw extremes are
+    With ``scale``, each series is first min-max scaled by its raw extremes (scaling
+    comes before trimming, so fences are on the scaled values); the raw extremes are
     kept for the report.
     """
     obs = materialize(obs, "observations")

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the jobs return, used by the tests
+"""SQL statements (DuckDB dialect) of what the jobs return, used by the tests
 to check the Spark operators against a straightforward single-node formulation.
 
 Each constant is a complete query over views named after the tables

@@ -10,7 +10,7 @@ Two readings of the same lines:
   line. Text between a closing quote and the next comma is kept as content.
   Missing fields and fields with zero characters are null; fields after the sixth
   are ignored. Nothing is trimmed.
-* :func:`project_lines` is the original job's every-comma rule: quotes are
+* :func:`project_lines` is the plain every-comma rule: quotes are
   ordinary characters and every comma splits, so a quoted name holding a comma
   shifts the later fields.
 

@@ -1,10 +1,10 @@
-"""Every table-folder job against its reference SQL, on the small folder and on the
+"""Every table-folder job against the SQL statement of what it returns, on the small folder and on the
 folder of odd rows (nulls, repeated rows, repeated keys)."""
 
 import pytest
 
 from panelstats.plans import jobs
-from panelstats.plans import reference_sql as sql
+from panelstats.plans import sql_statements as sql
 from panelstats.streaming import jobs as streaming
 from tests.conftest import assert_frames_match, duck
 
@@ -62,7 +62,7 @@ def folder(request, data_dir):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, folder, name):
+def test_job_matches_its_sql_statement(spark, folder, name):
     path, con = folder
     job, query = CASES[name]
     got = job(spark, str(path)).toPandas()

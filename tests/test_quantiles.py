@@ -31,7 +31,7 @@ def fixture_obs(spark):
     return obs_frame(spark, rows)
 
 
-def reference_box(values):
+def brute_box(values):
     v = sorted(values)
     n = len(v)
     h = (n - 1) // 2
@@ -78,7 +78,7 @@ def test_bucketed_box_plot_matches_brute_force(spark, seed):
     for _, _, ind, v in rows:
         by.setdefault(ind, []).append(v)
     for ind, vals in by.items():
-        n, q1, med, q3 = reference_box(vals)
+        n, q1, med, q3 = brute_box(vals)
         r = got[ind]
         assert (r["n"], r["q1"], r["median"], r["q3"]) == (n, q1, med, q3)
 
