@@ -1,6 +1,6 @@
 """Column-level helpers shared by sources and operators."""
 
-from panelstats.functions.keys import compose_key, split_key
+from panelstats.functions.keys import compose_key, compose_keys, split_key, split_keys
 from panelstats.functions.numbers import (
     is_decimal_text,
     parse_value,
@@ -10,7 +10,9 @@ from panelstats.functions.numbers import (
 
 __all__ = [
     "compose_key",
+    "compose_keys",
     "split_key",
+    "split_keys",
     "is_decimal_text",
     "parse_value",
     "strip_controls",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -25,3 +25,14 @@ def split_key(key="key") -> tuple[Column, Column]:
     entity = F.left(k, F.char_length(k) - 4)
     period = F.right(k, F.lit(4))
     return entity, period
+
+
+def compose_keys(df: DataFrame, entity: str = "entity", period: str = "period") -> DataFrame:
+    """Add the export ``key`` column (entity immediately followed by period)."""
+    return df.withColumn("key", compose_key(entity, period))
+
+
+def split_keys(df: DataFrame, key: str = "key") -> DataFrame:
+    """Add ``entity`` and ``period`` recovered from the export ``key`` column."""
+    entity, period = split_key(key)
+    return df.withColumn("entity", entity).withColumn("period", period)

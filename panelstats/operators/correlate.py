@@ -37,6 +37,13 @@ def pair_series(a: DataFrame, b: DataFrame) -> DataFrame:
             .join(b.select(*KEY, F.col("value").alias("y")), KEY))
 
 
+def pair_indicators(obs: DataFrame, feature: str, target: str) -> DataFrame:
+    """Pairs of two indicators of one observation table: ``entity, period, x, y``
+    with x the feature's and y the target's values."""
+    return pair_series(obs.where(F.col("indicator") == F.lit(feature)),
+                       obs.where(F.col("indicator") == F.lit(target)))
+
+
 def align_with_target(trimmed: DataFrame, target: str,
                       features: Sequence[str] | None = None) -> DataFrame:
     """Every (feature row, target row) pair sharing entity and period:
@@ -158,3 +165,18 @@ def correlation_matrix(trimmed: DataFrame, indicators: Sequence[str]) -> DataFra
             .select("indicator_a", "indicator_b",
                     F.coalesce(F.col("n_pairs"), F.lit(0)).cast("long").alias("n_pairs"),
                     pearson_expr().alias("corr")))
+
+
+def series_centered_corr(trimmed: DataFrame, target: str,
+                         features: Sequence[str] | None = None,
+                         centres: DataFrame | None = None) -> DataFrame:
+    """Per feature: ``n_pairs`` and the centred coefficient ``corr`` only."""
+    return correlate_with_target(trimmed, target, features, centres).select(
+        "indicator", "n_pairs", "corr")
+
+
+def pearson_corr(trimmed: DataFrame, target: str,
+                 features: Sequence[str] | None = None) -> DataFrame:
+    """Per feature: ``n_pairs`` and textbook Pearson over the pairs as ``corr``."""
+    return correlate_with_target(trimmed, target, features).select(
+        "indicator", "n_pairs", F.col("pearson").alias("corr"))

@@ -82,6 +82,21 @@ def box_plot(obs: DataFrame, multiplier: float = 1.5,
     return materialize(with_fences(stats, multiplier).select(*g, *BOX_COLUMNS))
 
 
+def series_median(obs: DataFrame, group_cols: Sequence[str] = ("indicator",),
+                  rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+    """Exact median of each series (the mean of the two middle values for an even
+    count)."""
+    return box_plot(obs, group_cols=group_cols, rows_per_bucket=rows_per_bucket).select(
+        *group_cols, "median")
+
+
+def series_quartiles(obs: DataFrame, group_cols: Sequence[str] = ("indicator",),
+                     rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+    """Halves-based q1 and q3 of each series (null below three values)."""
+    return box_plot(obs, group_cols=group_cols, rows_per_bucket=rows_per_bucket).select(
+        *group_cols, "q1", "q3")
+
+
 def approx_box_plot(obs: DataFrame, multiplier: float = 1.5,
                     group_cols: Sequence[str] = ("indicator",), value_col: str = "value",
                     accuracy: int = 10_000) -> DataFrame:

@@ -63,12 +63,12 @@ def rank_entities(means: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> D
     that an indicator with very many entities is spread over many tasks."""
     keyed = means.where(F.col("mean_value").isNotNull()).select(
         "indicator", (-F.col("mean_value")).alias("_neg_mean"),
-        (-F.col("min_value")).alias("_neg_min"), "entity", "mean_value")
+        (-F.col("min_value")).alias("_neg_min"), "entity")
     keys = ["_neg_mean", "_neg_min", "entity"]
-    rr = rank_ranges(keyed.select("indicator", *keys), ["indicator"], keys, rows_per_bucket)
-    ranked = rr.positioned().select("indicator", *keys, F.col("first_pos").alias("rank"))
-    return ranked.join(keyed, ["indicator", *keys]).select(
-        "indicator", F.col("rank").cast("long"), "entity", "mean_value")
+    rr = rank_ranges(keyed, ["indicator"], keys, rows_per_bucket)
+    return rr.positioned().select(
+        "indicator", F.col("first_pos").cast("long").alias("rank"), "entity",
+        (-F.col("_neg_mean")).alias("mean_value"))
 
 
 def keep_recent(obs: DataFrame, since: int) -> DataFrame:

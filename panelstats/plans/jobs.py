@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelstats.functions.keys import compose_key, split_key
+from panelstats.functions.keys import compose_keys, split_keys
 from panelstats.operators import catalogue as cat
 from panelstats.operators import correlate, quality, ranks, regression, scale, summary, trim
 from panelstats.operators.quantiles import approx_box_plot, box_plot
@@ -210,9 +210,8 @@ def correlate_all_with_target_job(spark: SparkSession, folder: str) -> DataFrame
 
 
 def pearson_corr_job(spark: SparkSession, folder: str) -> DataFrame:
-    res = correlate.correlate_with_target(_trimmed(spark, folder, REPORT_CODES),
-                                          REPORT_TARGET, REPORT_FEATURES)
-    return res.select("indicator", "n_pairs", F.col("pearson").alias("corr"))
+    return correlate.pearson_corr(_trimmed(spark, folder, REPORT_CODES),
+                                  REPORT_TARGET, REPORT_FEATURES)
 
 
 def feature_correlation_matrix_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -279,9 +278,7 @@ def indicator_report_top_entities_from_text_job(spark: SparkSession, folder: str
 def scatter_pairs(obs: DataFrame, target: str = REPORT_TARGET,
                   feature: str = GDP_PER_CAPITA) -> DataFrame:
     """Raw target and feature values per entity-year: ``key, y, x``."""
-    pairs = correlate.pair_series(obs.where(F.col("indicator") == F.lit(feature)),
-                                  obs.where(F.col("indicator") == F.lit(target)))
-    return pairs.select(compose_key().alias("key"), "y", "x")
+    return compose_keys(correlate.pair_indicators(obs, feature, target)).select("key", "y", "x")
 
 
 def export_pairs(pairs: DataFrame, name: str) -> DataFrame:
@@ -303,8 +300,7 @@ def scatter_export_from_text_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def split_keys_job(spark: SparkSession, folder: str) -> DataFrame:
     pairs = scatter_pairs(observations(spark, folder, [REPORT_TARGET, GDP_PER_CAPITA]))
-    entity, period = split_key("key")
-    return pairs.select("key", entity.alias("entity"), period.alias("period"), "y", "x")
+    return split_keys(pairs).select("key", "entity", "period", "y", "x")
 
 
 def scatter_line_fit_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,6 +14,7 @@ from panelstats.sources.lines import (
     observations_from_split_lines,
     parse_csv_lines,
     project_lines,
+    read_indicator_csv,
 )
 from panelstats.sources.tables import read_raw_rows, read_table, write_table
 from panelstats.sources.export import read_pairs_csv, write_pairs_csv
@@ -29,6 +30,7 @@ __all__ = [
     "observations_from_split_lines",
     "parse_csv_lines",
     "project_lines",
+    "read_indicator_csv",
     "read_raw_rows",
     "read_table",
     "write_table",

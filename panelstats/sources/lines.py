@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelstats.functions.numbers import parse_value
@@ -121,3 +121,19 @@ def observations_from_split_lines(lines: DataFrame, codes: Iterable[str],
     if on_bad == "drop":
         obs = obs.where(F.col("value").isNotNull())
     return obs
+
+
+def read_indicator_csv(spark: SparkSession, path: str, quoted: bool = True) -> DataFrame:
+    """Read indicator CSV text files into the six named string fields.
+
+    The files are read as text lines (one task per file split) and parsed with
+    :func:`parse_csv_lines`, or with the every-comma rule when ``quoted`` is
+    false (fields then keep their quotes, and lines whose quoted names hold commas
+    shift). ``line_no`` identifies each line within the read, in file order.
+    """
+    lines = (spark.read.text(path).withColumnRenamed("value", "line")
+             .withColumn("line_no", F.monotonically_increasing_id()))
+    if quoted:
+        return parse_csv_lines(lines)
+    fields = project_lines(lines)
+    return fields.select("line_no", *[F.col(a).alias(b) for a, b in zip(PROJECTED_NAMES, FIELD_NAMES)])

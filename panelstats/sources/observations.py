@@ -50,6 +50,16 @@ def drop_missing_keys(df: DataFrame, entity: str = "country_code",
     return df.where((F.length(F.col(entity)) > 0) & (F.length(F.col(period)) > 0))
 
 
+def coerce_values(df: DataFrame, text_col: str = "value_raw", out_col: str = "value",
+                  on_bad: str = "zero") -> DataFrame:
+    """Replace a value text column by its double under the number rule."""
+    mode = "null" if on_bad == "drop" else on_bad
+    out = df.withColumn(out_col, parse_value(text_col, mode))
+    if text_col != out_col:
+        out = out.drop(text_col)
+    return out.where(F.col(out_col).isNotNull()) if on_bad == "drop" else out
+
+
 def load_observations(raw: DataFrame, codes: Iterable[str] | None = None,
                       on_bad: str = "zero") -> DataFrame:
     """Typed observations ``entity, period, indicator, value`` from raw records.
