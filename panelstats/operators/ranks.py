@@ -94,7 +94,11 @@ def assign_buckets(df: DataFrame, group_cols: Sequence[str], key_cols: Sequence[
         .agg(F.sort_array(F.collect_list(F.struct(F.col("_r"), key.alias("k"))))
              .getField("k").alias("_spl"))
     )
-    rows = join_small(df, splitters, group_cols, "left")
+    # One row per group holding its nb - 1 splitters: at most n_groups * max_nb values.
+    if n_groups * max_nb <= BROADCAST_MAX_ROWS:
+        rows = df.join(F.broadcast(splitters), group_cols, "left")
+    else:
+        rows = df.join(splitters, group_cols, "left")
     # Binary search: _bucket = number of splitters strictly below the key.
     rows = rows.withColumn("_bucket", F.lit(0).cast("long")).withColumn(
         "_nspl", F.coalesce(F.size("_spl"), F.lit(0)))
