@@ -21,7 +21,6 @@ from panelstats.plans.report import (
     GDP_PER_CAPITA,
     REPORT_CODES,
     REPORT_FEATURES,
-    REPORT_LABELS,
     REPORT_TARGET,
     indicator_report,
     profile_all_indicators,
@@ -309,4 +308,5 @@ def scatter_line_fit_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 __all__ = [name for name in dir() if name.endswith("_job")] + [
-    "REPORT_LABELS", "raw_rows", "raw_lines", "catalogue", "observations"]
+    "raw_rows", "raw_lines", "catalogue", "observations", "staged_observations",
+    "scatter_pairs", "export_pairs"]

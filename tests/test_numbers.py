@@ -1,7 +1,6 @@
 """The value number rule and its defect reasons."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from panelstats.functions.keys import compose_key, split_key
 from panelstats.functions.numbers import parse_value, value_defect
