@@ -101,6 +101,20 @@ def series_coverage(obs: DataFrame) -> DataFrame:
                     "first_period", "last_period"))
 
 
+def entity_coverage(obs: DataFrame) -> DataFrame:
+    """Per ``(indicator, entity)``: ``n_rows``, ``n_periods`` (distinct period
+    texts) and the smallest and largest period text. Shows which entities report
+    an indicator and over which years, and so which can pair with a target.
+    Distinct periods are counted from a grouped (partial-aggregated) table of
+    keys rather than a set per entity."""
+    keys = obs.groupBy("indicator", "entity", "period").agg(F.count(F.lit(1)).alias("_c"))
+    return keys.groupBy("indicator", "entity").agg(
+        F.sum("_c").cast("long").alias("n_rows"),
+        F.count(F.lit(1)).alias("n_periods"),
+        F.min("period").alias("first_period"),
+        F.max("period").alias("last_period"))
+
+
 def duplicate_keys(obs: DataFrame) -> DataFrame:
     """Observation keys ``(indicator, entity, period)`` seen more than once:
     ``n_rows`` observations with ``n_values`` distinct values among them."""

@@ -120,6 +120,11 @@ def series_coverage_job(spark: SparkSession, folder: str) -> DataFrame:
     return summary.series_coverage(observations(spark, folder))
 
 
+def entity_coverage_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Which entities report each indicator, how often and over which years."""
+    return summary.entity_coverage(observations(spark, folder))
+
+
 def duplicate_keys_job(spark: SparkSession, folder: str) -> DataFrame:
     return summary.duplicate_keys(observations(spark, folder))
 

@@ -210,6 +210,12 @@ SELECT o.indicator, count(*) AS n_rows, count(DISTINCT o.entity) AS n_entities,
        min(o.period) AS first_period, max(o.period) AS last_period
 FROM obs o GROUP BY o.indicator"""
 
+ENTITY_COVERAGE = f"""
+WITH obs AS ({_obs()})
+SELECT indicator, entity, count(*) AS n_rows, count(DISTINCT period) AS n_periods,
+       min(period) AS first_period, max(period) AS last_period
+FROM obs GROUP BY indicator, entity"""
+
 DUPLICATE_KEYS = f"""
 WITH obs AS ({_obs()})
 SELECT indicator, entity, period, count(*) AS n_rows, count(DISTINCT value) AS n_values

@@ -17,6 +17,7 @@ CASES = {
     "unknown_indicators": (jobs.unknown_indicators_job, sql.UNKNOWN_INDICATORS),
     "series_coverage": (jobs.series_coverage_job, sql.SERIES_COVERAGE),
     "duplicate_keys": (jobs.duplicate_keys_job, sql.DUPLICATE_KEYS),
+    "entity_coverage": (jobs.entity_coverage_job, sql.ENTITY_COVERAGE),
     "dedupe_observations": (jobs.dedupe_observations_job, sql.DEDUPED_OBSERVATIONS),
     "values_at_ranks": (jobs.values_at_ranks_job, sql.VALUES_AT_RANKS),
     "sort_by_value": (jobs.sort_by_value_job, sql.SORTED_BY_VALUE),
