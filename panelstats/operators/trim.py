@@ -13,7 +13,7 @@ size check; the hot indicator never meets a shuffle here.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelstats.operators.quantiles import (
@@ -22,8 +22,8 @@ from panelstats.operators.quantiles import (
     quartiles_from_picks,
     with_fences,
 )
-from panelstats.operators.ranks import ROWS_PER_BUCKET, lookup_positions, rank_ranges
-from panelstats.session import join_small, materialize
+from panelstats.operators.ranks import ROWS_PER_BUCKET, rank_ranges
+from panelstats.session import BROADCAST_MAX_ROWS, join_small, materialize
 
 
 def _keep():
@@ -78,6 +78,29 @@ def trim_summary(obs: DataFrame, fences: DataFrame | None = None,
     )
 
 
+def _quartile_positions(lo: int, hi: int) -> list[tuple[str, int]]:
+    """Positions of the four values that q1 and q3 average, for the rows at sorted
+    positions lo..hi (none when fewer than three rows remain)."""
+    n = hi - lo + 1
+    if n < 3:
+        return []
+    h, o = (n - 1) // 2, lo - 1
+    return [("q1_a", o + (h + 1) // 2), ("q1_b", o + h // 2 + 1),
+            ("q3_a", o + n - h + (h + 1) // 2), ("q3_b", o + n - h + h // 2 + 1)]
+
+
+def _bucket_filter(pairs) -> Column:
+    """``(indicator = x AND _bucket IN (...)) OR ...`` as literals, so the Parquet
+    scan of the ranked table skips row groups of other buckets."""
+    by_ind: dict = {}
+    for ind, b in pairs:
+        by_ind.setdefault(ind, set()).add(int(b))
+    cond = F.lit(False)
+    for ind, bs in by_ind.items():
+        cond = cond | ((F.col("indicator") == F.lit(ind)) & F.col("_bucket").isin(sorted(bs)))
+    return cond
+
+
 def iterative_trim(obs: DataFrame, multiplier: float = 1.5,
                    rows_per_bucket: int = ROWS_PER_BUCKET,
                    max_passes: int | None = None) -> DataFrame:
@@ -87,55 +110,117 @@ def iterative_trim(obs: DataFrame, multiplier: float = 1.5,
 
     Fences cut on values, so the rows left after any pass are a contiguous range
     of the series in sorted order. The series are therefore ranked once (with the
-    bucketed rank operator) and the ranked table is written to the checkpoint
-    folder; each pass then only updates one ``[lo, hi]`` rank interval per
-    indicator still changing, reading the six quartile values and the two fence
-    positions from the ranked table. The first pass equals :func:`trim_outliers`.
+    bucketed rank operator) and the ranked table is written once, in bucket order;
+    between passes only a ``[lo, hi]`` position interval per indicator is kept.
+    A pass reads the four values that define q1 and q3 and counts the values
+    below the low fence and up to the high fence. When a series spans several
+    buckets, per-bucket bounds answer the counts for whole buckets and the ranked
+    table is read only for the few buckets holding a needed position or a fence,
+    so a pass costs a few buckets per indicator instead of the whole series. The
+    first pass equals :func:`trim_outliers`.
     """
     g = ["indicator"]
     spark = obs.sparkSession
+    k = float(multiplier)
     vals = obs.select("indicator", "value").where(F.col("value").isNotNull())
     rr = rank_ranges(vals, g, ["value"], rows_per_bucket)
-    ranked = materialize(rr.positioned().select(*g, "_bucket", "value", "m", "first_pos"))
-    buckets = materialize(rr.buckets)
-    bound = rr.bucket_rows_bound
+    ranked = materialize(rr.positioned().select(*g, "_bucket", "value", "m", "first_pos"),
+                         "ranked_values")
+    bounds = materialize(ranked.groupBy(*g, "_bucket").agg(
+        F.min("value").alias("bmin"), F.max("value").alias("bmax"),
+        F.sum("m").alias("_bn"), (F.min("first_pos") - 1).alias("_bstart")), "bucket_bounds")
+    btab = F.broadcast(bounds) if rr.bucket_rows_bound <= BROADCAST_MAX_ROWS else bounds
+    many_buckets = (bounds.agg(F.max("_bucket")).first()[0] or 0) > 0
     # Loop state, one entry per indicator: [lo, hi, passes].
     state = {r["indicator"]: [1, int(r["n"]), 0] for r in rr.group_sizes().collect()}
     active = list(state)
-    schema = "indicator string, lo long, hi long"
     n_pass = 0
     while active and (max_passes is None or n_pass < max_passes):
         n_pass += 1
-        current = spark.createDataFrame([(k, state[k][0], state[k][1]) for k in active], schema)
-        sizes = current.select(*g, (F.col("hi") - F.col("lo") + 1).alias("n"),
-                               (F.col("lo") - 1).alias("offset"))
-        picked = lookup_positions(ranked, buckets, quartile_ranks(sizes, g, "offset"),
-                                  g, ["value"], bound)
-        fences = with_fences(quartiles_from_picks(picked, g), multiplier).where(
-            F.col("low_fence").isNotNull())
-        edges = (ranked.join(F.broadcast(fences.select(*g, "low_fence", "high_fence")), g)
-                 .groupBy(*g).agg(
-                     F.sum(F.when(F.col("value") < F.col("low_fence"), F.col("m"))
-                           .otherwise(0)).alias("below"),
-                     F.sum(F.when(F.col("value") <= F.col("high_fence"), F.col("m"))
-                           .otherwise(0)).alias("upto")))
+        targets = [(ind, stat, pos) for ind in active
+                   for stat, pos in _quartile_positions(*state[ind][:2])]
+        if not targets:
+            break
+        tdf = spark.createDataFrame(targets, "indicator string, stat string, pos long")
+        located = tdf.join(btab.select(*g, "_bucket", "_bstart", "_bn"), g).where(
+            (F.col("pos") > F.col("_bstart")) & (F.col("pos") <= F.col("_bstart") + F.col("_bn"))
+        ).select(*g, "stat", "pos", "_bucket")
+        source = ranked
+        if many_buckets:
+            located = located.collect()
+            source = ranked.where(_bucket_filter((r["indicator"], r["_bucket"]) for r in located))
+            located = spark.createDataFrame(located, "indicator string, stat string, pos long, "
+                                                     "_bucket long")
+        picked = (source.join(F.broadcast(located), [*g, "_bucket"])
+                  .where((F.col("pos") >= F.col("first_pos"))
+                         & (F.col("pos") < F.col("first_pos") + F.col("m")))
+                  .select(*g, "stat", "value").collect())
+        at = {(r["indicator"], r["stat"]): r["value"] for r in picked}
+        fences = []
+        for ind in {r["indicator"] for r in picked}:
+            q1 = (at[(ind, "q1_a")] + at[(ind, "q1_b")]) / 2
+            q3 = (at[(ind, "q3_a")] + at[(ind, "q3_b")]) / 2
+            fences.append((ind, q1 - k * (q3 - q1), q3 + k * (q3 - q1)))
+        fdf = F.broadcast(spark.createDataFrame(
+            fences, "indicator string, low_fence double, high_fence double"))
+        low, high, v = F.col("low_fence"), F.col("high_fence"), F.col("value")
+        if many_buckets:
+            # Whole buckets from their bounds; the straddling ones from the rows.
+            per_bucket = bounds.join(fdf, g)
+            whole = per_bucket.groupBy(*g).agg(
+                F.sum(F.when(F.col("bmax") < low, F.col("_bn")).otherwise(0)).alias("below"),
+                F.sum(F.when(F.col("bmax") <= high, F.col("_bn")).otherwise(0)).alias("upto"),
+                F.collect_set(F.when((F.col("bmin") < low) & (low <= F.col("bmax")),
+                                     F.col("_bucket"))).alias("low_b"),
+                F.collect_set(F.when((F.col("bmin") <= high) & (high < F.col("bmax")),
+                                     F.col("_bucket"))).alias("high_b")).collect()
+            counts = {r["indicator"]: [int(r["below"]), int(r["upto"])] for r in whole}
+            edge = [(r["indicator"], b) for r in whole for b in r["low_b"] + r["high_b"]]
+            if edge:
+                straddle = per_bucket.join(
+                    F.broadcast(spark.createDataFrame(sorted(set(edge)),
+                                                      "indicator string, _bucket long")),
+                    [*g, "_bucket"])
+                in_low = (F.col("bmin") < low) & (low <= F.col("bmax"))
+                in_high = (F.col("bmin") <= high) & (high < F.col("bmax"))
+                part = (ranked.where(_bucket_filter(edge))
+                        .join(F.broadcast(straddle), [*g, "_bucket"])
+                        .groupBy(*g).agg(
+                            F.sum(F.when(in_low & (v < low), F.col("m")).otherwise(0))
+                            .alias("below"),
+                            F.sum(F.when(in_high & (v <= high), F.col("m")).otherwise(0))
+                            .alias("upto")))
+                for r in part.collect():
+                    counts[r["indicator"]][0] += int(r["below"])
+                    counts[r["indicator"]][1] += int(r["upto"])
+        else:
+            edges = ranked.join(fdf, g).groupBy(*g).agg(
+                F.sum(F.when(v < low, F.col("m")).otherwise(0)).alias("below"),
+                F.sum(F.when(v <= high, F.col("m")).otherwise(0)).alias("upto")).collect()
+            counts = {r["indicator"]: [int(r["below"]), int(r["upto"])] for r in edges}
         moved = []
-        for r in edges.collect():
-            lo, hi, _ = state[r["indicator"]]
-            new_lo, new_hi = max(lo, int(r["below"]) + 1), min(hi, int(r["upto"]))
+        for ind, (below, upto) in counts.items():
+            lo, hi, passes = state[ind]
+            new_lo, new_hi = max(lo, below + 1), min(hi, upto)
             if (new_lo, new_hi) != (lo, hi):
-                state[r["indicator"]] = [new_lo, new_hi, state[r["indicator"]][2] + 1]
-                moved.append(r["indicator"])
+                state[ind] = [new_lo, new_hi, passes + 1]
+                moved.append(ind)
         active = moved
     ends = spark.createDataFrame(
-        [(k, stat, pos) for k, (lo, hi, _) in state.items() for stat, pos in (("lo", lo), ("hi", hi))],
+        [(ind, stat, pos) for ind, (lo, hi, _) in state.items()
+         for stat, pos in (("lo", lo), ("hi", hi))],
         "indicator string, stat string, pos long")
-    passes = spark.createDataFrame([(k, v[2]) for k, v in state.items()],
+    passes = spark.createDataFrame([(ind, v[2]) for ind, v in state.items()],
                                    "indicator string, passes int")
-    bounds = lookup_positions(ranked, buckets, ends, g, ["value"], bound).groupBy(*g).agg(
-        F.max(F.when(F.col("stat") == "lo", F.col("value"))).alias("_vlo"),
-        F.max(F.when(F.col("stat") == "hi", F.col("value"))).alias("_vhi"))
-    bounds = materialize(bounds.join(passes, g))
-    return (join_small(obs, bounds, g)
+    ends = ends.join(btab.select(*g, "_bucket", "_bstart", "_bn"), g).where(
+        (F.col("pos") > F.col("_bstart")) & (F.col("pos") <= F.col("_bstart") + F.col("_bn")))
+    keep = (ranked.join(F.broadcast(ends.select(*g, "stat", "pos", "_bucket")), [*g, "_bucket"])
+            .where((F.col("pos") >= F.col("first_pos"))
+                   & (F.col("pos") < F.col("first_pos") + F.col("m")))
+            .groupBy(*g).agg(
+                F.max(F.when(F.col("stat") == "lo", F.col("value"))).alias("_vlo"),
+                F.max(F.when(F.col("stat") == "hi", F.col("value"))).alias("_vhi")))
+    keep = materialize(keep.join(passes, g))
+    return (join_small(obs, keep, g)
             .where(F.col("value").between(F.col("_vlo"), F.col("_vhi")))
             .select("entity", "period", "indicator", "value", F.col("passes").cast("int")))
