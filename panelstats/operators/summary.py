@@ -77,6 +77,12 @@ def keep_recent(obs: DataFrame, since: int) -> DataFrame:
     return obs.where(p.rlike(FOUR_DIGITS) & (p.try_cast("int") >= since))
 
 
+def top_entities_since(trimmed: DataFrame, since: int, k: int = 10) -> DataFrame:
+    """Top ``k`` entities per indicator ranked on periods from ``since`` only;
+    ``trimmed`` is expected to be trimmed on fences from all periods."""
+    return top_entities(entity_means(keep_recent(trimmed, since)), k)
+
+
 def series_coverage(obs: DataFrame) -> DataFrame:
     """Per indicator: rows, distinct entities, distinct periods, distinct
     (entity, period) keys and the smallest and largest period text.

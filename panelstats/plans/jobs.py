@@ -23,6 +23,7 @@ from panelstats.plans.report import (
     REPORT_FEATURES,
     REPORT_TARGET,
     indicator_report,
+    normalized_report,
     profile_all_indicators,
     report_top_entities,
     trimmed_panel,
@@ -194,8 +195,7 @@ def rank_entities_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_entities_since_job(spark: SparkSession, folder: str) -> DataFrame:
     """Top ten per indicator on periods from 2005, trimming on all periods."""
-    recent = summary.keep_recent(_trimmed(spark, folder), RECENT_SINCE)
-    return summary.top_entities(summary.entity_means(recent), 10)
+    return summary.top_entities_since(_trimmed(spark, folder), RECENT_SINCE, 10)
 
 
 # ---------------------------------------------------------------- correlation
@@ -244,7 +244,7 @@ def indicator_report_drop_bad_job(spark: SparkSession, folder: str) -> DataFrame
 def normalized_report_job(spark: SparkSession, folder: str) -> DataFrame:
     """The report with each series min-max scaled before trimming."""
     obs = observations(spark, folder, REPORT_CODES)
-    return _publish(indicator_report(obs, scale=True), "normalized_report")
+    return _publish(normalized_report(obs), "normalized_report")
 
 
 def indicator_report_top_entities_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -131,6 +131,14 @@ def indicator_report(obs: DataFrame, target: str = REPORT_TARGET,
                              REPORT_LABELS if labels is None else labels)
 
 
+def normalized_report(obs: DataFrame, target: str = REPORT_TARGET,
+                      features: Sequence[str] = tuple(REPORT_FEATURES),
+                      labels=None, multiplier: float = 1.5) -> DataFrame:
+    """The report with every series min-max scaled before its fences are computed;
+    ``min_value`` and ``max_value`` are the raw extremes."""
+    return indicator_report(obs, target, features, labels, multiplier, scale=True)
+
+
 def report_top_entities(obs: DataFrame, codes: Sequence[str] = tuple(REPORT_CODES),
                         k: int = 10, multiplier: float = 1.5,
                         scale: bool = False) -> DataFrame:
