@@ -65,12 +65,13 @@ def key_moments(obs: DataFrame, centres: DataFrame | None = None) -> DataFrame:
     """One row per ``(indicator, entity, period)``: ``c`` rows, ``s`` = sum of
     (value - centre), ``q`` = sum of squares of the same, ``lo``/``hi`` extremes.
 
-    ``centres`` (``indicator, centre``) defaults to each indicator's mean over
-    ``obs``.
+    ``centres`` (``indicator, centre``, one row per indicator, already a small
+    written table) defaults to each indicator's mean over ``obs``, which is then
+    written below the checkpoint folder before being broadcast.
     """
     if centres is None:
-        centres = obs.groupBy("indicator").agg(F.avg("value").alias("centre"))
-    centres = materialize(centres.select("indicator", "centre"))
+        centres = materialize(obs.groupBy("indicator").agg(F.avg("value").alias("centre")))
+    centres = centres.select("indicator", "centre")
     d = F.col("value") - F.col("centre")
     return (join_small(obs, centres, "indicator")
             .groupBy("indicator", *KEY)
