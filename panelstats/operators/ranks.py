@@ -179,27 +179,6 @@ def rank_ranges(df: DataFrame, group_cols: Sequence[str], key_cols: Sequence[str
     return RankRanges(b.rows, buckets, group_cols, key_cols, max(b.bucket_rows_bound, 1))
 
 
-def lookup_positions(ranked: DataFrame, buckets: DataFrame, targets: DataFrame,
-                     group_cols: Sequence[str], key_cols: Sequence[str],
-                     bucket_rows_bound: int) -> DataFrame:
-    """Keys at requested positions from an already numbered table.
-
-    ``ranked`` holds the group columns, ``_bucket``, the key columns, ``m`` and
-    ``first_pos``; ``buckets`` the per-bucket ``_bn`` and ``_bstart``. ``targets``
-    has the group columns, ``pos`` and any labels, and is small.
-    """
-    g = list(group_cols)
-    btab = F.broadcast(buckets) if bucket_rows_bound <= BROADCAST_MAX_ROWS else buckets
-    located = targets.join(btab.select(*g, "_bucket", "_bn", "_bstart"), g).where(
-        (F.col("pos") > F.col("_bstart")) & (F.col("pos") <= F.col("_bstart") + F.col("_bn"))
-    ).drop("_bn", "_bstart")
-    return (ranked.select(*g, "_bucket", *key_cols, "m", "first_pos")
-            .join(F.broadcast(located), [*g, "_bucket"])
-            .where((F.col("pos") >= F.col("first_pos"))
-                   & (F.col("pos") < F.col("first_pos") + F.col("m")))
-            .drop("_bucket", "m", "first_pos"))
-
-
 def explode_positions(ranged: DataFrame, pos_col: str = "pos", chunk: int = CHUNK) -> DataFrame:
     """One row per position: each distinct key row with ``m`` and ``first_pos``
     becomes ``m`` rows numbered ``first_pos .. first_pos + m - 1``.
