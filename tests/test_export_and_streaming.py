@@ -6,7 +6,10 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from panelstats.operators.summary import series_moments
 from panelstats.sources.export import read_pairs_csv, write_pairs_csv
+from panelstats.sources.observations import load_observations
+from panelstats.sources.tables import read_raw_rows
 from panelstats.streaming.observations import (
     latest_snapshot,
     read_observations,
@@ -14,6 +17,7 @@ from panelstats.streaming.observations import (
     start_observation_ingest,
     start_scatter_export,
     start_series_moments,
+    start_snapshot_refresh,
 )
 
 CAUGHT_UP = {"availableNow": True}
@@ -82,3 +86,36 @@ def test_ingest_restarts_without_loss_or_repeats(spark):
     m = {r["indicator"]: r for r in latest_snapshot(spark, moments).collect()}
     assert (m["EN.ATM.CO2E.PC"]["n"], m["EN.ATM.CO2E.PC"]["total"]) == (3, 6.0)
     assert m["EN.ATM.CO2E.PC"]["max_value"] == 3.0 and m["ZZ.OTHER"]["mean"] == 7.0
+
+
+def test_refreshed_result_after_restart_equals_batch_result(spark, data_dir):
+    root = Path(tempfile.mkdtemp(prefix="refresh-"))
+    landing = root / "landing"
+    landing.mkdir()
+    table, snaps = str(root / "obs"), str(root / "snaps")
+    raw = pq.read_table(data_dir / "sf0.001" / "indicator_rows.parquet")
+    half = raw.num_rows // 2
+    pq.write_table(raw.slice(0, half), landing / "part-1.parquet")
+
+    def compute(obs):
+        return series_moments(obs)
+
+    def run():
+        ingest = start_observation_ingest(read_raw_stream(spark, str(landing)), table,
+                                          str(root / "ingest"), CAUGHT_UP)
+        ingest.awaitTermination()
+        refresh = start_snapshot_refresh(spark, table, compute, snaps, str(root / "refresh"),
+                                         CAUGHT_UP)
+        refresh.awaitTermination()
+
+    run()
+    first = {r["indicator"]: r["n"] for r in latest_snapshot(spark, snaps).collect()}
+    pq.write_table(raw.slice(half), landing / "part-2.parquet")
+    run()
+    got = sorted(tuple(r) for r in latest_snapshot(spark, snaps).collect())
+    want = sorted(tuple(r) for r in compute(read_observations(spark, table)).collect())
+    assert got == want
+    assert sum(first.values()) < sum(r[1] for r in got)
+    source = str(data_dir / "sf0.001" / "indicator_rows.parquet")
+    batch = load_observations(read_raw_rows(spark, source))
+    assert read_observations(spark, table).count() == batch.count()
