@@ -146,23 +146,53 @@ def correlation_matrix(trimmed: DataFrame, indicators: Sequence[str]) -> DataFra
     """Textbook Pearson for every unordered pair of the given indicators that have
     observations, ``indicator_a < indicator_b``: ``n_pairs`` and ``corr``.
 
-    The reduced per-key rows of all indicators are self-joined on (entity,
-    period); each key contributes one row per indicator pair.
+    Without any join: the rows are grouped once by (entity, period) into one wide
+    row holding, per indicator, the count, centred sum, centred sum of squares and
+    extremes at that key; one aggregation then sums every pair's products as
+    columns, and the pairs are unfolded into rows at the end.
     """
-    km = key_moments(trimmed.where(F.col("indicator").isin(list(indicators))))
-    a, b = _suffixed(km, "a"), _suffixed(km, "b")
-    joined = a.join(b, KEY).where(F.col("indicator_a") < F.col("indicator_b"))
-    sums = _pair_sums(joined, ["indicator_a", "indicator_b"])
-    present = km.select("indicator").distinct()
     codes = sorted(set(indicators))
-    grid = trimmed.sparkSession.createDataFrame(
-        [(x, y) for i, x in enumerate(codes) for y in codes[i + 1:]],
-        "indicator_a string, indicator_b string")
-    grid = (grid.join(present.withColumnRenamed("indicator", "indicator_a"),
-                      "indicator_a", "left_semi")
-            .join(present.withColumnRenamed("indicator", "indicator_b"),
-                  "indicator_b", "left_semi"))
-    return (grid.join(sums, ["indicator_a", "indicator_b"], "left")
+    rows = trimmed.where(F.col("indicator").isin(codes))
+    centres = materialize(rows.groupBy("indicator").agg(F.avg("value").alias("centre")))
+    per_key = []
+    for i, code in enumerate(codes):
+        hit = "indicator = '" + code.replace("'", "''") + "'"
+        per_key += [F.expr(f"count(CASE WHEN {hit} THEN 1 END) AS c{i}"),
+                    F.expr(f"sum(CASE WHEN {hit} THEN value - centre END) AS s{i}"),
+                    F.expr(f"sum(CASE WHEN {hit} THEN (value - centre) * (value - centre) END)"
+                           f" AS q{i}"),
+                    F.expr(f"min(CASE WHEN {hit} THEN value END) AS lo{i}"),
+                    F.expr(f"max(CASE WHEN {hit} THEN value END) AS hi{i}")]
+    wide = join_small(rows, centres, "indicator").groupBy(*KEY).agg(*per_key)
+    sums = [F.expr(f"sum(c{i}) AS present{i}") for i in range(len(codes))]
+    fields = ["n_pairs", "suv", "suu", "svv", "su", "sv", "lo_x", "hi_x", "lo_y", "hi_y"]
+    pairs = []
+    for i in range(len(codes)):
+        for j in range(i + 1, len(codes)):
+            both = f"c{i} > 0 AND c{j} > 0"
+            p = f"p{i}_{j}_"
+            sums += [F.expr(e) for e in (
+                f"sum(c{i} * c{j}) AS {p}n_pairs",
+                f"sum(s{i} * s{j}) AS {p}suv",
+                f"sum(q{i} * c{j}) AS {p}suu",
+                f"sum(q{j} * c{i}) AS {p}svv",
+                f"sum(s{i} * c{j}) AS {p}su",
+                f"sum(s{j} * c{i}) AS {p}sv",
+                f"min(CASE WHEN {both} THEN lo{i} END) AS {p}lo_x",
+                f"max(CASE WHEN {both} THEN hi{i} END) AS {p}hi_x",
+                f"min(CASE WHEN {both} THEN lo{j} END) AS {p}lo_y",
+                f"max(CASE WHEN {both} THEN hi{j} END) AS {p}hi_y")]
+            a, b = (c.replace("'", "''") for c in (codes[i], codes[j]))
+            pairs.append(
+                f"named_struct('indicator_a', '{a}', 'indicator_b', '{b}', "
+                f"'_present', present{i} > 0 AND present{j} > 0, "
+                + ", ".join(f"'{f}', {p}{f}" for f in fields) + ")")
+    if not pairs:
+        return trimmed.sparkSession.createDataFrame(
+            [], "indicator_a string, indicator_b string, n_pairs bigint, corr double")
+    totals = wide.agg(*sums)
+    return (totals.select(F.expr("inline(array(" + ", ".join(pairs) + "))"))
+            .where(F.col("_present"))
             .select("indicator_a", "indicator_b",
                     F.coalesce(F.col("n_pairs"), F.lit(0)).cast("long").alias("n_pairs"),
                     pearson_expr().alias("corr")))
