@@ -126,15 +126,19 @@ def correlate_with_target(trimmed: DataFrame, target: str,
     """Per indicator other than the target: ``n_pairs``, the centred coefficient
     ``corr`` (centres = whole trimmed series means) and textbook ``pearson`` over
     the same pairs. Indicators with no pairs get ``n_pairs`` 0 and null
-    coefficients."""
+    coefficients. ``centres`` (one row per indicator with observations) defaults
+    to the trimmed series means."""
+    if centres is None:
+        centres = materialize(trimmed.groupBy("indicator").agg(F.avg("value").alias("centre")))
     km = key_moments(trimmed, centres)
     feats = km.where(F.col("indicator") != F.lit(target))
+    present = centres.select("indicator").where(F.col("indicator") != F.lit(target))
     if features is not None:
         feats = feats.where(F.col("indicator").isin(list(features)))
+        present = present.where(F.col("indicator").isin(list(features)))
     tgt = km.where(F.col("indicator") == F.lit(target)).drop("indicator")
     joined = _suffixed(feats, "a").join(_suffixed(tgt, "b"), KEY)
     sums = _pair_sums(joined, ["indicator_a"]).withColumnRenamed("indicator_a", "indicator")
-    present = feats.select("indicator").distinct()
     return (present.join(sums, "indicator", "left")
             .select("indicator",
                     F.coalesce(F.col("n_pairs"), F.lit(0)).cast("long").alias("n_pairs"),
