@@ -25,6 +25,7 @@ from panelstats.plans.report import (
     indicator_report,
     normalized_report,
     profile_all_indicators,
+    report_by_decade,
     report_top_entities,
     trimmed_panel,
 )
@@ -247,6 +248,12 @@ def normalized_report_job(spark: SparkSession, folder: str) -> DataFrame:
     return _publish(normalized_report(obs), "normalized_report")
 
 
+def report_by_decade_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The default report per decade of years, written as a table."""
+    return _publish(report_by_decade(observations(spark, folder, REPORT_CODES)),
+                    "report_by_decade")
+
+
 def indicator_report_top_entities_job(spark: SparkSession, folder: str) -> DataFrame:
     """Top ten entities of each report indicator, written beside the report."""
     top = report_top_entities(observations(spark, folder, REPORT_CODES))

@@ -139,6 +139,53 @@ def normalized_report(obs: DataFrame, target: str = REPORT_TARGET,
     return indicator_report(obs, target, features, labels, multiplier, scale=True)
 
 
+DECADE_REPORT_COLUMNS = ["indicator", "decade"] + REPORT_COLUMNS[1:]
+
+
+def report_by_decade(obs: DataFrame, target: str = REPORT_TARGET,
+                     features: Sequence[str] = tuple(REPORT_FEATURES),
+                     labels=None, multiplier: float = 1.5) -> DataFrame:
+    """The report computed separately for every decade of years: fences, trimming
+    and summary per (indicator, decade) series, and each feature's centred
+    correlation with the target's trimmed series of the same decade. Shows
+    whether the relation to the target holds over time. Rows whose period is not
+    a four-digit year have no decade and are left out.
+
+    Each (indicator, decade) is treated as a series of its own. Pairs join on
+    (entity, period), and equal periods share a decade, so once every trimmed
+    series is centred on its own mean the target rows of all decades can share
+    one code and each feature pairs only with its own decade's target.
+    """
+    codes = [target, *features]
+    period = F.col("period")
+    decade = F.when(period.rlike(r"^[0-9]{4}\z"),
+                    (F.floor(period.cast("int") / 10) * 10).cast("int"))
+    series = (obs.where(F.col("indicator").isin(codes))
+              .withColumn("_decade", decade).where(F.col("_decade").isNotNull())
+              .withColumn("indicator", F.concat_ws("@", "indicator", F.col("_decade").cast("string")))
+              .drop("_decade"))
+    panel = trimmed_panel(series, multiplier)
+    means = panel.stats.select("indicator", F.col("mean").alias("_mean"))
+    centred = (join_small(panel.trimmed, means, "indicator")
+               .withColumn("value", F.col("value") - F.col("_mean")).drop("_mean"))
+    is_target = F.col("indicator").startswith(target + "@")
+    centred = centred.withColumn("indicator", F.when(is_target, F.lit(target))
+                                 .otherwise(F.col("indicator")))
+    zero = materialize(panel.stats.select(
+        F.when(F.col("indicator").startswith(target + "@"), F.lit(target))
+        .otherwise(F.col("indicator")).alias("indicator"),
+        F.lit(0.0).alias("centre")).distinct())
+    corr = correlate_with_target(centred, target, None, zero).select("indicator", "corr")
+    rows = (panel.stats.join(panel.fences.drop("n"), "indicator", "left")
+            .join(corr, "indicator", "left"))
+    parts = F.split(F.col("indicator"), "@")
+    rows = rows.withColumn("decade", F.get(parts, F.size(parts) - 1).cast("int")).withColumn(
+        "indicator", F.expr("substring(indicator, 1, length(indicator) - length(CAST(decade AS STRING)) - 1)"))
+    rows = join_small(rows, _labels_frame(panel.stats, REPORT_LABELS if labels is None else labels),
+                      "indicator", "left")
+    return rows.select(*DECADE_REPORT_COLUMNS)
+
+
 def report_top_entities(obs: DataFrame, codes: Sequence[str] = tuple(REPORT_CODES),
                         k: int = 10, multiplier: float = 1.5,
                         scale: bool = False) -> DataFrame:

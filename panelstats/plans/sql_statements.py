@@ -325,6 +325,32 @@ LEFT JOIN box b ON b.indicator = s.indicator
 LEFT JOIN corr c ON c.indicator = s.indicator
 LEFT JOIN labels l ON l.indicator = s.indicator""")
 
+REPORT_BY_DECADE = ("WITH raw AS (" + _obs(REPORT_CODES) + "),\n" + f"""
+obs AS (
+  SELECT entity, period,
+         indicator || '@' || CAST(CAST(period AS INTEGER) // 10 * 10 AS VARCHAR) AS indicator,
+         value
+  FROM raw WHERE regexp_full_match(period, '[0-9]{{4}}')),""" + _BOX + "," + _TRIMMED + ","
+                    + _STATS + f""",
+pairs AS (
+  SELECT f.indicator, f.value AS x, t.value AS y, t.indicator AS tind
+  FROM trimmed f JOIN trimmed t ON f.entity = t.entity AND f.period = t.period
+  WHERE t.indicator LIKE '{REPORT_TARGET}@%' AND f.indicator NOT LIKE '{REPORT_TARGET}@%'),
+corr AS (
+  SELECT p.indicator,
+    sum((p.x - sf.mean) * (p.y - st.mean))
+      / nullif(sqrt(sum((p.x - sf.mean) ^ 2)) * sqrt(sum((p.y - st.mean) ^ 2)), 0) AS corr
+  FROM pairs p JOIN stats sf ON sf.indicator = p.indicator
+  JOIN stats st ON st.indicator = p.tind
+  GROUP BY p.indicator),""" + _labels(REPORT_LABELS) + """
+SELECT split_part(s.indicator, '@', 1) AS indicator,
+       CAST(split_part(s.indicator, '@', 2) AS INTEGER) AS decade, l.label,
+       s.min_value, b.low_fence, b.q1, b.median, b.q3, b.high_fence, s.max_value, s.n,
+       s.total, s.mean, c.corr
+FROM stats s LEFT JOIN box b ON b.indicator = s.indicator
+LEFT JOIN corr c ON c.indicator = s.indicator
+LEFT JOIN labels l ON l.indicator = split_part(s.indicator, '@', 1)""")
+
 REPORT_TOP_ENTITIES = ("WITH obs AS (" + _obs(REPORT_CODES) + ")," + _BOX + "," + _TRIMMED
                        + _top("trimmed"))
 

@@ -40,6 +40,7 @@ CASES = {
     "streamed_indicator_report": (streaming.streaming_indicator_report_job, sql.INDICATOR_REPORT),
     "indicator_report_drop_bad": (jobs.indicator_report_drop_bad_job, sql.INDICATOR_REPORT_DROP_BAD),
     "normalized_report": (jobs.normalized_report_job, sql.NORMALIZED_REPORT),
+    "report_by_decade": (jobs.report_by_decade_job, sql.REPORT_BY_DECADE),
     "indicator_report_top_entities": (jobs.indicator_report_top_entities_job,
                                       sql.REPORT_TOP_ENTITIES),
     "normalized_top_entities": (jobs.normalized_top_entities_job, sql.NORMALIZED_TOP_ENTITIES),
