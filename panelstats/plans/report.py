@@ -178,9 +178,10 @@ def report_by_decade(obs: DataFrame, target: str = REPORT_TARGET,
     corr = correlate_with_target(centred, target, None, zero).select("indicator", "corr")
     rows = (panel.stats.join(panel.fences.drop("n"), "indicator", "left")
             .join(corr, "indicator", "left"))
-    parts = F.split(F.col("indicator"), "@")
-    rows = rows.withColumn("decade", F.get(parts, F.size(parts) - 1).cast("int")).withColumn(
-        "indicator", F.expr("substring(indicator, 1, length(indicator) - length(CAST(decade AS STRING)) - 1)"))
+    # Series codes are "<indicator>@<decade>", the decade being four digits.
+    code = r"^(.*)@([0-9]{4})\z"
+    rows = rows.select("*", F.regexp_extract("indicator", code, 2).cast("int").alias("decade")) \
+        .withColumn("indicator", F.regexp_extract("indicator", code, 1))
     rows = join_small(rows, _labels_frame(panel.stats, REPORT_LABELS if labels is None else labels),
                       "indicator", "left")
     return rows.select(*DECADE_REPORT_COLUMNS)
