@@ -34,30 +34,27 @@ def _moment_row(obs: DataFrame, codes: Sequence[str]):
                           .groupBy("indicator").agg(F.avg("value").alias("centre")))
     centre_of = {r["indicator"]: r["centre"] for r in centres.collect()}
     rows = join_small(obs.where(F.col("indicator").isin(list(codes))), centres, "indicator")
-    d = F.col("value") - F.col("centre")
     per_key = []
     for i, code in enumerate(codes):
-        hit = F.col("indicator") == F.lit(code)
-        per_key += [F.count(F.when(hit, 1)).alias(f"c{i}"),
-                    F.sum(F.when(hit, d)).alias(f"s{i}"),
-                    F.sum(F.when(hit, d * d)).alias(f"q{i}")]
-    wide = rows.groupBy(*KEY).agg(*per_key)
+        hit = "indicator = '" + code.replace("'", "''") + "'"
+        per_key += [F.expr(f"count(CASE WHEN {hit} THEN 1 END) AS c{i}"),
+                    F.expr(f"sum(CASE WHEN {hit} THEN value - centre END) AS s{i}"),
+                    F.expr(f"sum(CASE WHEN {hit} THEN (value - centre) * (value - centre) END)"
+                           f" AS q{i}")]
     k = len(codes)
-    everywhere = F.col("c0") > 0
-    for i in range(1, k):
-        everywhere = everywhere & (F.col(f"c{i}") > 0)
-    wide = wide.where(everywhere)
-    weight = F.col("c0").cast("double")
-    for i in range(1, k):
-        weight = weight * F.col(f"c{i}")
-    # mean centred deviation of each series at the key
-    w = [F.col(f"s{i}") / F.col(f"c{i}") for i in range(k)]
-    sums = [F.sum(weight).alias("n")]
-    sums += [F.sum(weight * w[i]).alias(f"l{i}") for i in range(k)]
+    # At a key, w is the number of training rows (one row of every series, so the
+    # product of the counts) and m{i} is series i's mean centred deviation.
+    everywhere = " AND ".join(f"c{i} > 0" for i in range(k))
+    weight = " * ".join(f"CAST(c{i} AS DOUBLE)" for i in range(k))
+    wide = (rows.groupBy(*KEY).agg(*per_key).where(everywhere)
+            .select("*", F.expr(f"{weight} AS w"),
+                    *[F.expr(f"s{i} / c{i} AS m{i}") for i in range(k)]))
+    sums = [F.expr("sum(w) AS n")]
+    sums += [F.expr(f"sum(w * m{i}) AS l{i}") for i in range(k)]
     for i in range(k):
         for j in range(i, k):
-            term = (weight * F.col(f"q{i}") / F.col(f"c{i}")) if i == j else (weight * w[i] * w[j])
-            sums.append(F.sum(term).alias(f"m{i}_{j}"))
+            term = f"w * q{i} / c{i}" if i == j else f"w * m{i} * m{j}"
+            sums.append(F.expr(f"sum({term}) AS m{i}_{j}"))
     return wide.agg(*sums).first(), [centre_of.get(c) for c in codes]
 
 
