@@ -31,8 +31,8 @@ SIMILAR = 75
 SKETCH = 128
 # Standard errors by which a sketch may fall short of the similarity it estimates.
 SLACK = 5.0
-# Cells that count how common the sketch values are; a fixed 4 MB once collected.
-HEAT_CELLS = 1 << 20
+# Cells that count how common the sketch values are; a fixed 1 MB once collected.
+HEAT_CELLS = 1 << 18
 CENTRE_ROUNDS = 6
 
 
@@ -79,7 +79,7 @@ def sketch_documents(docs: DataFrame, kind: str) -> DataFrame:
 
 
 def _cells(values: np.ndarray) -> np.ndarray:
-    return (values * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(44)).astype(np.int64)
+    return (values * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(46)).astype(np.int64)
 
 
 def value_heat(sketches: DataFrame) -> np.ndarray:
