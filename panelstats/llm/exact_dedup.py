@@ -68,9 +68,11 @@ def find_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
         rows.withColumn("_hash", F.when(F.col("_suspect"), F.unhex(F.sha2("_plain", 256))))
         .drop("_plain", "_suspect"), "text-hashes")
 
-    groups = (hashed.where("_hash is not null").groupBy("_hash")
-              .agg(F.min(F.struct(-F.col("_chars"), F.col("_id").alias("id"))).alias("_first"),
-                   F.count("*").alias("_n")).where("_n > 1"))
+    # Written on its own, so that the join back can split a group that holds most rows.
+    groups = materialize(
+        hashed.where("_hash is not null").groupBy("_hash")
+        .agg(F.min(F.struct(-F.col("_chars"), F.col("_id").alias("id"))).alias("_first"), F.count("*").alias("_n"))
+        .where("_n > 1"), "text-groups")
     keep = F.when(F.col("_n").isNull(), F.col("_id")).otherwise(F.col("_first.id"))
     return hashed.join(groups, "_hash", "left").select(
         F.col("_id").alias(id_col), keep.alias("keep_id"),
