@@ -32,7 +32,7 @@ def count_words(text: Column) -> Column:
 def letter_share(text: Column) -> Column:
     """Quality weight from 0.1 to 1: the share of letters and blanks among the characters."""
     noise = F.length(F.regexp_replace(text, r"[\p{L}\s]+", ""))
-    return F.coalesce(F.greatest(F.lit(0.1), 1 - noise / F.length(text)), F.lit(0.1))
+    return F.coalesce(F.greatest(F.lit(0.1), 1 - noise / F.greatest(F.length(text), F.lit(1))), F.lit(0.1))
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, total_share: float = 1.5,

@@ -22,6 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelstats.llm.keyfilter import build_filter, mark_members
 from panelstats.session import materialize
 from panelstats.sources.tables import read_table
 
@@ -31,9 +32,9 @@ SIMILAR = 75
 SKETCH = 128
 # Standard errors by which a sketch may fall short of the similarity it estimates.
 SLACK = 5.0
-# Cells that count how common the sketch values are; a fixed 1 MB once collected.
-HEAT_CELLS = 1 << 18
-CENTRE_ROUNDS = 6
+# Cells that count how common the sketch values are.
+HEAT_CELLS = 1 << 20
+CENTRE_ROUNDS = 3
 
 
 def shingle_hashes(text: str, words: int = WORDS) -> np.ndarray:
@@ -79,11 +80,14 @@ def sketch_documents(docs: DataFrame, kind: str) -> DataFrame:
 
 
 def _cells(values: np.ndarray) -> np.ndarray:
-    return (values * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(46)).astype(np.int64)
+    return (values * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(44)).astype(np.int64)
 
 
 def value_heat(sketches: DataFrame) -> np.ndarray:
-    """How many sketches hold a value of each cell, over all documents."""
+    """How many sketches hold a value of each cell, over all documents.
+
+    Cells that are no fuller than chance makes them count as empty and stay where they are.
+    """
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen = np.zeros(HEAT_CELLS, np.int64)
@@ -94,27 +98,45 @@ def value_heat(sketches: DataFrame) -> np.ndarray:
             part = cell[at:at + (1 << 17)]
             yield pd.DataFrame({"cell": part.astype(np.int32), "n": seen[part]})
 
-    heat = np.zeros(HEAT_CELLS, np.int64)
-    found = (sketches.select("sketch").mapInPandas(count, "cell int, n long")
-             .groupBy("cell").agg(F.sum("n").alias("n")).toPandas())
-    heat[found["cell"]] = found["n"]
-    return np.minimum(heat, np.iinfo(np.int32).max).astype(np.int32)
+    usual = (sketches.agg(F.sum(F.octet_length("sketch"))).first()[0] or 0) / 8 / HEAT_CELLS
+    found = (sketches.select("sketch").mapInPandas(count, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n"))
+             .where(F.col("n") > usual + 4 * usual ** 0.5 + 2).toPandas())
+    heat = np.zeros(HEAT_CELLS, np.int32)
+    heat[found["cell"]] = np.minimum(found["n"], np.iinfo(np.int32).max)
+    return heat
 
 
 def inverted_lists(sketches: DataFrame, kind: str) -> DataFrame:
-    """``value`` and ``id`` for each document's rarest sketch values."""
+    """``value``, ``id`` and ``size`` for each document's rarest sketch values."""
     heat = sketches.sparkSession.sparkContext.broadcast(value_heat(sketches))
 
     def rare(frame: pd.DataFrame) -> pd.DataFrame:
-        keys, values = [], []
+        keys, sizes, values = [], [], []
         for key, size, sketch in zip(frame["id"], frame["size"], frame["sketch"], strict=True):
             s = np.frombuffer(sketch, np.uint64)
             order = np.lexsort((s, heat.value[_cells(s)]))
             values.append(s[order[:len(s) - _least_shared(size, len(s)) + 1]])
             keys += [key] * len(values[-1])
-        return pd.DataFrame({"value": np.concatenate(values or [np.zeros(0, np.uint64)]).view(np.int64), "id": keys})
+            sizes += [size] * len(values[-1])
+        return pd.DataFrame({"value": np.concatenate(values or [np.zeros(0, np.uint64)]).view(np.int64),
+                             "id": keys, "size": sizes})
+
+    return _map(sketches.select("id", "size", "sketch"), rare, f"value long, id {kind}, size long")
+
 
-    return _map(sketches.select("id", "size", "sketch"), rare, f"value long, id {kind}")
+def _close(one: str, other: str) -> Column:
+    """Whether two sets of these sizes can be similar at all."""
+    return 100 * F.least(one, other) >= SIMILAR * F.greatest(one, other)
+
+
+def _rows_of(table: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The rows of the documents in ``pairs``, and by chance a few others.
+
+    The ids reach the table as a bitmap, so texts and sketches of other documents are
+    never shuffled.
+    """
+    ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b"))
+    return mark_members(table, build_filter(ids), [table["id"]], "_named").where("_named").drop("_named")
 
 
 def _shared(a: np.ndarray, b: np.ndarray) -> int:
@@ -132,9 +154,7 @@ def confirm_links(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, kind:
         sure = []
         for na, nb, sa, sb in zip(frame["size_a"], frame["size_b"], frame["sketch_a"], frame["sketch_b"], strict=True):
             a, b = np.frombuffer(sa, np.uint64), np.frombuffer(sb, np.uint64)
-            if 100 * min(na, nb) < SIMILAR * max(na, nb):
-                sure.append(0)
-            elif max(na, nb) <= SKETCH:
+            if max(na, nb) <= SKETCH:
                 both = _shared(a, b)
                 sure.append(2 * (100 * both >= SIMILAR * (na + nb - both)))
             else:
@@ -158,12 +178,11 @@ def confirm_links(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, kind:
     def side(table: DataFrame, name: str) -> DataFrame:
         return table.select(*[F.col(c).alias(name if c == "id" else f"{c}_{name}") for c in table.columns])
 
-    looks = sketches.select("id", "size", "sketch")
+    looks = _rows_of(sketches.select("id", "size", "sketch"), pairs)
     tried = materialize(_map(pairs.join(side(looks, "a"), "a").join(side(looks, "b"), "b"), estimate,
                              f"a {kind}, b {kind}, sure int").where("sure > 0"), "near-tried")
     unsure = tried.where("sure = 1").select("a", "b")
-    ids = unsure.select(F.col("a").alias("id")).union(unsure.select("b")).distinct()
-    sets = materialize(_map(docs.join(ids, "id", "left_semi"), full, f"id {kind}, set binary"), "near-sets")
+    sets = materialize(_map(_rows_of(docs, unsure), full, f"id {kind}, set binary"), "near-sets")
     checked = _map(unsure.join(side(sets, "a"), "a").join(side(sets, "b"), "b"), exact, f"a {kind}, b {kind}")
     return materialize(tried.where("sure = 2").select("a", "b").union(checked), "near-links")
 
@@ -206,24 +225,26 @@ def find_links(docs: DataFrame, sketches: DataFrame, kind: str) -> DataFrame:
 
     for turn in range(CENTRE_ROUNDS):
         # A centre per list, another in every round; each document tries the one it shares most values with.
-        centres = rows.groupBy("value").agg(F.min_by(F.struct("id", "component"), F.xxhash64("id", F.lit(turn))).alias("c"))
-        tries = (rows.join(centres, "value").where("component <> c.component")
+        centres = rows.groupBy("value").agg(F.min_by(F.struct("id", "component", "size"), F.xxhash64("id", F.lit(turn))).alias("c"))
+        tries = (rows.join(centres, "value").where("component <> c.component").where(_close("size", "c.size"))
                  .groupBy(F.col("id").alias("a"), F.col("c.id").alias("b")).count()
                  .groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b")))
-        new = confirm_links(tries, sketches, docs, kind)
+        new = confirm_links(materialize(tries, "near-tries"), sketches, docs, kind)
         if new.isEmpty():
             break
         links = materialize(links.union(new), "near-links")
-        rows = _with_component(rows.select("value", "id"), links)
+        rows = _with_component(rows.select("value", "id", "size"), links)
 
     # What is left is compared in full: all rows outside a list's main component with all others of the list.
     main = (rows.groupBy("value", "component").count()
             .groupBy("value").agg(F.max_by("component", F.struct("count", "component")).alias("main")))
     tagged = rows.join(main, "value").withColumn("in_main", F.col("component") == F.col("main")).drop("main")
-    one = tagged.where("not in_main").select("value", F.col("id").alias("a"), F.col("component").alias("ca"))
-    other = tagged.select("value", F.col("id").alias("b"), F.col("component").alias("cb"), "in_main")
-    rest = one.join(other, "value").where("ca <> cb and (in_main or a < b)").select("a", "b").distinct()
-    return links.union(confirm_links(rest, sketches, docs, kind))
+    one = tagged.where("not in_main").select(
+        "value", F.col("id").alias("a"), F.col("component").alias("ca"), F.col("size").alias("na"))
+    other = tagged.select("value", F.col("id").alias("b"), F.col("component").alias("cb"), F.col("size").alias("nb"), "in_main")
+    rest = (one.join(other, "value").where("ca <> cb and (in_main or a < b)").where(_close("na", "nb"))
+            .select("a", "b").distinct())
+    return links.union(confirm_links(materialize(rest, "near-tries"), sketches, docs, kind))
 
 
 def find_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -238,17 +259,16 @@ def find_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     kind = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(docs[id_col].alias("id"), F.coalesce(docs[text_col], F.lit("")).alias("text"))
     rows = materialize(sketch_documents(texts, kind), "near-sketches")
-    first = (rows.where("size > 0 and id is not null").groupBy("same").agg(F.min("id").alias("first")))
-    first = materialize(first, "near-sets-first")
-    chosen = (rows.join(first, F.col("id") == F.col("first"), "left_semi").where("size > 0")
-              .select("id", "size", "sketch").dropDuplicates(["id"]))
-    chosen = materialize(chosen, "near-distinct")
-    components = connect(find_links(texts, chosen, kind)).withColumnRenamed("id", "first")
-    found = (rows.drop("sketch").join(first, "same", "left").join(components, "first", "left")
-             .withColumn("component_id", F.when((F.col("size") > 0) & F.col("id").isNotNull(),
-                                                F.coalesce("component", "first")).otherwise(F.col("id"))))
-    return found.select(F.col("id").alias(id_col), F.col("size").alias("n_shingles"), "component_id",
-                        F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
+    known = rows.where("size > 0 and id is not null")
+    first = materialize(known.groupBy("same").agg(F.min("id").alias("first")), "near-sets-first")
+    copies = known.select("same", F.col("id").alias("a")).join(first, "same").select("a", F.col("first").alias("b")).where("a <> b")
+    copies = materialize(copies, "near-copies")
+    # A copy that passes the bitmap by chance does no harm: it is linked with its first anyway.
+    chosen = mark_members(known, build_filter(first.select("first")), [F.col("id")], "_first").where("_first")
+    components = connect(find_links(texts, chosen, kind).union(copies))
+    return rows.drop("sketch").join(components, "id", "left").select(
+        F.col("id").alias(id_col), F.col("size").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"),
+        F.coalesce(F.col("component") == F.col("id"), F.lit(True)).alias("kept"))
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
