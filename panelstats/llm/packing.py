@@ -25,7 +25,9 @@ CAPACITY = 2048
 END_ID = 0
 # Pieces that a task holds and sorts at once.
 BUFFER_PIECES = 16384
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
+SPECIAL = b"<|"
+BORDER = "<|endoftext|>"
 
 
 class OpenSequences:
@@ -78,26 +80,43 @@ class OpenSequences:
 class WordTokenizer:
     """Token ids of whole texts as little-endian unsigned 32-bit bytes.
 
-    The vocabulary drops white space and never joins across it, so a text's ids are
-    those of its words one after the other, and repeated words are looked up.
+    The vocabulary ignores case and white space and never joins across it, so a text's
+    ids are those of its words one after the other, and repeated words are looked up.
+    New words are encoded together, parted by a special token that none of them holds.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.border = self.tokenizer.token_to_id(BORDER)
         self.known: dict[bytes, bytes] = {}
 
+    def _learn(self, words: list[bytes]) -> None:
+        plain = [w for w in words if SPECIAL not in w]
+        groups = [plain[i:i + 256] for i in range(0, len(plain), 256)]
+        joined = [BORDER.join(w.decode() for w in g) for g in groups]
+        for group, made in zip(groups, self.tokenizer.encode_batch_fast(joined, add_special_tokens=False), strict=True):
+            ids = np.array(made.ids, "<u4")
+            ends = np.append(np.flatnonzero(ids == self.border), len(ids)).tolist()
+            data, start = ids.tobytes(), 0
+            for word, end in zip(group, ends, strict=True):
+                self.known[word] = data[4 * start:4 * end]
+                start = end + 1
+        for word in words:
+            if SPECIAL in word:
+                made = self.tokenizer.encode(word.decode(), add_special_tokens=False)
+                self.known[word] = np.array(made.ids, "<u4").tobytes()
+
     def __call__(self, text: str) -> bytes:
-        words = text.encode().split()
-        new = [w for w in dict.fromkeys(words) if w not in self.known]
+        data = text.encode()
+        # Special tokens are written in lower case only, so texts that hold one keep their case.
+        words = (data if SPECIAL in data else data.lower()).split()
+        new = set(words).difference(self.known)
         if len(self.known) + len(new) > CACHED_WORDS:
-            self.known = {}
-            new = list(dict.fromkeys(words))
-        for at in range(0, len(new), 4096):
-            part = new[at:at + 4096]
-            made = self.tokenizer.encode_batch([w.decode() for w in part], add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(part, made, strict=True))
+            self.known, new = {}, set(words)
+        if new:
+            self._learn(list(new))
         return b"".join(map(self.known.__getitem__, words))
 
 
