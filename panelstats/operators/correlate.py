@@ -25,6 +25,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelstats.operators.summary import exact_mean
 from panelstats.session import join_small, materialize
 
 KEY = ["entity", "period"]
@@ -70,7 +71,7 @@ def key_moments(obs: DataFrame, centres: DataFrame | None = None) -> DataFrame:
     written below the checkpoint folder before being broadcast.
     """
     if centres is None:
-        centres = materialize(obs.groupBy("indicator").agg(F.avg("value").alias("centre")))
+        centres = materialize(obs.groupBy("indicator").agg(exact_mean().alias("centre")))
     centres = centres.select("indicator", "centre")
     d = F.col("value") - F.col("centre")
     return (join_small(obs, centres, "indicator")
@@ -129,7 +130,7 @@ def correlate_with_target(trimmed: DataFrame, target: str,
     coefficients. ``centres`` (one row per indicator with observations) defaults
     to the trimmed series means."""
     if centres is None:
-        centres = materialize(trimmed.groupBy("indicator").agg(F.avg("value").alias("centre")))
+        centres = materialize(trimmed.groupBy("indicator").agg(exact_mean().alias("centre")))
     km = key_moments(trimmed, centres)
     feats = km.where(F.col("indicator") != F.lit(target))
     present = centres.select("indicator").where(F.col("indicator") != F.lit(target))
@@ -157,7 +158,7 @@ def correlation_matrix(trimmed: DataFrame, indicators: Sequence[str]) -> DataFra
     """
     codes = sorted(set(indicators))
     rows = trimmed.where(F.col("indicator").isin(codes))
-    centres = materialize(rows.groupBy("indicator").agg(F.avg("value").alias("centre")))
+    centres = materialize(rows.groupBy("indicator").agg(exact_mean().alias("centre")))
     per_key = []
     for i, code in enumerate(codes):
         hit = "indicator = '" + code.replace("'", "''") + "'"

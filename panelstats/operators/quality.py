@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelstats.functions.numbers import is_decimal_text, parse_value, value_defect
+from panelstats.functions.numbers import parse_value, value_defect
 from panelstats.sources.lines import parse_csv_lines
 
 
@@ -23,12 +23,11 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
     that applies: 'empty', 'header', 'short' (under six fields), 'extra_fields'
     (over six), 'missing_key' (null country code or year) or 'bad_value'."""
     parsed = parse_csv_lines(lines, keep_all=True)
-    good_value = is_decimal_text("value") & parse_value("value", "null").isNotNull()
     reason = (F.when(F.col("line_kind") == "empty", F.lit("empty"))
               .when(F.col("line_kind") == "header", F.lit("header"))
               .when(F.col("n_fields") < 6, F.lit("short"))
               .when(F.col("n_fields") > 6, F.lit("extra_fields"))
               .when(F.col("country_code").isNull() | F.col("year").isNull(), F.lit("missing_key"))
-              .when(~F.coalesce(good_value, F.lit(False)), F.lit("bad_value")))
+              .when(parse_value("value", "null").isNull(), F.lit("bad_value")))
     return (parsed.withColumn("reason", reason).where(F.col("reason").isNotNull())
             .select("line_no", "reason", "line"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelstats.operators.ranks import ROWS_PER_BUCKET, rank_ranges
@@ -10,6 +10,12 @@ from panelstats.operators.ranks import ROWS_PER_BUCKET, rank_ranges
 FOUR_DIGITS = r"^[0-9]{4}\z"
 
 
+def exact_mean(value="value") -> Column:
+    """The mean, free of rounding where all values are the same, so that a constant
+    series has no spread around it."""
+    return F.when(F.min(value) == F.max(value), F.min(value)).otherwise(F.avg(value))
+
+
 def series_moments(obs: DataFrame, group_cols=("indicator",)) -> DataFrame:
     """Per series: ``n`` rows (repeated rows counted), ``total``, ``mean``,
     ``min_value`` and ``max_value``. One partial-plus-final aggregation."""
@@ -17,7 +23,7 @@ def series_moments(obs: DataFrame, group_cols=("indicator",)) -> DataFrame:
     return obs.groupBy(*group_cols).agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(v).alias("total"),
-        F.avg(v).alias("mean"),
+        exact_mean(v).alias("mean"),
         F.min(v).alias("min_value"),
         F.max(v).alias("max_value"),
     )
@@ -68,7 +74,7 @@ def rank_entities(means: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> D
     rr = rank_ranges(keyed, ["indicator"], keys, rows_per_bucket)
     return rr.positioned().select(
         "indicator", F.col("first_pos").cast("long").alias("rank"), "entity",
-        (-F.col("_neg_mean")).alias("mean_value"))
+        (F.lit(0.0) - F.col("_neg_mean")).alias("mean_value"))
 
 
 def keep_recent(obs: DataFrame, since: int) -> DataFrame:

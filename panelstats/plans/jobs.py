@@ -32,7 +32,7 @@ from panelstats.plans.report import (
 from panelstats.session import fresh_path, materialize
 from panelstats.sources.export import read_pairs_csv, write_pairs_csv
 from panelstats.sources.lines import observations_from_split_lines, parse_csv_lines, project_lines
-from panelstats.sources.observations import load_observations
+from panelstats.sources.observations import latest_observations, load_observations
 from panelstats.sources.tables import read_raw_rows, read_table, write_table
 
 RECENT_SINCE = 2005
@@ -199,6 +199,11 @@ def top_entities_since_job(spark: SparkSession, folder: str) -> DataFrame:
     return summary.top_entities_since(_trimmed(spark, folder), RECENT_SINCE, 10)
 
 
+def latest_observations_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest revision of every observation in the raw text lines."""
+    return latest_observations(parse_csv_lines(raw_lines(spark, folder)))
+
+
 # ---------------------------------------------------------------- correlation
 
 def align_with_target_job(spark: SparkSession, folder: str) -> DataFrame:

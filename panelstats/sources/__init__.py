@@ -5,6 +5,7 @@ from panelstats.sources.observations import (
     OBS_COLUMNS,
     RAW_SCHEMA,
     drop_missing_keys,
+    latest_observations,
     load_observations,
     select_indicator,
     select_indicators,
@@ -24,6 +25,7 @@ __all__ = [
     "RAW_SCHEMA",
     "HEADER",
     "drop_missing_keys",
+    "latest_observations",
     "load_observations",
     "select_indicator",
     "select_indicators",

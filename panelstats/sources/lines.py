@@ -35,9 +35,9 @@ FIELD_NAMES = ["country_name", "country_code", "indicator_name", "indicator_code
 PROJECTED_NAMES = ["entity_name", "entity", "indicator_name", "indicator", "period",
                    "value_raw"]
 
-# One CSV field with its leading separator: a quoted field (possibly unterminated,
+# One CSV field with the comma before it; the first field gets one too. It is a quoted field (possibly unterminated,
 # possibly followed by stray text) or an unquoted run without commas.
-_FIELD = r'(?:^|,)("(?:[^"]|"")*+(?:"|\z)[^,]*+|[^,]*+)'
+_FIELD = r',("(?:[^"]|"")*+(?:"|\z)[^,]*+|[^,]*+)'
 _QUOTED = r'(?s)^"((?:[^"]|"")*+)"?(.*)\z'
 
 
@@ -58,7 +58,7 @@ def _unquote(field: Column) -> Column:
 
 def csv_fields(line="line") -> Column:
     """Raw (still quoted) field texts of a cleaned line, as an array."""
-    return F.regexp_extract_all(clean_line(line), F.lit(_FIELD), F.lit(1))
+    return F.regexp_extract_all(F.concat(F.lit(","), clean_line(line)), F.lit(_FIELD), F.lit(1))
 
 
 def parse_csv_lines(lines: DataFrame, keep_all: bool = False) -> DataFrame:

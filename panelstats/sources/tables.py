@@ -25,13 +25,13 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
 
     The folder must not exist yet: nothing already there is replaced.
     """
+    if partition_by:
+        # Brings the rows of a partition together, so files don't grow with the number of tasks.
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("errorifexists").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
-    reader = df.sparkSession.read.format(fmt)
-    if fmt != "parquet":
-        reader = reader.schema(df.schema)
-    out = reader.load(path)
+    out = df.sparkSession.read.format(fmt).schema(df.schema).load(path)
     # Partition columns come back last; restore the written column order.
     return out.select(*df.columns)

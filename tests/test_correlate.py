@@ -111,3 +111,9 @@ def test_line_fit(spark):
     assert math.isclose(fit["r2"], np.corrcoef(x, y)[0, 1] ** 2, rel_tol=1e-9)
     flat = line_fit(obs_frame(spark, [("A", "1", "T", 1.0), ("A", "1", "X", 2.0)]), "T", "X").collect()[0]
     assert flat["n_pairs"] == 1 and flat["slope"] is None and flat["r2"] is None
+
+
+def test_constant_series_has_no_coefficient(spark):
+    rows = [(f"e{i}", "2000", "x", 0.1) for i in range(20)] + [(f"e{i}", "2000", "y", float(i)) for i in range(20)]
+    got = correlate_with_target(obs_frame(spark, rows), "y").first()
+    assert (got["n_pairs"], got["corr"], got["pearson"]) == (20, None, None)

@@ -7,7 +7,7 @@ from panelstats.sources.lines import (
     parse_csv_lines,
     project_lines,
 )
-from panelstats.sources.observations import load_observations
+from panelstats.sources.observations import latest_observations, load_observations
 
 # Made-up indicator lines for the test (names and values are invented).
 LINES = [
@@ -79,3 +79,20 @@ def test_malformed_reasons(spark):
     assert got == {1: "header", 3: "bad_value", 4: "bad_value", 6: "missing_key",
                    7: "missing_key", 10: "extra_fields", 12: "empty", 13: "short",
                    15: "short", 16: "header"}
+
+
+def test_leading_commas_keep_their_fields(spark):
+    lines = spark.createDataFrame([(1, ",AAA,Ind,T,2004,5"), (2, ",,Ind,T,2004,5"), (3, 'Aland,AAA,"a, b",,2004,5')],
+                                  "line_no long, line string")
+    got = [tuple(r)[1:] for r in parse_csv_lines(lines).orderBy("line_no").collect()]
+    assert got == [(None, "AAA", "Ind", "T", "2004", "5"), (None, None, "Ind", "T", "2004", "5"),
+                   ("Aland", "AAA", "a, b", None, "2004", "5")]
+    assert {r["line_no"]: r["reason"] for r in malformed_lines(lines).collect()} == {2: "missing_key"}
+    assert load_observations(parse_csv_lines(lines)).where("indicator is null").count() == 1
+
+
+def test_the_last_line_wins(spark):
+    lines = spark.createDataFrame([(5, "n,A,i,T,2004,"), (2, "n,A,i,T,2004,7"), (9, "n,A,i,,2004,3"), (8, "n,A,i,,2004,4")],
+                                  "line_no long, line string")
+    got = {tuple(r) for r in latest_observations(parse_csv_lines(lines)).collect()}
+    assert got == {("A", "2004", "T", 0.0, 5), ("A", "2004", None, 3.0, 9)}

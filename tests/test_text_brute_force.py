@@ -106,8 +106,8 @@ def test_parser_and_quarantine_match_brute_force(spark, folder):
 def test_text_ingest_matches_brute_force(spark, folder):
     path, lines = folder
     records, _ = brute(lines)
-    want = sorted((f[1], f[4], f[3], number(f[5]) if number(f[5]) is not None else 0.0)
-                  for f in records.values() if f[1] and f[4] and f[3] is not None)
-    got = sorted(tuple(r) for r in
+    want = sorted((f[1], f[4], f[3] or "", number(f[5]) if number(f[5]) is not None else 0.0)
+                  for f in records.values() if f[1] and f[4])
+    got = sorted((r[0], r[1], r[2] or "", r[3]) for r in
                  load_observations(parse_csv_lines(jobs.raw_lines(spark, str(path)))).collect())
     assert got == want
