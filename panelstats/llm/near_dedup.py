@@ -19,7 +19,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelstats.llm.keyfilter import build_filter, mark_members
@@ -29,12 +29,14 @@ from panelstats.sources.tables import read_table
 WORDS = 5
 # Similarity in percent: linked if 100 * shared >= SIMILAR * union.
 SIMILAR = 75
-SKETCH = 128
+SKETCH = 256
 # Standard errors by which a sketch may fall short of the similarity it estimates.
 SLACK = 5.0
 # Cells that count how common the sketch values are.
 HEAT_CELLS = 1 << 20
-CENTRE_ROUNDS = 3
+CENTRE_ROUNDS = 6
+# Centres that a document outside its lists' main components tries in one round.
+TRIES = 8
 
 
 def shingle_hashes(text: str, words: int = WORDS) -> np.ndarray:
@@ -216,6 +218,13 @@ def _with_component(lists: DataFrame, links: DataFrame) -> DataFrame:
     return materialize(rows.join(mixed.select("value"), "value"), "near-open-lists")
 
 
+def _tag_main(rows: DataFrame) -> DataFrame:
+    """``in_main`` says whether a row belongs to the component that its list holds most of."""
+    main = (rows.groupBy("value", "component").count()
+            .groupBy("value").agg(F.max_by("component", F.struct("count", "component")).alias("main")))
+    return rows.join(main, "value").withColumn("in_main", F.col("component") == F.col("main")).drop("main")
+
+
 def find_links(docs: DataFrame, sketches: DataFrame, kind: str) -> DataFrame:
     """Links (``a``, ``b``) that connect every two similar documents, directly or by others."""
     lists = materialize(inverted_lists(sketches, kind), "near-lists")
@@ -224,21 +233,23 @@ def find_links(docs: DataFrame, sketches: DataFrame, kind: str) -> DataFrame:
     links = docs.sparkSession.createDataFrame([], f"a {kind}, b {kind}")
 
     for turn in range(CENTRE_ROUNDS):
-        # A centre per list, another in every round; each document tries the one it shares most values with.
-        centres = rows.groupBy("value").agg(F.min_by(F.struct("id", "component", "size"), F.xxhash64("id", F.lit(turn))).alias("c"))
-        tries = (rows.join(centres, "value").where("component <> c.component").where(_close("size", "c.size"))
-                 .groupBy(F.col("id").alias("a"), F.col("c.id").alias("b")).count()
-                 .groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b")))
-        new = confirm_links(materialize(tries, "near-tries"), sketches, docs, kind)
+        # Every list has a centre in its main component, another one in every round.
+        tagged = _tag_main(rows)
+        centres = tagged.where("in_main").groupBy("value").agg(
+            F.min_by(F.struct("id", "size"), F.xxhash64("id", F.lit(turn))).alias("c"))
+        tries = (tagged.where("not in_main").join(centres, "value").where(_close("size", "c.size"))
+                 .groupBy(F.col("id").alias("a"), F.col("c.id").alias("b")).count())
+        # The first round has all documents try one centre; later ones have the rest try more.
+        best = Window.partitionBy("a").orderBy(F.desc("count"), F.xxhash64("b", F.lit(turn)))
+        tries = tries.withColumn("n", F.row_number().over(best)).where(F.col("n") <= (TRIES if turn else 1))
+        new = confirm_links(materialize(tries.select("a", "b"), "near-tries"), sketches, docs, kind)
         if new.isEmpty():
             break
         links = materialize(links.union(new), "near-links")
         rows = _with_component(rows.select("value", "id", "size"), links)
 
     # What is left is compared in full: all rows outside a list's main component with all others of the list.
-    main = (rows.groupBy("value", "component").count()
-            .groupBy("value").agg(F.max_by("component", F.struct("count", "component")).alias("main")))
-    tagged = rows.join(main, "value").withColumn("in_main", F.col("component") == F.col("main")).drop("main")
+    tagged = _tag_main(rows)
     one = tagged.where("not in_main").select(
         "value", F.col("id").alias("a"), F.col("component").alias("ca"), F.col("size").alias("na"))
     other = tagged.select("value", F.col("id").alias("b"), F.col("component").alias("cb"), F.col("size").alias("nb"), "in_main")
