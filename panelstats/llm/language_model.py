@@ -28,11 +28,10 @@ def count_vocabulary(texts: DataFrame, size: int = VOCABULARY) -> tuple[dict[byt
     """Entry of each of the most common words, and every entry's count."""
     words = (texts.select(F.explode(F.split(F.lower("text"), r"[\x20\x09-\x0D]+")).alias("word"))
              .where("word <> ''").groupBy("word").count())
-    total = words.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("n"))
-    common = words.orderBy(F.desc("count"), "word").limit(size).crossJoin(F.broadcast(total)).toPandas()
+    common = words.orderBy(F.desc("count"), "word").limit(size).toPandas()
+    total = texts.agg(F.sum(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")))).first()[0] or 0
     counts = np.concatenate(([0, 0], common["count"].to_numpy(np.int64)))
-    if len(common):
-        counts[RARE] = common["n"][0] - counts.sum()
+    counts[RARE] = total - counts.sum()
     return {w.encode(): i + 2 for i, w in enumerate(common["word"])}, counts
 
 
