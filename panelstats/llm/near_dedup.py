@@ -34,7 +34,7 @@ SKETCH = 256
 SLACK = 5.0
 # Cells that count how common the sketch values are.
 HEAT_CELLS = 1 << 20
-CENTRE_ROUNDS = 6
+CENTRE_ROUNDS = 3
 # Centres that a document outside its lists' main components tries in one round.
 TRIES = 8
 
