@@ -34,7 +34,7 @@ SKETCH = 256
 SLACK = 5.0
 # Cells that count how common the sketch values are.
 HEAT_CELLS = 1 << 20
-CENTRE_ROUNDS = 3
+CENTRE_ROUNDS = 2
 # Centres that a document outside its lists' main components tries in one round.
 TRIES = 8
 
@@ -109,26 +109,41 @@ def value_heat(sketches: DataFrame) -> np.ndarray:
 
 
 def inverted_lists(sketches: DataFrame, kind: str) -> DataFrame:
-    """``value``, ``id`` and ``size`` for each document's rarest sketch values."""
+    """``value``, ``id``, ``size`` and ``at`` for each document's rarest sketch values.
+
+    ``at`` is the value's place in the document's sketch, from the rarest on.
+    """
     heat = sketches.sparkSession.sparkContext.broadcast(value_heat(sketches))
 
     def rare(frame: pd.DataFrame) -> pd.DataFrame:
-        keys, sizes, values = [], [], []
+        keys, sizes, values, places = [], [], [], []
         for key, size, sketch in zip(frame["id"], frame["size"], frame["sketch"], strict=True):
             s = np.frombuffer(sketch, np.uint64)
             order = np.lexsort((s, heat.value[_cells(s)]))
             values.append(s[order[:len(s) - _least_shared(size, len(s)) + 1]])
             keys += [key] * len(values[-1])
             sizes += [size] * len(values[-1])
+            places.append(np.arange(len(values[-1])))
         return pd.DataFrame({"value": np.concatenate(values or [np.zeros(0, np.uint64)]).view(np.int64),
-                             "id": keys, "size": sizes})
+                             "id": keys, "size": sizes, "at": np.concatenate(places or [np.zeros(0, int)])})
 
-    return _map(sketches.select("id", "size", "sketch"), rare, f"value long, id {kind}, size long")
+    return _map(sketches.select("id", "size", "sketch"), rare, f"value long, id {kind}, size long, at int")
 
 
-def _close(one: str, other: str) -> Column:
-    """Whether two sets of these sizes can be similar at all."""
-    return 100 * F.least(one, other) >= SIMILAR * F.greatest(one, other)
+def _may_link(a: str, b: str) -> Column:
+    """Whether documents ``a`` and ``b`` (structs of a list's rows) can be similar.
+
+    Similar sets share a number of values that follows from both sizes. The first of
+    these in the common order has all the others behind it, so a value that comes later
+    than that in either sketch needn't bring the two together: the first one does.
+    """
+    sizes = F.col(f"{a}.size"), F.col(f"{b}.size")
+    low, high, both = F.least(*sizes), F.greatest(*sizes), sizes[0] + sizes[1]
+    shared = F.ceil(SIMILAR * both / (100 + SIMILAR))
+    whole = (F.col(f"{a}.at") <= sizes[0] - shared) & (F.col(f"{b}.at") <= sizes[1] - shared)
+    share = SIMILAR * both / ((100 + SIMILAR) * high)
+    part = F.greatest(f"{a}.at", f"{b}.at") <= SKETCH * (1 - share) + SLACK * F.sqrt(share * (1 - share) * SKETCH)
+    return (100 * low >= SIMILAR * high) & F.when(high <= SKETCH, whole).when(low > SKETCH, part).otherwise(True)
 
 
 def _rows_of(table: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -236,9 +251,10 @@ def find_links(docs: DataFrame, sketches: DataFrame, kind: str) -> DataFrame:
         # Every list has a centre in its main component, another one in every round.
         tagged = _tag_main(rows)
         centres = tagged.where("in_main").groupBy("value").agg(
-            F.min_by(F.struct("id", "size"), F.xxhash64("id", F.lit(turn))).alias("c"))
-        tries = (tagged.where("not in_main").join(centres, "value").where(_close("size", "c.size"))
-                 .groupBy(F.col("id").alias("a"), F.col("c.id").alias("b")).count())
+            F.min_by(F.struct("id", "size", "at"), F.xxhash64("id", F.lit(turn))).alias("b"))
+        tries = (tagged.where("not in_main").select("value", F.struct("id", "size", "at").alias("a"))
+                 .join(centres, "value").where(_may_link("a", "b"))
+                 .groupBy(F.col("a.id").alias("a"), F.col("b.id").alias("b")).count())
         # The first round has all documents try one centre; later ones have the rest try more.
         best = Window.partitionBy("a").orderBy(F.desc("count"), F.xxhash64("b", F.lit(turn)))
         tries = tries.withColumn("n", F.row_number().over(best)).where(F.col("n") <= (TRIES if turn else 1))
@@ -246,15 +262,14 @@ def find_links(docs: DataFrame, sketches: DataFrame, kind: str) -> DataFrame:
         if new.isEmpty():
             break
         links = materialize(links.union(new), "near-links")
-        rows = _with_component(rows.select("value", "id", "size"), links)
+        rows = _with_component(rows.select("value", "id", "size", "at"), links)
 
     # What is left is compared in full: all rows outside a list's main component with all others of the list.
     tagged = _tag_main(rows)
-    one = tagged.where("not in_main").select(
-        "value", F.col("id").alias("a"), F.col("component").alias("ca"), F.col("size").alias("na"))
-    other = tagged.select("value", F.col("id").alias("b"), F.col("component").alias("cb"), F.col("size").alias("nb"), "in_main")
-    rest = (one.join(other, "value").where("ca <> cb and (in_main or a < b)").where(_close("na", "nb"))
-            .select("a", "b").distinct())
+    one = tagged.where("not in_main").select("value", F.struct("id", "size", "at", "component").alias("a"))
+    other = tagged.select("value", F.struct("id", "size", "at", "component", "in_main").alias("b"))
+    rest = (one.join(other, "value").where("a.component <> b.component and (b.in_main or a.id < b.id)")
+            .where(_may_link("a", "b")).select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct())
     return links.union(confirm_links(materialize(rest, "near-tries"), sketches, docs, kind))
 
 
