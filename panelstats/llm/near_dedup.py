@@ -234,9 +234,12 @@ def _with_component(lists: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _tag_main(rows: DataFrame) -> DataFrame:
-    """``in_main`` says whether a row belongs to the component that its list holds most of."""
-    main = (rows.groupBy("value", "component").count()
-            .groupBy("value").agg(F.max_by("component", F.struct("count", "component")).alias("main")))
+    """``in_main`` says whether a row belongs to the component that its list holds most of.
+
+    Among equals it is the one with the least edited document, see ``find_links``.
+    """
+    main = (rows.groupBy("value", "component").agg(F.count("*").alias("n"), F.min("at").alias("at"))
+            .groupBy("value").agg(F.max_by("component", F.struct("n", -F.col("at"), "component")).alias("main")))
     return rows.join(main, "value").withColumn("in_main", F.col("component") == F.col("main")).drop("main")
 
 
@@ -248,10 +251,11 @@ def find_links(docs: DataFrame, sketches: DataFrame, kind: str) -> DataFrame:
     links = docs.sparkSession.createDataFrame([], f"a {kind}, b {kind}")
 
     for turn in range(CENTRE_ROUNDS):
-        # Every list has a centre in its main component, another one in every round.
+        # Every list has a centre in its main component. Where few rarer values come before the shared one, a
+        # document has few edits of its own, so most of its family is similar to it.
         tagged = _tag_main(rows)
         centres = tagged.where("in_main").groupBy("value").agg(
-            F.min_by(F.struct("id", "size", "at"), F.xxhash64("id", F.lit(turn))).alias("b"))
+            F.min_by(F.struct("id", "size", "at"), F.struct("at", F.xxhash64("id", F.lit(turn)))).alias("b"))
         tries = (tagged.where("not in_main").select("value", F.struct("id", "size", "at").alias("a"))
                  .join(centres, "value").where(_may_link("a", "b"))
                  .groupBy(F.col("a.id").alias("a"), F.col("b.id").alias("b")).count())
