@@ -10,6 +10,7 @@ of pieces to the next, so only the last few of a split have room left.
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -28,6 +29,9 @@ BUFFER_PIECES = 16384
 CACHED_WORDS = 1_000_000
 SPECIAL = b"<|"
 BORDER = "<|endoftext|>"
+# Ends every vocabulary entry that can end a word.
+WORD_END = "</w>"
+PUNCTUATION = string.punctuation.encode()
 
 
 class OpenSequences:
@@ -80,9 +84,11 @@ class OpenSequences:
 class WordTokenizer:
     """Token ids of whole texts as little-endian unsigned 32-bit bytes.
 
-    The vocabulary ignores case and white space and never joins across it, so a text's
-    ids are those of its words one after the other, and repeated words are looked up.
-    New words are encoded together, parted by a special token that none of them holds.
+    The vocabulary ignores case and white space and never joins across it, nor a run of
+    letters with the punctuation behind it. So a text's ids are those of its words one
+    after the other, and repeated words are looked up. New runs of letters are encoded
+    together, parted by spaces: each ends with the one token of it that can end a word.
+    Other new words are parted by a special token that none of them holds.
     """
 
     def __init__(self, path: str):
@@ -90,14 +96,31 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.border = self.tokenizer.token_to_id(BORDER)
+        vocabulary = self.tokenizer.get_vocab()
+        self.is_end = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.is_end[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
         self.known: dict[bytes, bytes] = {}
 
-    def _learn(self, words: list[bytes]) -> None:
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(made.ids, "<u4") for made in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn_letters(self, runs: list[bytes]) -> list[bytes]:
+        """Learn runs of letters; returns those that the vocabulary sees as more than one run."""
+        groups = [runs[i:i + 256] for i in range(0, len(runs), 256)]
+        odd = []
+        for group, ids in zip(groups, self._encode([b" ".join(g).decode() for g in groups]), strict=True):
+            ends = (4 * (np.flatnonzero(self.is_end[ids]) + 1)).tolist()
+            if len(ends) != len(group):
+                odd += group
+                continue
+            data = ids.tobytes()
+            self.known.update(zip(group, (data[a:b] for a, b in zip([0, *ends], ends, strict=False)), strict=True))
+        return odd
+
+    def _learn_others(self, words: list[bytes]) -> None:
         plain = [w for w in words if SPECIAL not in w]
         groups = [plain[i:i + 256] for i in range(0, len(plain), 256)]
-        joined = [BORDER.join(w.decode() for w in g) for g in groups]
-        for group, made in zip(groups, self.tokenizer.encode_batch_fast(joined, add_special_tokens=False), strict=True):
-            ids = np.array(made.ids, "<u4")
+        for group, ids in zip(groups, self._encode([BORDER.join(w.decode() for w in g) for g in groups]), strict=True):
             ends = np.append(np.flatnonzero(ids == self.border), len(ids)).tolist()
             data, start = ids.tobytes(), 0
             for word, end in zip(group, ends, strict=True):
@@ -105,8 +128,23 @@ class WordTokenizer:
                 start = end + 1
         for word in words:
             if SPECIAL in word:
-                made = self.tokenizer.encode(word.decode(), add_special_tokens=False)
-                self.known[word] = np.array(made.ids, "<u4").tobytes()
+                self.known[word] = self._encode([word.decode()])[0].tobytes()
+
+    def _learn(self, words: set[bytes]) -> None:
+        letters, others, parted = set(), set(), []
+        for word in words:
+            run = word.rstrip(PUNCTUATION)
+            if not run.decode().isalpha():
+                others.add(word)
+                continue
+            letters.add(run)
+            if len(run) < len(word):
+                parted.append((word, run, word[len(run):]))
+                others.add(word[len(run):])
+        others.update(self._learn_letters(list(letters.difference(self.known))))
+        self._learn_others(list(others.difference(self.known)))
+        for word, run, marks in parted:
+            self.known[word] = self.known[run] + self.known[marks]
 
     def __call__(self, text: str) -> bytes:
         data = text.encode()
@@ -116,7 +154,7 @@ class WordTokenizer:
         if len(self.known) + len(new) > CACHED_WORDS:
             self.known, new = {}, set(words)
         if new:
-            self._learn(list(new))
+            self._learn(new)
         return b"".join(map(self.known.__getitem__, words))
 
 
