@@ -52,12 +52,7 @@ class Bucketed:
     """Rows with a ``_bucket`` column and what is known about the bucketing."""
 
     rows: DataFrame
-    n_groups: int
-    max_buckets: int
-
-    @property
-    def bucket_rows_bound(self) -> int:
-        return self.n_groups * self.max_buckets
+    n_buckets: int       # over all groups
 
 
 def assign_buckets(df: DataFrame, group_cols: Sequence[str], key_cols: Sequence[str],
@@ -71,10 +66,10 @@ def assign_buckets(df: DataFrame, group_cols: Sequence[str], key_cols: Sequence[
     group_cols, key_cols = list(group_cols), list(key_cols)
     counts = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n")).withColumn(
         "_nb", F.ceil(F.col("_n") / F.lit(rows_per_bucket)).cast("long"))
-    row = counts.agg(F.max("_nb").alias("mx"), F.count(F.lit(1)).alias("g")).first()
-    max_nb, n_groups = int(row["mx"] or 1), int(row["g"] or 0)
+    row = counts.agg(F.max("_nb").alias("mx"), F.sum("_nb").alias("total")).first()
+    max_nb, n_buckets = int(row["mx"] or 1), int(row["total"] or 0)
     if max_nb <= 1:
-        return Bucketed(df.withColumn("_bucket", F.lit(0).cast("long")), n_groups, 1)
+        return Bucketed(df.withColumn("_bucket", F.lit(0).cast("long")), n_buckets)
 
     key = _key(key_cols)
     sizes = materialize(counts.where(F.col("_nb") > 1))
@@ -94,8 +89,8 @@ def assign_buckets(df: DataFrame, group_cols: Sequence[str], key_cols: Sequence[
         .agg(F.sort_array(F.collect_list(F.struct(F.col("_r"), key.alias("k"))))
              .getField("k").alias("_spl"))
     )
-    # One row per group holding its nb - 1 splitters: at most n_groups * max_nb values.
-    if n_groups * max_nb <= BROADCAST_MAX_ROWS:
+    # One row per group holding its nb - 1 splitters: fewer values than there are buckets.
+    if n_buckets <= BROADCAST_MAX_ROWS:
         rows = df.join(F.broadcast(splitters), group_cols, "left")
     else:
         rows = df.join(splitters, group_cols, "left")
@@ -109,7 +104,7 @@ def assign_buckets(df: DataFrame, group_cols: Sequence[str], key_cols: Sequence[
             F.when((cand <= F.col("_nspl")) & (F.get(F.col("_spl"), (cand - 1).cast("int")) < key),
                    cand).otherwise(F.col("_bucket")),
         )
-    return Bucketed(rows.drop("_spl", "_nspl"), n_groups, max_nb)
+    return Bucketed(rows.drop("_spl", "_nspl"), n_buckets)
 
 
 @dataclass
@@ -120,10 +115,10 @@ class RankRanges:
     buckets: DataFrame   # group, _bucket, _bn, _bstart
     group_cols: list
     key_cols: list
-    bucket_rows_bound: int
+    n_buckets: int
 
     def bucket_table(self) -> DataFrame:
-        if self.bucket_rows_bound <= BROADCAST_MAX_ROWS:
+        if self.n_buckets <= BROADCAST_MAX_ROWS:
             return F.broadcast(self.buckets)
         return self.buckets
 
@@ -176,7 +171,7 @@ def rank_ranges(df: DataFrame, group_cols: Sequence[str], key_cols: Sequence[str
             F.coalesce(F.sum("_bn").over(order.rowsBetween(Window.unboundedPreceding, -1)),
                        F.lit(0))),
         "bucket_sizes")
-    return RankRanges(b.rows, buckets, group_cols, key_cols, max(b.bucket_rows_bound, 1))
+    return RankRanges(b.rows, buckets, group_cols, key_cols, b.n_buckets)
 
 
 def explode_positions(ranged: DataFrame, pos_col: str = "pos", chunk: int = CHUNK) -> DataFrame:
@@ -185,8 +180,10 @@ def explode_positions(ranged: DataFrame, pos_col: str = "pos", chunk: int = CHUN
 
     Keys repeated more than ``chunk`` times are cut into chunks that are spread over
     the cluster before their positions are generated, so a heavily repeated key
-    does not make one task emit all of its copies.
+    does not make one task emit all of its copies. ``ranged`` is written first, so both
+    kinds of keys are read from one table and the series is sorted once.
     """
+    ranged = materialize(ranged, "key_positions")
     last = F.col("first_pos") + F.col("m") - 1
     light = ranged.where(F.col("m") <= chunk).withColumn(
         pos_col, F.explode(F.sequence(F.col("first_pos"), last)))

@@ -124,7 +124,7 @@ def iterative_trim(obs: DataFrame, multiplier: float = 1.5,
     bounds = materialize(ranked.groupBy(*g, "_bucket").agg(
         F.min("value").alias("bmin"), F.max("value").alias("bmax"),
         F.sum("m").alias("_bn"), (F.min("first_pos") - 1).alias("_bstart")), "bucket_bounds")
-    btab = F.broadcast(bounds) if rr.bucket_rows_bound <= BROADCAST_MAX_ROWS else bounds
+    btab = F.broadcast(bounds) if rr.n_buckets <= BROADCAST_MAX_ROWS else bounds
     many_buckets = (bounds.agg(F.max("_bucket")).first()[0] or 0) > 0
     # Loop state, one entry per indicator: [lo, hi, passes].
     state = {r["indicator"]: [1, int(r["n"]), 0] for r in rr.group_sizes().collect()}
