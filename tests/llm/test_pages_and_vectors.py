@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from panelstats.llm.vector_search import nearest_vectors
@@ -48,3 +49,19 @@ def test_nearest_vectors(spark):
     assert hits >= 0.9 * 5 * 60
     assert nearest_vectors(df.limit(0), df["vec_id"] == 0).count() == 0
     assert nearest_vectors(df.where("vec_id < 3"), df["vec_id"] == 0).count() == 2
+
+
+@pytest.mark.parametrize("spread", [0.3, 30.0])
+def test_neighbours_in_a_table_of_many_lists(spark, spread):
+    """Vectors in tight groups need few of the 81 lists, those spread evenly need most."""
+    rng = np.random.default_rng(4)
+    points = rng.normal(size=(200, 64))[rng.integers(0, 200, 40_000)] + spread * rng.normal(size=(40_000, 64))
+    df = spark.createDataFrame(pa.table({"vec_id": np.arange(40_000), "embedding": list(points)}))
+    got = nearest_vectors(df, df["vec_id"] % 200 == 0).toPandas().groupby("query_id")["vec_id"].agg(set)
+    unit = points / np.linalg.norm(points, axis=1, keepdims=True)
+    hits = 0
+    for q in range(0, 40_000, 200):
+        cosines = unit @ unit[q]
+        cosines[q] = -9
+        hits += len(got[q] & {*np.argpartition(-cosines, 5)[:5]})
+    assert hits >= 0.9 * 5 * 200
