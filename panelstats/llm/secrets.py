@@ -66,7 +66,8 @@ def scan_blobs(blobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     text = F.col("text")
     none = F.array().cast("array<struct<kind:string,version:int,gap:int,length:int,counts:boolean>>")
     pieces = [F.when(F.array_contains("todo", r.kind), _pieces(r, text)).otherwise(none) for r in rules]
-    found = blobs.select("blob", F.posexplode(F.concat(*pieces)).alias("at", "m")).select("blob", "at", "m.*")
+    # A blob that comes more than once gives the same pieces each time.
+    found = blobs.select("blob", F.posexplode(F.concat(*pieces)).alias("at", "m")).select("blob", "at", "m.*").distinct()
     order = Window.partitionBy("blob", "kind").orderBy("at")
     stop = F.sum(F.col("gap") + F.coalesce("length", F.lit(0))).over(order)
     return (found.withColumn("stop", stop).where("counts")
