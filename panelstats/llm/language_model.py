@@ -2,8 +2,8 @@
 
 The model is the corpus itself: a table of bigram counts over all documents, joined to
 the bigrams of each document and summed per document. A document's own bigrams are
-taken off the counts, so a text is never likely just because it is in the corpus. The
-vocabulary has a fixed size; all rarer words share one entry.
+taken off the counts, so a text is never likely just because it is in the corpus. Words
+and bigrams are known by 64-bit hashes, so every word counts, however rare.
 """
 
 from __future__ import annotations
@@ -15,59 +15,90 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelstats.session import materialize
 from panelstats.sources.tables import read_table
 
-# Entries of the vocabulary, chosen by their counts over all documents.
-VOCABULARY = 1 << 16
 BACKOFF = 0.4
-START, RARE = 0, 1
-BITS = 20
+# Stands for the start of a text among the word hashes, and for no bigram among those of bigrams.
+START, NONE = 0, -1
+ROWS = 1 << 18
 
 
-def count_vocabulary(texts: DataFrame, size: int = VOCABULARY) -> tuple[dict[bytes, int], np.ndarray]:
-    """Entry of each of the most common words, and every entry's count."""
-    words = (texts.select(F.explode(F.split(F.lower("text"), r"[\x20\x09-\x0D]+")).alias("word"))
-             .where("word <> ''").groupBy("word").count())
-    common = words.orderBy(F.desc("count"), "word").limit(size).toPandas()
-    total = texts.agg(F.sum(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")))).first()[0] or 0
-    counts = np.concatenate(([0, 0], common["count"].to_numpy(np.int64)))
-    counts[RARE] = total - counts.sum()
-    return {w.encode(): i + 2 for i, w in enumerate(common["word"])}, counts
+def text_words(text: str) -> np.ndarray:
+    """The start entry and the hashes of the text's words, in order."""
+    words = np.array([b"", *text.lower().encode().split()], object)
+    hashes = pd.util.hash_array(words, categorize=False)
+    hashes[0] = START
+    return hashes
 
 
-def bigrams(texts: DataFrame, vocabulary: dict[bytes, int], kind: str, by_document: bool) -> DataFrame:
-    """``gram`` and ``n``, per document (``id``) or over all.
+def pair_hashes(words: np.ndarray) -> np.ndarray:
+    """One hash for every two neighbouring words."""
+    mixed = (words[:-1] ^ (words[:-1] >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) + words[1:]
+    mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0x94D049BB133111EB)
+    return (mixed ^ (mixed >> np.uint64(31))).view(np.int64)
 
-    Every text starts with a bigram of the start entry; texts without words have the
-    gram -1, zero times. Rows come sorted by gram, which packs well in a shuffle.
+
+def count_words(texts: DataFrame) -> DataFrame:
+    """``word`` and ``count`` over all texts; the start entry counts the texts."""
+
+    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            if len(frame):
+                word, n = np.unique(np.concatenate([text_words(t) for t in frame["text"]]), return_counts=True)
+                yield pd.DataFrame({"word": word.view(np.int64), "n": n})
+
+    return texts.select("text").mapInPandas(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("count"))
+
+
+def count_bigrams(texts: DataFrame) -> DataFrame:
+    """Per ``gram`` its two words, its ``total`` and the number of ``texts`` that have it."""
+
+    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            parts = []
+            for text in frame["text"]:
+                words = text_words(text)
+                gram, at, n = np.unique(pair_hashes(words), return_index=True, return_counts=True)
+                parts.append((gram, words[at].view(np.int64), words[at + 1].view(np.int64), n))
+            if parts:
+                grams, first, second, times = map(np.concatenate, zip(*parts, strict=True))
+                gram, at, place = np.unique(grams, return_index=True, return_inverse=True)
+                out = pd.DataFrame({"gram": gram, "first": first[at], "second": second[at],
+                                    "n": np.bincount(place, times).astype(np.int64), "held": np.bincount(place)})
+                for start in range(0, len(out), ROWS):
+                    yield out[start:start + ROWS]
+
+    return (texts.select("text").mapInPandas(count, "gram long, first long, second long, n long, held long")
+            .groupBy("gram").agg(F.min("first").alias("first"), F.min("second").alias("second"),
+                                 F.sum("n").alias("total"), F.sum("held").alias("texts")))
+
+
+def document_bigrams(texts: DataFrame, kind: str) -> DataFrame:
+    """``id``, ``gram`` and ``n`` per text; texts without words have the gram NONE, zero times.
+
+    Rows come sorted by gram, which packs well in a shuffle.
     """
-    shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
 
     def split(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        entry = shared.value.get
         for frame in frames:
             grams, times = [], []
             for text in frame["text"]:
-                words = np.array([START, *[entry(w, RARE) for w in text.lower().encode().split()]], np.int64)
-                gram, n = np.unique(words[:-1] << BITS | words[1:], return_counts=True)
-                grams.append(gram if len(gram) else np.array([-1]))
+                gram, n = np.unique(pair_hashes(text_words(text)), return_counts=True)
+                grams.append(gram if len(gram) else np.array([NONE]))
                 times.append(n if len(gram) else np.array([0]))
-            gram, n = np.concatenate(grams), np.concatenate(times)
-            if by_document:
+            if grams:
+                gram, n = np.concatenate(grams), np.concatenate(times)
                 order = np.argsort(gram, kind="stable")
                 ids = frame["id"].to_numpy().repeat([len(g) for g in grams])
                 out = pd.DataFrame({"id": ids[order], "gram": gram[order], "n": n[order]})
-            else:
-                gram, at = np.unique(gram, return_inverse=True)
-                out = pd.DataFrame({"gram": gram, "n": np.bincount(at, n).astype(np.int64)})
-            for at in range(0, len(out), 1 << 18):
-                yield out[at:at + (1 << 18)]
+                for at in range(0, len(out), ROWS):
+                    yield out[at:at + ROWS]
 
-    return texts.mapInPandas(split, (f"id {kind}, " if by_document else "") + "gram long, n int")
+    return texts.mapInPandas(split, f"id {kind}, gram long, n int")
 
 
-def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                    vocabulary: int = VOCABULARY) -> DataFrame:
+def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per id: ``n_words``, ``log_prob`` over the text and ``mean_log_prob`` per word.
 
     A bigram that other documents have scores its count over that of its first word; any
@@ -77,23 +108,18 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     kind = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(docs[id_col].alias("id"), F.coalesce(docs[text_col], F.lit("")).alias("text"))
-    entries, counts = count_vocabulary(texts, vocabulary)
-    documents = texts.count()
-    words = texts.sparkSession.createDataFrame(pd.DataFrame({
-        "entry": np.arange(len(counts)),
-        "first_count": np.concatenate(([documents], counts[1:])).astype(float),
-        "share": np.maximum(counts, 1) / max(1, counts.sum())}))
-
-    first = words.select(F.col("entry").alias("first"), "first_count")
-    second = words.select(F.col("entry").alias("second"), "share")
-    table = (bigrams(texts, entries, kind, False).groupBy("gram").agg(F.sum("n").alias("total"))
-             .withColumn("first", F.shiftright("gram", BITS)).withColumn("second", F.col("gram").bitwiseAND((1 << BITS) - 1))
-             .join(F.broadcast(first), "first", "left").join(F.broadcast(second), "second", "left")
-             .select("gram", "total", F.log("first_count").alias("context"), F.log(BACKOFF * F.col("share")).alias("backoff")))
+    words = materialize(count_words(texts), "word-counts")
+    total = words.where(F.col("word") != START).agg(F.sum("count")).first()[0] or 1
+
+    # A bigram of one text only always backs off, any other never does, so each needs one word's count.
+    table = (count_bigrams(texts).withColumn("word", F.when(F.col("texts") > 1, F.col("first")).otherwise(F.col("second")))
+             .join(words, "word")
+             .select("gram", "total", F.when(F.col("texts") > 1, -F.log("count"))
+                     .otherwise(F.log(BACKOFF * F.col("count") / total)).alias("base")))
 
     others = F.col("total") - F.col("n")
-    score = F.when(others > 0, F.log(others) - F.col("context")).otherwise(F.col("backoff"))
-    return (bigrams(texts, entries, kind, True).join(table, "gram")
+    score = F.col("base") + F.when(others > 0, F.log(others)).otherwise(0.0)
+    return (document_bigrams(texts, kind).join(table, "gram", "left")
             .groupBy("id").agg(F.sum("n").alias("n_words"),
                                F.sum(F.when(F.col("n") > 0, F.col("n") * score).otherwise(0.0)).alias("log_prob"))
             .select(F.col("id").alias(id_col), "n_words", "log_prob",
