@@ -3,7 +3,7 @@
 A page is stripped to lines, one per block element. Markup that never holds article
 text leaves empty lines. The text lengths of neighbouring lines, summed over a sliding
 window, rise where the article begins and fall to nothing where it ends; the lines
-between such a surge and dive are kept.
+between such a surge and dive are kept. Text in a marked article weighs more than other text.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ from panelstats.sources.tables import read_table
 WINDOW = 3
 # Window length from which on text counts as a surge, if the page has so much.
 SURGE = 80
+# How much more a character counts in an element that is marked as an article.
+MARK_WEIGHT = 4
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -52,30 +54,41 @@ MAIN = {"article", "main"}
 class Line:
     """A block's text, how much of it is link text, and whether a marked article holds it.
 
-    A line without text stands for the border of an element.
+    A line without text stands for the border of an element. ``named`` has the open blocks
+    whose names may say that they hold no article text.
     """
 
     text: str = ""
     linked: int = 0
     marked: bool = False
+    named: tuple[int, ...] = ()
 
 
-def _left_out(tag: str, attributes: str, in_article: bool) -> bool:
+def _left_out(tag: str, attributes: str, in_article: bool) -> tuple[bool, bool]:
+    """Whether an element holds no article text, and whether only a part of a name says so.
+
+    Such a part can also tell of the layout, as in ``with-sidebar``.
+    """
     if tag in OUTSIDE and not (tag == "header" and in_article):
-        return True
+        return True, False
     if tag in LOOSE - {"p", "li"} or not attributes:
-        return False
-    names = " ".join(a or b or c for a, b, c in NAMES.findall(attributes))
-    return bool(NAMED_OUTSIDE.search(names) or HIDDEN.search(attributes))
+        return False, False
+    if HIDDEN.search(attributes):
+        return True, False
+    names = "" if tag in MAIN else " ".join(a or b or c for a, b, c in NAMES.findall(attributes))
+    return any(NAMED_OUTSIDE.fullmatch(n) for n in names.split()), bool(NAMED_OUTSIDE.search(names))
 
 
 def page_lines(page: str) -> list[Line]:
-    """The page's blocks in order, without those of elements that hold no article text."""
+    """The page's blocks in order, without those of elements that hold no article text.
+
+    A part of a name doesn't rule out the block that has most of the page's text.
+    """
     lines: list[Line] = []
     text: list[str] = []
     linked, in_link, at = 0, False, 0
-    # Open elements: tag, whether its text is left out, whether it is in a marked article.
-    stack = [("", False, False)]
+    # Open elements: tag, whether its text is left out, whether it is in a marked article, named blocks around it.
+    stack: list[tuple[str, bool, bool, tuple[int, ...]]] = [("", False, False, ())]
     depth: Counter[str] = Counter()
 
     def add(raw: str) -> None:
@@ -87,7 +100,7 @@ def page_lines(page: str) -> list[Line]:
     def end_line() -> None:
         nonlocal linked
         if words := html.unescape("".join(text)).split():
-            lines.append(Line(" ".join(words), linked, stack[-1][2]))
+            lines.append(Line(" ".join(words), linked, *stack[-1][2:]))
         text.clear()
         linked = 0
 
@@ -111,35 +124,38 @@ def page_lines(page: str) -> list[Line]:
         elif not closing and tag not in VOID:
             if stack[-1][0] == "p" and tag not in INLINE:
                 depth[stack.pop()[0]] -= 1
-            _, outside, marked = stack[-1]
-            left_out = _left_out(tag, attributes, marked)
-            if left_out or tag not in LOOSE | INLINE:
-                stack.append((tag, outside or left_out, marked or (tag in MAIN and not outside and not left_out)))
+            _, outside, marked, named = stack[-1]
+            left_out, doubtful = _left_out(tag, attributes, marked)
+            if left_out or doubtful or tag not in LOOSE | INLINE:
+                stack.append((tag, outside or left_out, marked or (tag in MAIN and not outside and not left_out),
+                              (*named, at) if doubtful else named))
                 depth[tag] += 1
         if tag not in LOOSE | INLINE:
-            lines.append(Line())
+            lines.append(Line(marked=stack[-1][2]))
     add(page[at:])
     end_line()
-    return lines
+    sizes: Counter[int] = Counter()
+    for x in lines:
+        for block in x.named:
+            sizes[block] += len(x.text)
+    most = sum(len(x.text) for x in lines) / 2
+    return [x for x in lines if all(sizes[block] > most for block in x.named)]
 
 
 def main_text(page: str) -> str:
     """The article of a page, one line per block; empty if the page has no text.
 
-    If the page marks its article, only marked lines have a length, and no gaps part
-    them. Otherwise lines made mostly of links count as empty, as do element borders.
+    Lines made mostly of links count as empty, as do element borders, but not within a
+    marked article. Where both marked and other lines are found, the side that weighs
+    more is the article, so a few marked teasers don't replace the main text.
     """
-    lines = page_lines(page)
-    if any(x.marked and x.text for x in lines):
-        lines = [x for x in lines if x.marked and x.text]
-        lengths = [len(x.text) for x in lines]
-    else:
-        lengths = [0 if 2 * x.linked > len(x.text) else len(x.text) for x in lines]
+    lines = [x for x in page_lines(page) if x.text or not x.marked]
+    lengths = [len(x.text) * MARK_WEIGHT if x.marked else 0 if 2 * x.linked > len(x.text) else len(x.text) for x in lines]
     padded = lengths + [0] * WINDOW
     windows = [sum(padded[i:i + WINDOW]) for i in range(len(lengths))]
     surge = max(1, min(SURGE, max(windows, default=0)))
 
-    kept: list[str] = []
+    kept: list[tuple[Line, int]] = []
     at = done = 0
     while at < len(lines):
         if not lengths[at] or windows[at] < surge:
@@ -150,9 +166,10 @@ def main_text(page: str) -> str:
             start -= 1
         while at < len(lines) and windows[at]:
             at += 1
-        kept += [x.text for x in lines[start:at] if x.text]
+        kept += [(x, n) for x, n in zip(lines[start:at], lengths[start:at], strict=True) if x.text]
         done = at
-    return "\n".join(kept)
+    marked = sum(n if x.marked else -n for x, n in kept) > 0
+    return "\n".join(x.text for x, _ in kept if x.marked == marked)
 
 
 def extract_main_text(page: Column) -> Column:
