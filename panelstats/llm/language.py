@@ -3,7 +3,8 @@
 Texts become normalised TF-IDF vectors of hashed character n-grams. Every language has
 several centroids, found by spherical k-means over a bounded sample of labelled texts,
 so that noisy or unusual styles get one of their own. A text takes the language of the
-centroid with the largest cosine, and is rejected if even that one is far away.
+centroid with the largest cosine, and is rejected if even that one is far away for a
+text of its length, compared with the labelled texts around that centroid.
 """
 
 from __future__ import annotations
@@ -24,8 +25,11 @@ FEATURES = 4096
 SAMPLE_PER_LANGUAGE = 400
 SAMPLE_ROWS = 6000
 CENTROIDS = 4
-# A text whose nearest centroid has a smaller cosine is in none of the learned languages.
-LEAST_COSINE = 0.05
+# A text with a smaller share of the cosine usual at its nearest centroid is in none of the learned languages.
+LEAST_SHARE = 0.4
+# Numbers of n-grams for which the usual cosine is measured, and texts that takes at a centroid.
+LENGTHS = 4 ** np.arange(2, 8)
+LEAST_TEXTS = 5
 SLICE = 1 << 20
 UNKNOWN = "und"
 
@@ -36,6 +40,7 @@ class LanguageModel:
     idf: np.ndarray
     centroids: np.ndarray
     owner: np.ndarray
+    usual: np.ndarray
 
 
 @lru_cache(maxsize=1)
@@ -81,6 +86,29 @@ def _cluster(rows: np.ndarray, k: int, rounds: int = 12) -> np.ndarray:
     return centres
 
 
+def usual_cosines(grams: np.ndarray, idf: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    """Median cosine of the texts around each centroid when cut to each of ``LENGTHS``.
+
+    Short texts are made from long ones by drawing from their n-grams. Centroids with few
+    texts take the median over all, and lengths that no text has that of the next shorter.
+    """
+    rng = np.random.default_rng(6)
+    totals = grams.sum(1, dtype=float)
+    nearest = (_unit(np.log1p(grams) * idf) @ centroids.T).argmax(1)
+    usual = np.zeros((len(centroids), len(LENGTHS)))
+    for i, length in enumerate(LENGTHS):
+        enough = totals >= length
+        if not enough.any():
+            usual[:, i] = usual[:, i - 1] if i else 0
+            continue
+        drawn = rng.binomial(grams[enough].astype(np.int64), (length / totals[enough])[:, None])
+        cosines = (_unit(np.log1p(drawn) * idf) * centroids[nearest[enough]]).sum(1)
+        for c in range(len(centroids)):
+            own = cosines[nearest[enough] == c]
+            usual[c, i] = np.median(own if len(own) >= LEAST_TEXTS else cosines)
+    return usual
+
+
 def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
                   per_language: int = SAMPLE_PER_LANGUAGE, most_rows: int = SAMPLE_ROWS) -> LanguageModel:
     """Fit centroids on at most ``per_language`` distinct texts of each language.
@@ -112,16 +140,17 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
     vectors = _unit(np.log1p(grams) * idf)
     languages = sorted(set(langs))
     centres = [_cluster(vectors[langs == name], CENTROIDS) for name in languages]
-    return LanguageModel(languages, idf, np.concatenate(centres) if centres else np.zeros((0, FEATURES)),
-                         np.repeat(np.arange(len(languages)), [len(c) for c in centres]))
+    centroids = np.concatenate(centres) if centres else np.zeros((0, FEATURES))
+    return LanguageModel(languages, idf, centroids, np.repeat(np.arange(len(languages)), [len(c) for c in centres]),
+                         usual_cosines(grams, idf, centroids) if centres else np.zeros((0, len(LENGTHS))))
 
 
-def detect_language(text: Column, model: LanguageModel, least_cosine: float = LEAST_COSINE) -> Column:
+def detect_language(text: Column, model: LanguageModel, least_share: float = LEAST_SHARE) -> Column:
     """A struct of ``lang``, ``score`` and ``rejected`` for whole texts.
 
     ``score`` is the cosine with the nearest centroid, from 0 to 1. Texts that are null
-    or have no letter are ``und`` with score 0 and rejected; texts nearer to no centroid
-    than ``least_cosine`` keep their best guess and are rejected.
+    or have no letter are ``und`` with score 0 and rejected; texts with less than
+    ``least_share`` of the cosine usual for their length keep their best guess and are rejected.
     """
 
     @F.pandas_udf("lang string, score double, rejected boolean")
@@ -135,7 +164,8 @@ def detect_language(text: Column, model: LanguageModel, least_cosine: float = LE
             cosines = model.centroids @ _unit(np.log1p(grams) * model.idf)
             best = int(cosines.argmax())
             score = float(min(1.0, max(0.0, cosines[best])))
-            out.append((model.languages[model.owner[best]], score, score < least_cosine))
+            usual = np.interp(np.log(grams.sum()), np.log(LENGTHS), model.usual[best])
+            out.append((model.languages[model.owner[best]], score, bool(score < least_share * usual)))
         return pd.DataFrame(out, columns=["lang", "score", "rejected"])
 
     return nearest(text)
