@@ -17,9 +17,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelstats.operators.ranks import ROWS_PER_BUCKET, rank_ranges
-from panelstats.session import materialize
+from panelstats.session import join_small, materialize
 
 BOX_COLUMNS = ["n", "q1", "median", "q3", "iqr", "low_fence", "high_fence"]
+QUARTILES = (0.25, 0.5, 0.75)
+# How far a quartile's bracket reaches to either side, as a share of the series. A series
+# starts with the narrowest one that is sure to hold the ranks it needs; after the widest
+# comes the whole series.
+REACHES = (0.0005, 0.005, 0.05)
+SKETCH_ACCURACY = 10_000
 
 
 def quartile_ranks(sizes: DataFrame, group_cols: Sequence[str],
@@ -63,21 +69,76 @@ def with_fences(stats: DataFrame, multiplier: float = 1.5) -> DataFrame:
                         F.expr(f"q3 + CAST({k} AS DOUBLE) * (q3 - q1) AS high_fence"))
 
 
+def bracket_quartiles(vals: DataFrame, group_cols: Sequence[str],
+                      accuracy: int = SKETCH_ACCURACY) -> DataFrame:
+    """Per group its size ``n`` and approximate values around each quartile: ``cuts``
+    holds a lower and an upper value for every quartile, for every reach in turn, and
+    ``level`` is the first reach to try. One partial aggregation of bounded memory."""
+    shares = [q + side * reach for reach in REACHES for q in QUARTILES for side in (-1, 1)]
+    # Quartiles average ranks up to two places from their share of n, and the sketch errs too.
+    first = F.lit(len(REACHES))
+    for level in reversed(range(len(REACHES))):
+        enough = REACHES[level] * F.col("n") >= 3 + F.col("n") / SKETCH_ACCURACY
+        first = F.when(enough, level).otherwise(first)
+    return (vals.groupBy(*group_cols)
+            .agg(F.count(F.lit(1)).alias("n"),
+                 F.percentile_approx("value", shares, accuracy).alias("cuts"))
+            .withColumn("level", first))
+
+
+def fold_outside_brackets(vals: DataFrame, brackets: DataFrame,
+                          group_cols: Sequence[str]) -> DataFrame:
+    """Values inside a bracket stay; those between brackets become the upper end of the
+    bracket below them (minus infinity below the first) and are marked as ``folded``.
+
+    ``(value, folded)`` sorts like the values themselves, so ranks stay right, but a
+    series has hardly any distinct keys left outside its brackets.
+    """
+    v, inf = F.col("value"), float("inf")
+    inside, below = F.lit(False), [F.lit(-inf), F.lit(-inf)]
+    for i in range(len(QUARTILES)):
+        at = F.col("level") * 2 * len(QUARTILES) + 2 * i
+        low = F.coalesce(F.get("cuts", at), F.lit(-inf))
+        high = F.coalesce(F.get("cuts", at + 1), F.lit(inf))
+        inside = inside | v.between(low, high)
+        below.append(F.when(high < v, high))
+    return join_small(vals, brackets.select(*group_cols, "cuts", "level"), list(group_cols)).select(
+        *group_cols, F.when(inside, v).otherwise(F.greatest(*below)).alias("value"),
+        (~inside).alias("folded"))
+
+
 def box_plot(obs: DataFrame, multiplier: float = 1.5,
              group_cols: Sequence[str] = ("indicator",), value_col: str = "value",
-             rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+             rows_per_bucket: int = ROWS_PER_BUCKET, accuracy: int = SKETCH_ACCURACY) -> DataFrame:
     """Exact box-plot statistics per group: ``n, q1, median, q3, iqr, low_fence,
     high_fence``; one row per group with non-null values.
 
-    Only the buckets holding the six needed ranks are numbered (see
-    :mod:`panelstats.operators.ranks`). The result is one row per group and is
-    written to the checkpoint folder, since trimming joins it back to every row.
+    A first pass brackets each quartile between approximate values. The second counts
+    the distinct values inside the brackets and everything between them as one, so only
+    a small part of a long series crosses the shuffle, and ranks those counts exactly
+    (see :mod:`panelstats.operators.ranks`). A series whose quartile turns out to lie
+    outside its bracket is counted again with a wider one. ``accuracy`` is that of the
+    first pass and doesn't change the result.
+
+    The result is one row per group and is written below the checkpoint folder, since
+    trimming joins it back to every row. ``obs`` is read at least twice.
     """
     g = list(group_cols)
     vals = obs.select(*g, F.col(value_col).alias("value")).where(F.col("value").isNotNull())
-    rr = rank_ranges(vals, g, ["value"], rows_per_bucket)
-    sizes = rr.group_sizes()
-    mids = quartiles_from_picks(rr.values_at(quartile_ranks(sizes, g)), g)
+    sizes = materialize(bracket_quartiles(vals, g, accuracy), "quartile_brackets")
+    found, brackets = None, sizes
+    while True:
+        ranked = rank_ranges(fold_outside_brackets(vals, brackets, g), g, ["value", "folded"],
+                             rows_per_bucket)
+        picked = materialize(ranked.values_at(quartile_ranks(brackets, g)), "quartile_values")
+        missed = picked.where("folded").select(*g).distinct()
+        exact = picked.join(missed, g, "left_anti")
+        found = exact if found is None else found.unionByName(exact)
+        if missed.isEmpty():
+            break
+        brackets = materialize(brackets.join(missed, g, "left_semi")
+                               .withColumn("level", F.col("level") + 1), "quartile_brackets")
+    mids = quartiles_from_picks(found, g)
     stats = sizes.join(mids, g, "left").select(*g, F.col("n").cast("long"), "q1", "median", "q3")
     return materialize(with_fences(stats, multiplier).select(*g, *BOX_COLUMNS))
 

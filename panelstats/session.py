@@ -1,15 +1,19 @@
-"""Session-level helpers: where intermediate tables go, and size-checked broadcasts.
+"""Session-level helpers: where tables go, who removes them, and size-checked broadcasts.
 
 Intermediate results that must not be recomputed (sampled splitters, small summary
-tables) are cut from their lineage with ``DataFrame.checkpoint()``, which writes to
-the shared folder the cluster names in ``spark.checkpoint.dir``. Tables a job is
-asked to write go to a fresh folder below the same root unless the caller passes a
-path.
+tables, observations read several times) are written as Parquet tables below the shared
+folder that the cluster names in ``spark.checkpoint.dir``. Inside a
+:func:`temporary_tables` block they are removed when the block ends, so a finished job
+leaves only its result. Tables a job is asked to write go to a fresh folder below the
+same root unless the caller passes a path.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +23,9 @@ from pyspark.sql import functions as F
 # bucket), so they stay far below this; bigger ones fall back to a shuffle join.
 BROADCAST_MAX_ROWS = 2_000_000
 
+# Folders that the innermost temporary_tables block has to remove.
+_temporary: ContextVar[list[str] | None] = ContextVar("temporary_tables", default=None)
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder; raises if the session has none."""
@@ -36,6 +43,37 @@ def fresh_path(spark: SparkSession, kind: str, name: str) -> str:
     return f"{checkpoint_root(spark)}/{kind}/{name}-{uuid.uuid4().hex}"
 
 
+def list_folder(spark: SparkSession, path: str) -> list:
+    """The file system's status of everything directly in a folder; nothing if it doesn't exist."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return list(files.listStatus(target)) if files.exists(target) else []
+
+
+def remove_made(spark: SparkSession, paths: Iterable[str]) -> None:
+    """Remove files or folders that the caller made itself in this run."""
+    jvm, conf = spark._jvm, spark._jsparkSession.sessionState().newHadoopConf()
+    for path in paths:
+        target = jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(conf).delete(target, True)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that :func:`materialize` writes inside the block when it ends.
+
+    Results must be written before that: a DataFrame that still reads an intermediate
+    table can't be used afterwards.
+    """
+    made: list[str] = []
+    token = _temporary.set(made)
+    try:
+        yield
+    finally:
+        _temporary.reset(token)
+        remove_made(spark, made)
+
+
 def materialize(df: DataFrame, name: str = "intermediate") -> DataFrame:
     """Write an intermediate result as a Parquet table below the checkpoint folder
     and return the table read back.
@@ -48,6 +86,9 @@ def materialize(df: DataFrame, name: str = "intermediate") -> DataFrame:
     """
     spark = df.sparkSession
     path = fresh_path(spark, "intermediate", name)
+    owned = _temporary.get()
+    if owned is not None:
+        owned.append(path)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 

@@ -83,6 +83,23 @@ def test_bucketed_box_plot_matches_brute_force(spark, seed):
         assert (r["n"], r["q1"], r["median"], r["q3"]) == (n, q1, med, q3)
 
 
+def test_missed_brackets_are_widened(spark, monkeypatch):
+    """With a very coarse first pass the quartiles lie outside their brackets at first."""
+    from panelstats.operators import quantiles
+
+    passes = []
+    fold = quantiles.fold_outside_brackets
+    monkeypatch.setattr(quantiles, "fold_outside_brackets", lambda *a: passes.append(a) or fold(*a))
+    rnd = random.Random(9)
+    series = {ind: [rnd.lognormvariate(0, 3) for _ in range(n)] for ind, n in (("long", 20_000), ("short", 50))}
+    obs = obs_frame(spark, [("e", "p", ind, v) for ind, vals in series.items() for v in vals])
+    got = {r["indicator"]: r for r in box_plot(obs, accuracy=3).collect()}
+    assert len(passes) > 1
+    for ind, vals in series.items():
+        r = got[ind]
+        assert (r["n"], r["q1"], r["median"], r["q3"]) == brute_box(vals)
+
+
 def test_values_at_ranks_and_sort_match_brute_force(spark):
     rows = random_obs(spark, 3)
     df = obs_frame(spark, rows)
