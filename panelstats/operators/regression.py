@@ -40,7 +40,9 @@ def _moment_row(obs: DataFrame, codes: Sequence[str]):
         per_key += [F.expr(f"count(CASE WHEN {hit} THEN 1 END) AS c{i}"),
                     F.expr(f"sum(CASE WHEN {hit} THEN value - centre END) AS s{i}"),
                     F.expr(f"sum(CASE WHEN {hit} THEN (value - centre) * (value - centre) END)"
-                           f" AS q{i}")]
+                           f" AS q{i}"),
+                    F.expr(f"min(CASE WHEN {hit} THEN value END) AS lo{i}"),
+                    F.expr(f"max(CASE WHEN {hit} THEN value END) AS hi{i}")]
     k = len(codes)
     # At a key, w is the number of training rows (one row of every series, so the
     # product of the counts) and m{i} is series i's mean centred deviation.
@@ -51,6 +53,8 @@ def _moment_row(obs: DataFrame, codes: Sequence[str]):
                     *[F.expr(f"s{i} / c{i} AS m{i}") for i in range(k)]))
     sums = [F.expr("sum(w) AS n")]
     sums += [F.expr(f"sum(w * m{i}) AS l{i}") for i in range(k)]
+    # A series that is constant over the training rows has no spread, whatever rounding leaves of it.
+    sums += [F.expr(f"min(lo{i}) < max(hi{i}) AS varies{i}") for i in range(k)]
     for i in range(k):
         for j in range(i, k):
             term = f"w * q{i} / c{i}" if i == j else f"w * m{i} * m{j}"
@@ -83,15 +87,15 @@ def target_regression(trimmed: DataFrame, target: str, features: Sequence[str],
                 m[i, j] = m[j, i] = row[f"m{i}_{j}"]
         cov = m - np.outer(lin, lin) / n          # centred on the training means
         cxx, cxy, syy = cov[1:, 1:], cov[1:, 0], cov[0, 0]
-        scale = np.sqrt(np.diag(cxx))
-        if np.all(scale > 0):
+        scale = np.sqrt(np.maximum(np.diag(cxx), 0.0))
+        if all(row[f"varies{i}"] for i in range(1, k)) and np.all(scale > 0):
             corr = cxx / np.outer(scale, scale)
             if np.linalg.cond(corr) < max_condition:
                 beta = np.linalg.solve(corr, cxy / scale) / scale
                 xbar = lin[1:] / n + np.array(centres[1:], dtype=float)
                 ybar = lin[0] / n + centres[0]
                 coef = [float(ybar - beta @ xbar), *[float(b) for b in beta]]
-                if syy > 0:
+                if row["varies0"] and syy > 0:
                     r2 = float(min(1.0, max(0.0, (beta @ cxy) / syy)))
     rows = [(t, c, int(n), r2 if coef[0] is not None else None) for t, c in zip(terms, coef)]
     return trimmed.sparkSession.createDataFrame(rows, REGRESSION_SCHEMA)

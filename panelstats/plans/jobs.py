@@ -2,20 +2,23 @@
 session and the folder that holds ``indicator_rows.parquet``,
 ``indicator_lines.parquet`` and ``indicator_series.parquet``.
 
-Jobs that publish a table write it to a new folder below the session's checkpoint
-root (see :func:`panelstats.session.fresh_path`) and return the table read back,
-so that the returned DataFrame is the written result, not a plan that could be
-recomputed differently.
+Jobs marked ``table_job`` write their result to a new folder below the session's
+checkpoint root (see :func:`panelstats.session.fresh_path`) and return the table read
+back, so that the returned DataFrame is the written result, not a plan that could be
+recomputed differently. The tables written on the way there are removed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelstats.functions.keys import compose_keys, split_keys
 from panelstats.operators import catalogue as cat
-from panelstats.operators import correlate, quality, ranks, regression, scale, summary, trim
+from panelstats.operators import correlate, quality, ranks, regression, releases, scale, summary, trim, yearly
 from panelstats.operators.quantiles import approx_box_plot, box_plot
 from panelstats.plans.report import (
     GDP_PER_CAPITA,
@@ -27,15 +30,25 @@ from panelstats.plans.report import (
     profile_all_indicators,
     report_by_decade,
     report_top_entities,
+    report_with_rankings,
     trimmed_panel,
 )
-from panelstats.session import fresh_path, materialize
-from panelstats.sources.export import read_pairs_csv, write_pairs_csv
+from panelstats.session import fresh_path, materialize, temporary_tables
+from panelstats.sources.export import ExportFolder, read_pairs_csv, write_pairs_csv
 from panelstats.sources.lines import observations_from_split_lines, parse_csv_lines, project_lines
 from panelstats.sources.observations import latest_observations, load_observations
 from panelstats.sources.tables import read_raw_rows, read_table, write_table
 
 RECENT_SINCE = 2005
+# Columns of the yearly panel and the indicators they hold.
+PANEL_COLUMNS = {
+    "co2": "EN.ATM.CO2E.PC",
+    "exports": "TX.VAL.MRCH.CD.WT",
+    "imports": "TM.VAL.MRCH.CD.WT",
+    "trade_pct": "TG.VAL.TOTL.GD.ZS",
+    "gdp_per_capita": "NY.GDP.PCAP.CD",
+    "gni": "NY.GNP.MKTP.CD",
+}
 
 
 # ---------------------------------------------------------------- inputs
@@ -66,26 +79,42 @@ def staged_observations(spark: SparkSession, folder: str, codes=None,
     return materialize(observations(spark, folder, codes, on_bad), "observations")
 
 
-def _publish(df: DataFrame, name: str, partition_by=()) -> DataFrame:
+def _publish(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     return write_table(df, fresh_path(df.sparkSession, "tables", name), partition_by)
 
 
+def table_job(partition_by: Sequence[str] = ()) -> Callable:
+    """A job whose result is written as a table, after which only that table is left."""
+
+    def decorate(job: Callable[[SparkSession, str], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+        @wraps(job)
+        def run(spark: SparkSession, folder: str) -> DataFrame:
+            with temporary_tables(spark):
+                return _publish(job(spark, folder), job.__name__.removesuffix("_job"), partition_by)
+
+        return run
+
+    return decorate
+
+
 def _trimmed(spark, folder, codes=None):
     return trim.trim_outliers(staged_observations(spark, folder, codes))
 
 
 # ---------------------------------------------------------------- loading
 
+@table_job(partition_by=["indicator"])
 def load_observations_job(spark: SparkSession, folder: str) -> DataFrame:
     """Typed observations of every indicator, written partitioned by indicator."""
-    return _publish(observations(spark, folder), "observations", ["indicator"])
+    return observations(spark, folder)
 
 
+@table_job(partition_by=["indicator"])
 def load_observations_from_text_job(spark: SparkSession, folder: str) -> DataFrame:
     """Typed observations from raw CSV lines (quote-aware), written partitioned by
     indicator."""
     records = parse_csv_lines(raw_lines(spark, folder))
-    return _publish(load_observations(records), "observations_from_text", ["indicator"])
+    return load_observations(records)
 
 
 def parse_indicator_csv_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,14 +127,16 @@ def project_lines_job(spark: SparkSession, folder: str) -> DataFrame:
     return project_lines(raw_lines(spark, folder))
 
 
+@table_job()
 def malformed_lines_job(spark: SparkSession, folder: str) -> DataFrame:
     """Lines that cannot give a clean observation, written to a quarantine table."""
-    return _publish(quality.malformed_lines(raw_lines(spark, folder)), "malformed_lines")
+    return quality.malformed_lines(raw_lines(spark, folder))
 
 
+@table_job()
 def invalid_values_job(spark: SparkSession, folder: str) -> DataFrame:
     """Raw rows whose value is not a number, written to a quarantine table."""
-    return _publish(quality.invalid_values(raw_rows(spark, folder)), "invalid_values")
+    return quality.invalid_values(raw_rows(spark, folder))
 
 
 # ---------------------------------------------------------------- catalogue and coverage
@@ -137,16 +168,19 @@ def dedupe_observations_job(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- order statistics
 
+@table_job()
 def values_at_ranks_job(spark: SparkSession, folder: str) -> DataFrame:
     return ranks.values_at_ranks(observations(spark, folder))
 
 
+@table_job()
 def sort_by_value_job(spark: SparkSession, folder: str) -> DataFrame:
     return ranks.sort_by_value(observations(spark, folder))
 
 
+@table_job()
 def box_plot_job(spark: SparkSession, folder: str) -> DataFrame:
-    return box_plot(observations(spark, folder))
+    return box_plot(materialize(observations(spark, folder).select("indicator", "value"), "values"))
 
 
 def approx_box_plot_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -155,45 +189,55 @@ def approx_box_plot_job(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- trimming and scaling
 
+@table_job(partition_by=["indicator"])
 def trim_outliers_job(spark: SparkSession, folder: str) -> DataFrame:
     """Trimmed observations of every indicator, written as a table."""
-    return _publish(_trimmed(spark, folder), "trimmed_observations", ["indicator"])
+    return _trimmed(spark, folder)
 
 
+@table_job()
 def outlier_rows_job(spark: SparkSession, folder: str) -> DataFrame:
     return trim.outlier_rows(staged_observations(spark, folder))
 
 
+@table_job()
 def trim_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     return trim.trim_summary(staged_observations(spark, folder))
 
 
+@table_job()
 def iterative_trim_job(spark: SparkSession, folder: str) -> DataFrame:
     return trim.iterative_trim(staged_observations(spark, folder))
 
 
+@table_job()
 def min_max_scale_job(spark: SparkSession, folder: str) -> DataFrame:
     return scale.min_max_scale(staged_observations(spark, folder))
 
 
+@table_job()
 def trim_then_scale_job(spark: SparkSession, folder: str) -> DataFrame:
     return scale.trim_then_scale(_trimmed(spark, folder))
 
 
 # ---------------------------------------------------------------- entities
 
+@table_job()
 def entity_means_job(spark: SparkSession, folder: str) -> DataFrame:
     return summary.entity_means(_trimmed(spark, folder))
 
 
+@table_job()
 def top_entities_job(spark: SparkSession, folder: str) -> DataFrame:
     return summary.top_entities(summary.entity_means(_trimmed(spark, folder)), 10)
 
 
+@table_job()
 def rank_entities_job(spark: SparkSession, folder: str) -> DataFrame:
     return summary.rank_entities(summary.entity_means(_trimmed(spark, folder)))
 
 
+@table_job()
 def top_entities_since_job(spark: SparkSession, folder: str) -> DataFrame:
     """Top ten per indicator on periods from 2005, trimming on all periods."""
     return summary.top_entities_since(_trimmed(spark, folder), RECENT_SINCE, 10)
@@ -206,28 +250,33 @@ def latest_observations_job(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- correlation
 
+@table_job(partition_by=["indicator"])
 def align_with_target_job(spark: SparkSession, folder: str) -> DataFrame:
     """Trimmed (feature, target) pairs, written partitioned by feature."""
     pairs = correlate.align_with_target(_trimmed(spark, folder, REPORT_CODES),
                                         REPORT_TARGET, REPORT_FEATURES)
-    return _publish(pairs, "aligned_pairs", ["indicator"])
+    return pairs
 
 
+@table_job()
 def correlate_all_with_target_job(spark: SparkSession, folder: str) -> DataFrame:
     panel = trimmed_panel(observations(spark, folder))
     centres = panel.stats.select("indicator", F.col("mean").alias("centre"))
     return correlate.correlate_with_target(panel.trimmed, REPORT_TARGET, None, centres)
 
 
+@table_job()
 def pearson_corr_job(spark: SparkSession, folder: str) -> DataFrame:
     return correlate.pearson_corr(_trimmed(spark, folder, REPORT_CODES),
                                   REPORT_TARGET, REPORT_FEATURES)
 
 
+@table_job()
 def feature_correlation_matrix_job(spark: SparkSession, folder: str) -> DataFrame:
     return correlate.correlation_matrix(_trimmed(spark, folder, REPORT_CODES), REPORT_CODES)
 
 
+@table_job()
 def target_regression_job(spark: SparkSession, folder: str) -> DataFrame:
     return regression.target_regression(_trimmed(spark, folder, REPORT_CODES),
                                         REPORT_TARGET, REPORT_FEATURES)
@@ -235,40 +284,45 @@ def target_regression_job(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- reports
 
+@table_job()
 def indicator_report_job(spark: SparkSession, folder: str) -> DataFrame:
     """The default report, written as a table."""
-    return _publish(indicator_report(observations(spark, folder, REPORT_CODES)),
-                    "indicator_report")
+    return indicator_report(observations(spark, folder, REPORT_CODES))
 
 
+@table_job()
 def indicator_report_drop_bad_job(spark: SparkSession, folder: str) -> DataFrame:
     """The default report with unparseable values dropped instead of zeroed."""
     obs = observations(spark, folder, REPORT_CODES, on_bad="drop")
-    return _publish(indicator_report(obs), "indicator_report_drop_bad")
+    return indicator_report(obs)
 
 
+@table_job()
 def normalized_report_job(spark: SparkSession, folder: str) -> DataFrame:
     """The report with each series min-max scaled before trimming."""
     obs = observations(spark, folder, REPORT_CODES)
-    return _publish(normalized_report(obs), "normalized_report")
+    return normalized_report(obs)
 
 
+@table_job()
 def report_by_decade_job(spark: SparkSession, folder: str) -> DataFrame:
     """The default report per decade of years, written as a table."""
-    return _publish(report_by_decade(observations(spark, folder, REPORT_CODES)),
-                    "report_by_decade")
+    return report_by_decade(observations(spark, folder, REPORT_CODES))
 
 
+@table_job()
 def indicator_report_top_entities_job(spark: SparkSession, folder: str) -> DataFrame:
     """Top ten entities of each report indicator, written beside the report."""
     top = report_top_entities(observations(spark, folder, REPORT_CODES))
-    return _publish(top, "indicator_report_top_entities")
+    return top
 
 
+@table_job()
 def normalized_top_entities_job(spark: SparkSession, folder: str) -> DataFrame:
     return report_top_entities(observations(spark, folder, REPORT_CODES), scale=True)
 
 
+@table_job()
 def profile_all_indicators_job(spark: SparkSession, folder: str) -> DataFrame:
     labels = cat.catalogue_labels(catalogue(spark, folder)).select("indicator", "label")
     return profile_all_indicators(observations(spark, folder), labels)
@@ -278,15 +332,80 @@ def _text_observations(spark, folder, codes):
     return observations_from_split_lines(raw_lines(spark, folder), codes)
 
 
+@table_job()
 def indicator_report_from_text_job(spark: SparkSession, folder: str) -> DataFrame:
     """The default report from raw lines under the every-comma rule."""
     rep = indicator_report(_text_observations(spark, folder, REPORT_CODES))
-    return _publish(rep, "indicator_report_from_text")
+    return rep
 
 
+@table_job()
 def indicator_report_top_entities_from_text_job(spark: SparkSession, folder: str) -> DataFrame:
     top = report_top_entities(_text_observations(spark, folder, REPORT_CODES))
-    return _publish(top, "indicator_report_top_entities_from_text")
+    return top
+
+
+def report_with_rankings_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The default report with every indicator's top-ten ranking beneath it: one row per
+    ranked entity, with its indicator's report row. Report and ranking are written as two
+    tables side by side."""
+    path = fresh_path(spark, "tables", "report_with_rankings")
+    with temporary_tables(spark):
+        report, ranking = report_with_rankings(observations(spark, folder, REPORT_CODES))
+        report = write_table(report, f"{path}/report")
+        ranking = write_table(ranking, f"{path}/ranking")
+    return report.join(ranking, "indicator")
+
+
+# ---------------------------------------------------------------- newer releases
+
+def newer_release(spark: SparkSession, folder: str, on_bad: str = "zero") -> DataFrame:
+    """The newer release: one observation per key from the raw text lines."""
+    return latest_observations(parse_csv_lines(raw_lines(spark, folder)), on_bad)
+
+
+@table_job(partition_by=["indicator"])
+def merge_release_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored observations with those of the newer release in place of their keys."""
+    return releases.merge_release(observations(spark, folder), newer_release(spark, folder))
+
+
+def release_changes_job(spark: SparkSession, folder: str) -> DataFrame:
+    """What the newer release would change in the stored observations, per indicator."""
+    return releases.release_changes(observations(spark, folder), newer_release(spark, folder))
+
+
+# ---------------------------------------------------------------- yearly series
+
+def _clean_panel(spark: SparkSession, folder: str) -> DataFrame:
+    codes = list(PANEL_COLUMNS.values())
+    latest = newer_release(spark, folder, on_bad="drop").where(F.col("indicator").isin(codes))
+    years = materialize(yearly.keep_years(latest).drop("year", "line_no"), "yearly_observations")
+    return yearly.side_by_side(yearly.fill_gaps(trim.trim_outliers(years)), PANEL_COLUMNS)
+
+
+@table_job()
+def clean_panel_job(spark: SparkSession, folder: str) -> DataFrame:
+    """CO2 and the five features side by side per entity and year, from the latest
+    revisions: unusable values are gaps, outliers are removed, and gaps between two
+    reported years are filled."""
+    return _clean_panel(spark, folder)
+
+
+@table_job()
+def decoupling_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Entities whose output per head grows while their CO2 per head falls."""
+    return yearly.decoupling(_clean_panel(spark, folder), "gdp_per_capita", "co2", ("gdp_slope", "co2_slope"))
+
+
+@table_job()
+def growth_correlations_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Correlation of every indicator's yearly growth with that of the target."""
+    panel = trimmed_panel(yearly.growth_values(newer_release(spark, folder)))
+    centres = panel.stats.select("indicator", F.col("mean").alias("centre"))
+    found = correlate.correlate_with_target(panel.trimmed, REPORT_TARGET, None, centres)
+    sizes = panel.fences.select("indicator", F.col("n").alias("n_growth"))
+    return found.join(sizes, "indicator").select("indicator", "n_growth", "n_pairs", "corr", "pearson")
 
 
 # ---------------------------------------------------------------- scatter export
@@ -314,11 +433,27 @@ def scatter_export_from_text_job(spark: SparkSession, folder: str) -> DataFrame:
     return export_pairs(scatter_pairs(obs), "scatter_export_from_text")
 
 
+def refresh_scatter_export(spark: SparkSession, folder: str, path: str) -> DataFrame:
+    """Export the stored observations' pairs into the new or empty folder ``path``, then
+    the newer release's pairs in their place; returns the folder read back."""
+    codes = [REPORT_TARGET, GDP_PER_CAPITA]
+    export = ExportFolder(spark, path)
+    export.replace(scatter_pairs(observations(spark, folder, codes)))
+    export.replace(scatter_pairs(load_observations(parse_csv_lines(raw_lines(spark, folder)), codes)))
+    return export.read()
+
+
+def refresh_scatter_export_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The refreshed export in a folder of its own below the checkpoint root."""
+    return refresh_scatter_export(spark, folder, fresh_path(spark, "exports", "refresh_scatter_export"))
+
+
 def split_keys_job(spark: SparkSession, folder: str) -> DataFrame:
     pairs = scatter_pairs(observations(spark, folder, [REPORT_TARGET, GDP_PER_CAPITA]))
     return split_keys(pairs).select("key", "entity", "period", "y", "x")
 
 
+@table_job()
 def scatter_line_fit_job(spark: SparkSession, folder: str) -> DataFrame:
     obs = observations(spark, folder, [REPORT_TARGET, GDP_PER_CAPITA])
     return regression.line_fit(obs, REPORT_TARGET, GDP_PER_CAPITA)

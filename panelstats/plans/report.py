@@ -196,6 +196,17 @@ def report_top_entities(obs: DataFrame, codes: Sequence[str] = tuple(REPORT_CODE
     return top_entities(entity_means(panel.trimmed), k)
 
 
+def report_with_rankings(obs: DataFrame, target: str = REPORT_TARGET,
+                         features: Sequence[str] = tuple(REPORT_FEATURES), labels=None,
+                         k: int = 10, multiplier: float = 1.5) -> tuple[DataFrame, DataFrame]:
+    """The report and the top ``k`` entities of each of its indicators, both from one
+    trimming of each series."""
+    panel = trimmed_panel(obs.where(F.col("indicator").isin([target, *features])), multiplier)
+    report = report_from_panel(panel, target, list(features),
+                               REPORT_LABELS if labels is None else labels)
+    return report, top_entities(entity_means(panel.trimmed), k)
+
+
 def profile_all_indicators(obs: DataFrame, catalogue_labels: DataFrame | None = None,
                            multiplier: float = 1.5) -> DataFrame:
     """The report for every indicator in ``obs``, without correlation; ``label``

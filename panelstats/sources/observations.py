@@ -79,14 +79,17 @@ def load_observations(raw: DataFrame, codes: Iterable[str] | None = None,
     return obs.where(F.col("value").isNotNull()) if on_bad == "drop" else obs
 
 
-def latest_observations(records: DataFrame) -> DataFrame:
+def latest_observations(records: DataFrame, on_bad: str = "zero") -> DataFrame:
     """One observation per (entity, period, indicator): that of the last line that has the key.
 
-    Later lines revise earlier ones, even where the later value is missing or unusable
-    and so counts as 0.0. ``records`` are parsed lines with their ``line_no``.
+    Later lines revise earlier ones, even where the later value is missing or unusable:
+    it then counts as 0.0, or with ``on_bad="drop"`` the key has no observation.
+    ``records`` are parsed lines with their ``line_no``.
     """
-    last = F.max(F.struct("line_no", parse_value("value", "zero").alias("value"))).alias("last")
-    return (drop_missing_keys(records)
-            .groupBy(F.col("country_code").alias("entity"), F.col("year").alias("period"),
-                     F.col("indicator_code").alias("indicator"))
-            .agg(last).select("entity", "period", "indicator", "last.value", "last.line_no"))
+    value = parse_value("value", "null" if on_bad == "drop" else on_bad)
+    latest = (drop_missing_keys(records)
+              .groupBy(F.col("country_code").alias("entity"), F.col("year").alias("period"),
+                       F.col("indicator_code").alias("indicator"))
+              .agg(F.max(F.struct("line_no", value.alias("value"))).alias("last"))
+              .select("entity", "period", "indicator", "last.value", "last.line_no"))
+    return latest.where(F.col("value").isNotNull()) if on_bad == "drop" else latest

@@ -7,7 +7,7 @@
   in the streaming state store (bounded: one row per indicator).
 * :func:`start_snapshot_refresh` follows the committed observation table and,
   after each batch, recomputes a batch result over every observation seen so far
-  and appends it as a numbered snapshot. Exact quartiles and the ranking built on
+  and puts it in place of the one before. Exact quartiles and the ranking built on
   them cannot be updated incrementally (fences move with every batch), so the
   report and the top-ten ranking are recomputed from the table rather than kept
   as state.
@@ -16,9 +16,10 @@
   whenever its second observation arrives, however late, so both sides stay in
   state (use the RocksDB state store provider for large inputs).
 
-Snapshots are appended with their batch number and a per-attempt id and never
-overwritten; :func:`latest_snapshot` reads the newest batch's first attempt, so a
-batch that ran twice after a failure is read once.
+Every attempt at a batch writes its result to a folder of its own, and
+:func:`latest_snapshot` reads the newest one that is complete. So a batch that failed
+half-way and ran again leaves one complete result. A running query removes the results
+that it has replaced, but for the last, which a reader may still be using.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from panelstats.functions.keys import compose_key
+from panelstats.session import list_folder, remove_made, temporary_tables
 from panelstats.sources.export import CSV_OPTIONS
 from panelstats.sources.observations import RAW_SCHEMA, load_observations
 
@@ -83,23 +85,34 @@ def read_observations(spark: SparkSession, table_path: str) -> DataFrame:
             .select("entity", "period", "indicator", "value"))
 
 
-def _append_snapshot(df: DataFrame, snapshot_path: str, batch_id: int) -> None:
-    (df.withColumn("snapshot", F.lit(batch_id).cast("long"))
-     .withColumn("attempt", F.lit(uuid.uuid4().hex))
-     .write.mode("append").partitionBy("snapshot", "attempt").parquet(snapshot_path))
+class _Snapshots:
+    """The results that one run of a streaming query wrote, newest last."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark, self._path = spark, path
+        self._written: list[str] = []
+
+    def replace(self, df: DataFrame, batch_id: int) -> None:
+        target = f"{self._path}/batch-{batch_id:012d}-{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").parquet(target)
+        self._written.append(target)
+        remove_made(self._spark, self._written[:-2])
+        self._written = self._written[-2:]
 
 
 def start_snapshot_refresh(spark: SparkSession, table_path: str,
                            compute: Callable[[DataFrame], DataFrame],
                            snapshot_path: str, checkpoint: str,
                            trigger: dict | None = None) -> StreamingQuery:
-    """After each batch of newly committed observations, append
-    ``compute(all observations so far)`` as a new snapshot."""
+    """After each batch of newly committed observations, put
+    ``compute(all observations so far)`` in place of the last result."""
+    snapshots = _Snapshots(spark, snapshot_path)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        _append_snapshot(compute(read_observations(spark, table_path)), snapshot_path, batch_id)
+        with temporary_tables(spark):
+            snapshots.replace(compute(read_observations(spark, table_path)), batch_id)
 
     writer = read_observation_stream(spark, table_path).writeStream.foreachBatch(refresh)
     return _start(writer, checkpoint, trigger)
@@ -108,17 +121,15 @@ def start_snapshot_refresh(spark: SparkSession, table_path: str,
 def start_series_moments(raw_stream: DataFrame, snapshot_path: str, checkpoint: str,
                          trigger: dict | None = None) -> StreamingQuery:
     """Running ``n, total, mean, min_value, max_value`` per indicator of the
-    untrimmed observations; each batch appends the full (small) table."""
+    untrimmed observations; each batch replaces the whole (small) table."""
     obs = load_observations(raw_stream)
     v = F.col("value")
     moments = obs.groupBy("indicator").agg(
         F.count(F.lit(1)).alias("n"), F.sum(v).alias("total"), F.avg(v).alias("mean"),
         F.min(v).alias("min_value"), F.max(v).alias("max_value"))
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        _append_snapshot(batch, snapshot_path, batch_id)
-
-    writer = moments.writeStream.outputMode("complete").foreachBatch(publish)
+    snapshots = _Snapshots(raw_stream.sparkSession, snapshot_path)
+    writer = moments.writeStream.outputMode("complete").foreachBatch(snapshots.replace)
     return _start(writer, checkpoint, trigger)
 
 
@@ -138,18 +149,14 @@ def start_scatter_export(raw_stream: DataFrame, out_path: str, checkpoint: str,
     return _start(writer, checkpoint, trigger)
 
 
-def latest_snapshot(spark: SparkSession, snapshot_path: str,
-                    schema: T.StructType | None = None) -> DataFrame:
-    """The newest snapshot written by a refresh or moments query (its first
-    attempt if the batch ran more than once)."""
-    snaps = spark.read.parquet(snapshot_path)
-    newest = snaps.groupBy("snapshot").agg(F.min("attempt").alias("attempt")) \
-        .orderBy(F.desc("snapshot")).limit(1)
-    out = snaps.join(F.broadcast(newest), ["snapshot", "attempt"], "left_semi") \
-        .drop("snapshot", "attempt")
-    if schema is not None:
-        out = out.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-    return out
+def latest_snapshot(spark: SparkSession, snapshot_path: str) -> DataFrame:
+    """The newest complete result written by a refresh or moments query."""
+    complete = [(f.getPath().getName().split("-")[1], f.getModificationTime(), f.getPath().toString())
+                for f in list_folder(spark, snapshot_path)
+                if any(part.getPath().getName() == "_SUCCESS" for part in list_folder(spark, f.getPath().toString()))]
+    if not complete:
+        raise FileNotFoundError(f"no complete result in {snapshot_path} yet")
+    return spark.read.parquet(max(complete)[2])
 
 
 def run_until_caught_up(queries: Sequence[StreamingQuery]) -> None:
