@@ -17,7 +17,6 @@ from __future__ import annotations
 
 import hashlib
 import os
-import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -30,19 +29,20 @@ from pyspark.sql import functions as F
 from panelstats.session import materialize
 from panelstats.sources.tables import read_table
 
-WORD_BORDER = re.compile(r"(?<=\S)(?=[ \n]\S)")
 # A pair's code is its first id times this plus its second.
 SECOND_IDS = 1 << 15
-# Words that a Python worker remembers, and words that are encoded at once.
-KNOWN_WORDS = 400_000
-BATCH_WORDS = 2048
+# Words that a Python worker remembers, at some 130 bytes each, and words that are encoded at once.
+KNOWN_WORDS = 1_000_000
+BATCH_WORDS = 4096
 # Characters of text that are cut into words at once.
-SLICE_CHARS = 1 << 22
+SLICE_CHARS = 1 << 21
 # Pairs that a task holds before it folds them, and rows that it returns at once.
 HELD_PAIRS = 1 << 22
 ROWS = 1 << 18
 # Distinct pairs that are looked up in one pass; they take some 12 bytes each on every executor.
 TABLE_PAIRS = 1 << 23
+# Odd, so that its powers can be divided by modulo 2 ** 64.
+HASH_BASE = 0x9E3779B97F4A7C15
 # Entries in one piece of a count vector.
 PIECE = 1 << 16
 
@@ -72,16 +72,40 @@ def _slices(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             start = end
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
+
+
+class Growing:
+    """An array that rows are added to at its end."""
+
+    def __init__(self, kind: type, *shape: int):
+        self.data, self.size = np.zeros((1024, *shape), kind), 0
+
+    def add(self, rows: np.ndarray) -> None:
+        if self.size + len(rows) > len(self.data):
+            grown = np.zeros((max(2 * len(self.data), self.size + len(rows)), *self.data.shape[1:]), self.data.dtype)
+            grown[:self.size] = self.rows
+            self.data = grown
+        self.data[self.size:self.size + len(rows)] = rows
+        self.size += len(rows)
+
+    @property
+    def rows(self) -> np.ndarray:
+        return self.data[:self.size]
+
+
 @dataclass
 class Aligned:
-    """Words and their alignments: counts and group texts per word, pairs of all words in a row."""
+    """Alignments of some words: numbers per word, then pairs and written groups of all in a row."""
 
-    sizes: np.ndarray       # per word: tokens of either kind, groups, links
-    groups: list[bytes]
-    starts: np.ndarray
-    lengths: np.ndarray
+    sizes: np.ndarray       # per word: tokens of either kind, groups, links; -1 for no alignment
+    n_pairs: np.ndarray
     codes: np.ndarray
     times: np.ndarray
+    n_written: np.ndarray
+    written: np.ndarray     # each group as ``a1,a2|b1;`` in ASCII
 
 
 class WordAligner:
@@ -105,117 +129,161 @@ class WordAligner:
                              for i, p in ((i, self.second.id_to_piece(i)) for i in pieces)]
         self.first_sizes = np.array([len(b) for b in self.first_bytes])
         self.second_sizes = np.array([len(b) for b in self.second_bytes])
+        # Every id in decimal with each mark behind it, padded with zero bytes.
+        numbers = max(len(self.first_bytes), len(self.second_bytes))
+        self.numbers = np.array([[f"{i}{m}".encode() for i in range(numbers)] for m in ",|;"])
+        self.numbers = self.numbers.view(np.uint8).reshape(3, numbers, -1)
 
-    def align(self, words: list[str]) -> Aligned | None:
+    def align(self, words: list[bytes]) -> Aligned | None:
         """The words' alignments; the first word starts with a blank. None if the tokens' bytes
         aren't those of the words."""
-        text = "".join(words)
+        data = b"".join(words)
+        text = data.decode()
         a = self.first.encode_batch_fast([text], add_special_tokens=False)[0].ids
         b = self.second.encode(text[1:])
-        data = text.encode()
         if b"".join(map(self.first_bytes.__getitem__, a)) != data or b"".join(map(self.second_bytes.__getitem__, b)) != data:
             return None
         a, b = np.array(a), np.array(b)
+        at_a, at_b = np.zeros(len(data) + 1, bool), np.zeros(len(data) + 1, bool)
         ends_a, ends_b = np.cumsum(self.first_sizes[a]), np.cumsum(self.second_sizes[b])
-        ends = np.intersect1d(ends_a, ends_b)
-        group_a, group_b = np.searchsorted(ends, ends_a), np.searchsorted(ends, ends_b)
-        word_of = np.searchsorted(np.cumsum([len(w.encode()) for w in words]), ends)
+        at_a[ends_a] = at_b[ends_b] = True
+        both = at_a & at_b
+        ends, before = np.flatnonzero(both), np.cumsum(both)
+        group_a, group_b = before[ends_a - 1], before[ends_b - 1]
+        word_of = np.searchsorted(np.cumsum([len(w) for w in words]), ends)
 
         def per_word(values: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
             return np.bincount(values, weights, len(words)).astype(np.int64)
 
-        # Distinct ids of either kind in every group, and all pairs of them.
-        key_a, n_a = np.unique(group_a * (1 << 16) + a, return_counts=True)
-        key_b, n_b = np.unique(group_b * (1 << 16) + b, return_counts=True)
+        # All pairs within each group.
+        in_group = np.bincount(group_b, minlength=len(ends))
+        most = np.bincount(group_a, minlength=len(ends)) * in_group
+        if most.max() > BATCH_WORDS:
+            # Long groups repeat few ids, so equal ones are folded first.
+            key_a, n_a = np.unique(group_a << 16 | a, return_counts=True)
+            key_b, n_b = np.unique(group_b << 16 | b, return_counts=True)
+        else:
+            key_a, n_a, key_b, n_b = group_a << 16 | a, np.ones(len(a), int), group_b << 16 | b, np.ones(len(b), int)
         in_group = np.bincount(key_b >> 16, minlength=len(ends))
         repeats = in_group[key_a >> 16]
         other = _positions((np.cumsum(in_group) - in_group)[key_a >> 16], repeats)
         codes = np.repeat(key_a & 0xFFFF, repeats) * SECOND_IDS + (key_b[other] & 0xFFFF)
         times = np.repeat(n_a, repeats) * n_b[other]
         word = np.repeat(word_of[key_a >> 16], repeats)
-        lengths = per_word(word)
-
         sizes = np.stack([per_word(word_of[group_a]), per_word(word_of[group_b]), per_word(word_of),
                           per_word(word, times)], axis=1)
-        return Aligned(sizes, self._write_groups(a, b, group_a, group_b, word_of, len(words)),
-                       np.cumsum(lengths) - lengths, lengths, codes.astype(np.int32), times)
-
-    @staticmethod
-    def _write_groups(a: np.ndarray, b: np.ndarray, group_a: np.ndarray, group_b: np.ndarray,
-                      word_of: np.ndarray, n_words: int) -> list[bytes]:
-        """Per word its groups as ``a1,a2|b1;a3|b2,b3``."""
-        order = np.argsort(np.concatenate((2 * group_a, 2 * group_b + 1)), kind="stable")
-        side = np.concatenate((2 * group_a, 2 * group_b + 1))[order]
-        ids = np.concatenate((a, b))[order]
-        same = side[1:] == side[:-1]
-        marks = np.where(same, ",", np.where(side[1:] & 1, "|", ";")).tolist() + [""]
-        ends = np.flatnonzero(np.diff(word_of[side >> 1], append=n_words))
-        parts = [f"{i}{m}" for i, m in zip(ids.tolist(), marks, strict=True)]
-        out, start = [], 0
-        for end in ends.tolist():
-            out.append("".join(parts[start:end + 1]).rstrip(";").encode())
-            start = end + 1
-        return out
+
+        # Tokens in the order in which groups are written, with the mark behind each.
+        side = np.concatenate((2 * group_a, 2 * group_b + 1))
+        order = np.argsort(side, kind="stable")
+        side = side[order]
+        mark = np.append(np.where(side[1:] == side[:-1], 0, 2 - (side[1:] & 1)), 2)
+        digits = self.numbers[mark, np.concatenate((a, b))[order]]
+        used = digits > 0
+        return Aligned(sizes, per_word(word), codes, times, per_word(word_of[side >> 1], used.sum(1)), digits[used])
 
 
 class TextAligner:
-    """Alignments of whole texts from those of their words."""
+    """Alignments of whole texts from those of their words, which are known by a 64-bit hash."""
 
     def __init__(self, words: WordAligner):
         self.words = words
-        self.place: dict[str, int] = {}
-        self.parts: list[Aligned] = []
-        self.rows = 0
-        self._join()
-
-    def _join(self) -> None:
-        """Put the words learned so far into one table; words that can't be aligned have size -1."""
-        if len(self.parts) != 1:
-            sizes = [p.sizes for p in self.parts] or [np.zeros((0, 4), np.int64)]
-            shift = np.cumsum([0, *[len(p.codes) for p in self.parts]])
-            codes = [p.codes for p in self.parts] or [np.zeros(0, np.int32)]
-            self.parts = [Aligned(np.concatenate(sizes), [g for p in self.parts for g in p.groups],
-                                  np.concatenate([np.zeros(0, np.int64), *[p.starts + s for p, s in zip(self.parts, shift, strict=False)]]),
-                                  np.concatenate([np.zeros(0, np.int64), *[p.lengths for p in self.parts]]),
-                                  np.concatenate(codes), np.concatenate([np.zeros(0, np.int64), *[p.times for p in self.parts]]))]
-        self.table = self.parts[0]
-
-    def _learn(self, words: list[str]) -> None:
-        """Words that end in white space depend on what follows, so they are aligned alone."""
-        inner = [w for w in words if not w[-1].isspace()]
-        # A word that starts with a line end needs one before it.
-        groups = [[" a", *inner[i:i + BATCH_WORDS]] for i in range(0, len(inner), BATCH_WORDS)]
-        for group in groups + [[w] for w in words if w[-1].isspace()]:
-            found = self.words.align(group)
-            for word in group if found is None and len(group) > 1 else ():
-                self._add([word], self.words.align([word] if word[0] == " " else [" a", word]), word[0] != " ")
-            if found is not None or len(group) == 1:
-                self._add(group, found, False)
-        self._join()
-
-    def _add(self, words: list[str], found: Aligned | None, led: bool) -> None:
-        if found is None:
-            zero = np.zeros(1, np.int64)
-            found = Aligned(np.full((1, 4), -1), [b""], zero, zero, np.zeros(0, np.int32), np.zeros(0, np.int64))
-        names = [None, *words] if led and len(found.groups) > 1 else words
-        self.place.update((w, self.rows + i) for i, w in enumerate(names) if w is not None)
-        self.parts.append(found)
-        self.rows += len(found.groups)
+        rng = np.random.default_rng(64)
+        self.letters = rng.integers(1, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
+        self.powers = self.inverse = np.zeros(0, np.uint64)
+        self._forget()
+
+    def _forget(self) -> None:
+        self.hashes, self.rows = np.zeros(0, np.uint64), np.zeros(0, np.int32)
+        self.sizes = Growing(np.int32, 4)
+        self.pair_starts, self.n_pairs, self.codes, self.times = (Growing(k) for k in (np.int64, np.int32, np.int32, np.int32))
+        self.written_starts, self.n_written, self.written = (Growing(k) for k in (np.int64, np.int32, np.uint8))
+
+    def _hash(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """A polynomial hash of each word, from prefix sums over all of the text."""
+        if len(self.powers) < len(data):
+            self.powers, self.inverse = (np.cumprod(np.append(np.uint64(1), np.full(len(data), base, np.uint64)), dtype=np.uint64)
+                                         for base in (HASH_BASE, pow(HASH_BASE, -1, 1 << 64)))
+        sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(self.letters[data] * self.powers[:len(data)], dtype=np.uint64, out=sums[1:])
+        mixed = (sums[ends] - sums[starts]) * self.inverse[starts] + (ends - starts).astype(np.uint64)
+        return mixed ^ (mixed >> np.uint64(31))
+
+    def _add(self, found: Aligned, skip: int) -> None:
+        for starts, lengths, new, targets, values in (
+                (self.pair_starts, self.n_pairs, found.n_pairs, (self.codes, self.times), (found.codes, found.times)),
+                (self.written_starts, self.n_written, found.n_written, (self.written,), (found.written,))):
+            starts.add(np.cumsum(new[skip:]) - new[skip:] + targets[0].size)
+            lengths.add(new[skip:])
+            for target, value in zip(targets, values, strict=True):
+                target.add(value[new[:skip].sum():])
+        self.sizes.add(found.sizes[skip:])
+
+    def _learn(self, words: list[bytes]) -> None:
+        """Add the words to the table, in order. A word that doesn't start with a blank needs another before it."""
+        found = self.words.align([b" a", *words])
+        if found is not None:
+            self._add(found, 1)
+        elif len(words) > 1:
+            half = len(words) // 2
+            self._learn(words[:half])
+            self._learn(words[half:])
+        else:
+            zero, none = np.zeros(1, np.int64), np.zeros(0, np.int64)
+            self._add(Aligned(np.full((1, 4), -1), zero, none, none, zero, none), 0)
 
     def __call__(self, texts: Iterable[str | None]) -> list[np.ndarray]:
-        """Per text the places of its words in ``table``; none for texts without an alignment."""
-        split = [WORD_BORDER.split(" " + t) if t else [] for t in texts]
-        new = set().union(*split).difference(self.place)
-        if len(self.place) + len(new) > KNOWN_WORDS and self.place:
-            self.place, self.parts, self.rows = {}, [], 0
-            new = set().union(*split)
-        if new:
-            self._learn(sorted(new))
-        out = []
-        for words in split:
-            at = np.fromiter(map(self.place.__getitem__, words), np.int64, len(words))
-            out.append(at if (self.table.sizes[at, 0] >= 0).all() else at[:0])
-        return out
+        """Per text its words as rows of the table; none for texts without an alignment."""
+        raw = [b" " + t.encode() if t else b"" for t in texts]
+        joined = b"".join(raw)
+        data, borders = np.frombuffer(joined, np.uint8), np.cumsum([0, *map(len, raw)])
+        # A word starts at each text, and at a lone blank or line end between two words.
+        space = (data == 32) | ((data >= 9) & (data <= 13)) | ((data >= 28) & (data <= 31))
+        start = np.zeros(len(data) + 1, bool)
+        start[1:-2] = ((data[1:-1] == 32) | (data[1:-1] == 10)) & ~space[:-2] & ~space[2:]
+        start[borders] = True
+        starts = np.flatnonzero(start[:-1])
+        ends = np.append(starts[1:], len(data)) if len(starts) else starts
+        hashes, first, word = np.unique(self._hash(data, starts, ends), return_index=True, return_inverse=True)
+
+        at = np.searchsorted(self.hashes, hashes)
+        new = np.ones(len(hashes), bool)
+        inside = at < len(self.hashes)
+        new[inside] = self.hashes[at[inside]] != hashes[inside]
+        if len(self.hashes) and len(self.hashes) + new.sum() > KNOWN_WORDS:
+            self._forget()
+            at, new = np.zeros(len(hashes), int), np.ones(len(hashes), bool)
+        if new.any():
+            # Words that end in white space depend on what follows, so they are aligned alone.
+            alone = space[ends[first] - 1]
+            inner, odd = np.flatnonzero(new & ~alone), np.flatnonzero(new & alone)
+            rows = np.arange(self.sizes.size, self.sizes.size + new.sum(), dtype=np.int32)
+            order = np.concatenate((inner, odd))
+            learned = [joined[s:e] for s, e in zip(starts[first[order]].tolist(), ends[first[order]].tolist(), strict=True)]
+            for i in range(0, len(inner), BATCH_WORDS):
+                self._learn(learned[i:min(i + BATCH_WORDS, len(inner))])
+            for w in learned[len(inner):]:
+                self._learn([w])
+            merged = np.concatenate((self.hashes, hashes[order]))
+            order = np.argsort(merged, kind="stable")
+            self.hashes, self.rows = merged[order], np.concatenate((self.rows, rows))[order]
+            at = np.searchsorted(self.hashes, hashes)
+        rows = self.rows[at][word] if len(hashes) else np.zeros(0, np.int32)
+        cuts = np.searchsorted(starts, borders)
+        texts_rows = [rows[a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
+        bad = self.sizes.rows[rows, 0] < 0
+        if bad.any():
+            texts_rows = [r if not bad[a:b].any() else r[:0] for r, a, b in zip(texts_rows, cuts, cuts[1:], strict=False)]
+        return texts_rows
+
+    def pairs_of(self, rows: np.ndarray) -> np.ndarray:
+        """The distinct pairs of a text's words."""
+        rows = _distinct(rows)
+        return _distinct(self.codes.data[_positions(self.pair_starts.data[rows], self.n_pairs.data[rows])])
+
+    def groups_of(self, rows: np.ndarray) -> bytes:
+        """A text's groups as ``a1,a2|b1;a3|b2,b3``."""
+        return self.written.data[_positions(self.written_starts.data[rows], self.n_written.data[rows])][:-1].tobytes()
 
 
 @lru_cache(maxsize=1)
@@ -291,11 +359,8 @@ def count_pairs(texts: DataFrame, byte_path: str, piece_path: str) -> DataFrame:
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         aligner, held = load_aligner(byte_path, piece_path), [(np.zeros(0, np.int32), np.zeros(0, np.int64))]
         for frame in _slices(frames):
-            places = aligner(frame["text"])
-            table = aligner.table
-            for at in places:
-                at = np.unique(at)
-                codes = np.unique(table.codes[_positions(table.starts[at], table.lengths[at])])
+            for words in aligner(frame["text"]):
+                codes = aligner.pairs_of(words)
                 held.append((codes, np.ones(len(codes), np.int64)))
                 if len(held) > 1024 and sum(len(c) for c, _ in held[1:]) > max(HELD_PAIRS, len(held[0][0])):
                     held = [fold(held)]
@@ -386,20 +451,23 @@ def align_documents(docs: DataFrame, byte_path: str, piece_path: str, id_col: st
 
     def look_up(counts):
         def each(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            aligner, tabled, words = load_aligner(byte_path, piece_path), None, None
+            aligner, table = load_aligner(byte_path, piece_path), None
             for frame in _slices(frames):
-                places = aligner(frame["text"])
-                table = aligner.table
-                if table is not tabled:
-                    # What each known word adds to a document.
-                    count, is_best = counts.value(table.codes)
-                    word = np.repeat(np.arange(len(table.groups)), table.lengths)
-                    words = np.concatenate((table.sizes, np.stack([
-                        np.bincount(word, table.times * w, len(table.groups)).astype(np.int64) for w in (is_best, count)], 1)), 1)
-                    tabled = table
-                sums = np.array([words[at].sum(0) for at in places]).reshape(-1, 6)
-                groups = [hashlib.sha256(b";".join([table.groups[i] for i in at.tolist()])).hexdigest() if len(at) else ""
-                          for at in places]
+                texts = aligner(frame["text"])
+                # What each known word adds to a document; the aligner may have learned more words, or begun anew.
+                if table is not aligner.sizes:
+                    table, words = aligner.sizes, Growing(np.int64, 6)
+                if words.size < table.size:
+                    new = slice(words.size, table.size)
+                    pairs = slice(aligner.pair_starts.data[words.size], aligner.codes.size)
+                    count, is_best = counts.value(aligner.codes.data[pairs])
+                    times, size = aligner.times.data[pairs], table.size - words.size
+                    word = np.repeat(np.arange(size), aligner.n_pairs.data[new])
+                    sums = np.stack([np.bincount(word, times * w, size) for w in (is_best, count)], 1)
+                    words.add(np.concatenate((table.data[new], sums.astype(np.int64)), 1))
+
+                sums = np.array([words.data[rows].sum(0) for rows in texts]).reshape(-1, 6)
+                groups = [hashlib.sha256(aligner.groups_of(rows)).hexdigest() if len(rows) else "" for rows in texts]
                 out = pd.DataFrame(sums[:, :4], columns=["n_a", "n_b", "n_groups", "n_links"])
                 yield out.assign(id=frame["id"].to_numpy(), text=frame["text"].to_numpy(), groups_sha256=groups,
                                  n_best=frame["n_best"].to_numpy() + sums[:, 4],
