@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from bisect import bisect_left
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -38,12 +39,13 @@ def expected(texts):
         if any(b"".join(b for _, b in side) != (" " + text).encode() for side in sides):
             continue
         ends = [set(np.cumsum([len(b) for _, b in side]).tolist()) for side in sides]
+        common = sorted(ends[0] & ends[1])
         found = defaultdict(lambda: ([], []))
         for k, side in enumerate(sides):
             at = 0
             for i, b in side:
                 at += len(b)
-                found[min(e for e in ends[0] & ends[1] if e >= at)][k].append(i)
+                found[common[bisect_left(common, at)]][k].append(i)
         groups[-1] = [found[e] for e in sorted(found)]
         links[-1].update((x, y) for xs, ys in groups[-1] for x in xs for y in ys)
     counts = Counter(pair for doc in links for pair in doc)
