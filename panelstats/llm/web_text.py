@@ -45,6 +45,7 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "
           "tt", "u", "var", "wbr"}
 SPACE = {"br", "img", "wbr"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # Blocks that needn't be closed and say nothing about the page's layout.
 LOOSE = {"p", "li", "dt", "dd", "tr", "td", "th", "thead", "tbody", "tfoot", "option", "html", "body"}
 MAIN = {"article", "main"}
@@ -130,8 +131,10 @@ def page_lines(page: str) -> list[Line]:
                 stack.append((tag, outside or left_out, marked or (tag in MAIN and not outside and not left_out),
                               (*named, at) if doubtful else named))
                 depth[tag] += 1
-        if tag not in LOOSE | INLINE:
-            lines.append(Line(marked=stack[-1][2]))
+        # A heading belongs to what follows it, and borders next to each other are one.
+        border = Line(marked=stack[-1][2])
+        if tag not in LOOSE | INLINE | HEADINGS and lines[-1:] != [border]:
+            lines.append(border)
     add(page[at:])
     end_line()
     sizes: Counter[int] = Counter()

@@ -22,6 +22,7 @@ LONG = "This made-up paragraph is long enough to be told from a menu by its leng
     ('<script>var t="</p><p>no";</script><style>p{}</style><!-- <p>no</p> --><p>yes &#233;&lt;</p>', "yes é<"),
     (f"<article><p>{LONG}</p><section class='reader-comments'><p>No</p></section><form><p>No</p></form></article>", LONG),
     (f"<main class='content with-sidebar'><p>{LONG}</p><div class='sidebar'><p>No</p></div></main>", LONG),
+    (f"<div><a>Home</a></div><div><div><div><h1>Short</h1></div></div><div><p>{LONG}</p><p>{LONG}</p></div></div>", f"Short\n{LONG}\n{LONG}"),
     (f"<article class='post comments-open'><p>{LONG}</p></article>", LONG),
     (f"<div class='layout with-sidebar'><div><p>{LONG}</p><p>{LONG}</p></div><div class='left-sidebar'><p>{LONG}</p></div></div>",
      f"{LONG}\n{LONG}"),
