@@ -134,7 +134,7 @@ class WordTokenizer:
         letters, others, parted = set(), set(), []
         for word in words:
             run = word.rstrip(PUNCTUATION)
-            if not run.decode().isalpha():
+            if not run.decode().lower().isalpha():
                 others.add(word)
                 continue
             letters.add(run)
