@@ -160,7 +160,7 @@ class WordTokenizer:
 
 @lru_cache(maxsize=1)
 def load_tokenizer(path: str) -> WordTokenizer:
-    """One tokenizer per Python worker, kept between tasks."""
+    """One tokenizer per Python worker, kept between tasks; its words are not."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return WordTokenizer(path)
 
@@ -201,6 +201,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
                         yield placed()
         if held:
             yield placed()
+        # Other tasks of this worker may need the memory.
+        tokenizer.known.clear()
 
     rows = docs.select(docs[id_col].alias("_id"), F.coalesce(docs[text_col], F.lit("")).alias("_text"))
     return rows.mapInPandas(pack, f"_id {id_type}, piece int, start long, length long, ids binary, "
