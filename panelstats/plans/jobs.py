@@ -20,11 +20,13 @@ from panelstats.functions.keys import compose_keys, split_keys
 from panelstats.operators import catalogue as cat
 from panelstats.operators import correlate, quality, ranks, regression, releases, scale, summary, trim, yearly
 from panelstats.operators.quantiles import approx_box_plot, box_plot
+from panelstats.operators.repair import repair_records, repaired_observations
 from panelstats.plans.report import (
     GDP_PER_CAPITA,
     REPORT_CODES,
     REPORT_FEATURES,
     REPORT_TARGET,
+    compare_reports,
     indicator_report,
     normalized_report,
     profile_all_indicators,
@@ -36,7 +38,7 @@ from panelstats.plans.report import (
 from panelstats.session import fresh_path, materialize, temporary_tables
 from panelstats.sources.export import ExportFolder, read_pairs_csv, write_pairs_csv
 from panelstats.sources.lines import observations_from_split_lines, parse_csv_lines, project_lines
-from panelstats.sources.observations import latest_observations, load_observations
+from panelstats.sources.observations import RAW_SCHEMA, latest_observations, load_observations
 from panelstats.sources.tables import read_raw_rows, read_table, write_table
 
 RECENT_SINCE = 2005
@@ -375,12 +377,45 @@ def release_changes_job(spark: SparkSession, folder: str) -> DataFrame:
     return releases.release_changes(observations(spark, folder), newer_release(spark, folder))
 
 
+@table_job()
+def release_impact_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How the newer release would move the default report and its rankings. The stored
+    observations stay as they are."""
+    stored = materialize(observations(spark, folder, REPORT_CODES), "observations")
+    release = newer_release(spark, folder).where(F.col("indicator").isin(REPORT_CODES))
+    return compare_reports(report_with_rankings(stored), report_with_rankings(releases.merge_release(stored, release)))
+
+
+def repair_observations_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Observations from all raw rows that can be repaired; the others go to a quarantine
+    table beside them, raw and with a reason."""
+    path = fresh_path(spark, "tables", "repair_observations")
+    with temporary_tables(spark):
+        records = materialize(repair_records(raw_rows(spark, folder), catalogue(spark, folder)), "repaired_records")
+        write_table(records.where("reason IS NOT NULL").select(*RAW_SCHEMA.names, "reason"), f"{path}/quarantine")
+        return write_table(repaired_observations(records), f"{path}/observations")
+
+
 # ---------------------------------------------------------------- yearly series
 
-def _clean_panel(spark: SparkSession, folder: str) -> DataFrame:
+@table_job()
+def unit_slips_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Values of the newer release that were published in the wrong unit, with corrections."""
+    return yearly.unit_slips(newer_release(spark, folder))
+
+
+@table_job()
+def emission_drivers_job(spark: SparkSession, folder: str) -> DataFrame:
+    """What drives each year's change in total CO2: people, output per head, or CO2 per output."""
+    return yearly.emission_drivers(_clean_panel(spark, folder, correct=True))
+
+
+def _clean_panel(spark: SparkSession, folder: str, correct: bool = False) -> DataFrame:
     codes = list(PANEL_COLUMNS.values())
     latest = newer_release(spark, folder, on_bad="drop").where(F.col("indicator").isin(codes))
     years = materialize(yearly.keep_years(latest).drop("year", "line_no"), "yearly_observations")
+    if correct:
+        years = materialize(yearly.correct_units(years), "corrected_observations")
     return yearly.side_by_side(yearly.fill_gaps(trim.trim_outliers(years)), PANEL_COLUMNS)
 
 

@@ -207,6 +207,19 @@ def report_with_rankings(obs: DataFrame, target: str = REPORT_TARGET,
     return report, top_entities(entity_means(panel.trimmed), k)
 
 
+def compare_reports(before: tuple[DataFrame, DataFrame], after: tuple[DataFrame, DataFrame]) -> DataFrame:
+    """How the figures of one report and its ranking move to those of another: one row per
+    indicator of the later report, with ``n_entered``, the entities new in its ranking."""
+    figures = ["n", "mean", "corr"]
+    old, new = (report.select("indicator", *[F.col(c).alias(f"{c}_{when}") for c in figures])
+                for (report, _), when in ((before, "before"), (after, "after")))
+    entered = (after[1].join(before[1], ["indicator", "entity"], "left_anti")
+               .groupBy("indicator").agg(F.count("*").alias("n_entered")))
+    return (new.join(old, "indicator", "left").join(entered, "indicator", "left")
+            .select("indicator", *[f"{c}_{when}" for c in figures for when in ("before", "after")],
+                    F.coalesce("n_entered", F.lit(0)).cast("long").alias("n_entered")))
+
+
 def profile_all_indicators(obs: DataFrame, catalogue_labels: DataFrame | None = None,
                            multiplier: float = 1.5) -> DataFrame:
     """The report for every indicator in ``obs``, without correlation; ``label``

@@ -6,7 +6,9 @@ from pathlib import Path
 import pytest
 
 from panelstats.operators.releases import merge_release, release_changes
+from panelstats.operators.repair import repair_records, repaired_observations
 from panelstats.plans import jobs
+from panelstats.plans.report import indicator_report, report_top_entities
 from panelstats.session import list_folder, materialize, temporary_tables
 from panelstats.sources.export import ExportFolder
 from tests.conftest import assert_frames_match, obs_frame
@@ -107,3 +109,35 @@ def test_report_and_rankings_equal_the_separate_jobs(spark, data_dir):
     ranking = jobs.indicator_report_top_entities_job(spark, folder)
     assert_frames_match(both.select(*report.columns).distinct().toPandas(), report.toPandas())
     assert_frames_match(both.select(*ranking.columns).toPandas(), ranking.toPandas())
+
+
+def test_records_are_repaired_or_quarantined(spark):
+    """Made-up records with the defects of published files."""
+    catalogue = spark.createDataFrame([("AB.c",), ("X.1",), ("x.1",)], "indicator_code string")
+    made = [("Aland", "AAA", "AB.c", "2000", "1"), ("Aland", " AAA\t", "ab.C", " 2000", "1,234.50"), ("Aland", None, "X.1", "2000", " 2 "),
+            ("Aland", "", "X.1 ", "2001", "12,34"), ("Bland", "B1", "other", "2000", "-1,000"), ("Bland", "B2", "x.1", "199", "1"),
+            ("Bland", None, "x.1", "1999", "1"), (None, None, "x.1", "1999", "1"), ("Cland", "CCC", "É", "1999", None)]
+    raw = spark.createDataFrame([(n, c, None, i, y, v) for n, c, i, y, v in made], ", ".join(
+        f"{c} string" for c in ["country_name", "country_code", "indicator_name", "indicator_code", "year", "value"]))
+    records = repair_records(raw, catalogue)
+    assert rows(repaired_observations(records)) == sorted([
+        ("AAA", "2000", "AB.c", 1.0, False), ("AAA", "2000", "AB.c", 1234.5, True), ("AAA", "2000", "X.1", 2.0, True),
+        ("B1", "2000", "other", -1000.0, True)])
+    left = [(r.country_name, r.value, r.reason) for r in records.where("reason is not null").collect()]
+    assert sorted(left, key=repr) == sorted([("Aland", "12,34", "bad_value"), ("Bland", "1", "bad_year"), ("Bland", "1", "no_entity"),
+                                             (None, "1", "no_entity"), ("Cland", None, "bad_value")], key=repr)
+
+
+def test_impact_of_a_release_on_the_report(spark, data_dir):
+    folder = str(data_dir / "sf0.001")
+    impact = {r.indicator: r for r in jobs.release_impact_job(spark, folder).collect()}
+    before = {r.indicator: r for r in jobs.indicator_report_job(spark, folder).collect()}
+    merged = jobs.merge_release_job(spark, folder)
+    after = {r.indicator: r for r in indicator_report(merged).collect()}
+    tops = [{(r.indicator, r.entity) for r in report_top_entities(o).collect()} for o in (jobs.observations(spark, folder), merged)]
+    assert impact.keys() == after.keys()
+    for ind, r in impact.items():
+        assert (r.n_before, r.n_after) == (before[ind].n, after[ind].n)
+        assert (r.mean_before, r.mean_after) == pytest.approx((before[ind]["mean"], after[ind]["mean"]))
+        assert (r.corr_before is None) == (ind == jobs.REPORT_TARGET) and r.corr_after == (after[ind]["corr"] and pytest.approx(after[ind]["corr"]))
+        assert r.n_entered == sum(i == ind for i, _ in tops[1] - tops[0])

@@ -4,7 +4,15 @@ import math
 
 import pytest
 
-from panelstats.operators.yearly import decoupling, fill_gaps, growth_values, side_by_side
+from panelstats.operators.yearly import (
+    correct_units,
+    decoupling,
+    emission_drivers,
+    fill_gaps,
+    growth_values,
+    side_by_side,
+    unit_slips,
+)
 from panelstats.plans import jobs
 from panelstats.plans.report import REPORT_TARGET
 from tests.conftest import obs_frame
@@ -30,6 +38,28 @@ def test_gaps_are_filled_between_years_only(spark):
     assert side_by_side(fill_gaps(obs_frame(spark, [])), {"t": "T"}).count() == 0
 
 
+def test_values_in_the_wrong_unit(spark):
+    obs = obs_frame(spark, [("A", "2000", "T", 5.0), ("A", "2003", "T", 6000.0), ("A", "2004", "T", 7.0), ("A", "2005", "T", 0.0),
+                            ("B", "0999", "T", 0.002), ("B", "2001", "T", -2.0), ("B", "2002", "T", 2.0), ("B", "2003", "T", 2e3),
+                            ("C", "2000", "T", 1.0), ("C", "2001", "T", 1000.0), ("A", "x", "T", 1.0)])
+    got = {(r.entity, r.year): (r.expected, r.corrected) for r in unit_slips(obs).collect()}
+    assert got == {("A", 2003): pytest.approx((35 ** 0.5, 6.0)), ("B", 999): pytest.approx((2.0, 2.0)), ("B", 2003): pytest.approx((2.0, 2.0))}
+    fixed = {(r.entity, r.period): r.value for r in correct_units(obs).collect()}
+    assert len(fixed) == 11 and (fixed["A", "2003"], fixed["A", "2005"], fixed["B", "0999"]) == pytest.approx((6.0, 0.0, 2.0))
+
+
+def test_drivers_add_up_to_the_change(spark):
+    panel = spark.createDataFrame(
+        [("A", 2000, 1.0, 100.0, 1000.0), ("A", 2001, 2.0, 200.0, 2000.0), ("A", 2002, 2.0, 200.0, 2000.0),
+         ("B", 2001, 3.0, 50.0, 400.0), ("B", 2002, 2.5, 60.0, 420.0), ("B", 2004, 1.0, 1.0, 1.0), ("C", 2002, 0.0, 1.0, 1.0)],
+        "entity string, year int, co2 double, gdp_per_capita double, gni double")
+    got = {r.year: tuple(r)[1:] for r in emission_drivers(panel).collect()}
+    assert got.keys() == {2001, 2002}
+    assert got[2001] == pytest.approx((1, 10, 20, 0, 10, 0), abs=1e-12)
+    n, before, after, *effects = got[2002]
+    assert (n, before, after) == pytest.approx((2, 20 + 24, 20 + 17.5)) and sum(effects) == pytest.approx(after - before)
+
+
 def test_trends_over_the_same_years(spark):
     panel = spark.createDataFrame(
         [("A", 2000, 4.0, 10.0), ("A", 2001, 3.0, 20.0), ("A", 2002, 2.0, 30.0), ("A", 2003, None, 0.0),
