@@ -382,7 +382,7 @@ def _packed(df: DataFrame, column: str, kind: type) -> np.ndarray:
 
 
 def tabulate_counts(partial: DataFrame, pairs: DataFrame) -> PairCounts:
-    """Sum the tasks' counts of ``pairs``, which are distinct and at most ``TABLE_PAIRS``.
+    """Sum the tasks' counts (``partial``) of ``pairs``, the distinct pairs in it.
 
     Every task adds its rows to a dense vector; pieces of the vectors are summed across tasks.
     """
@@ -405,9 +405,8 @@ def tabulate_counts(partial: DataFrame, pairs: DataFrame) -> PairCounts:
         total = sum(np.frombuffer(c, np.int64) for c in frame["counts"])
         return pd.DataFrame({"at": frame["at"][:1], "counts": [total.tobytes()]})
 
-    pieces = (partial.join(F.broadcast(pairs.agg(F.min("pair").alias("lo"), F.max("pair").alias("hi"))),
-                           F.col("pair").between(F.col("lo"), F.col("hi"))).select("pair", "n")
-              .mapInPandas(add, "at long, counts binary").groupBy("at").applyInPandas(merge, "at long, counts binary"))
+    pieces = (partial.mapInPandas(add, "at long, counts binary")
+              .groupBy("at").applyInPandas(merge, "at long, counts binary"))
     counts = np.zeros(len(keys), np.int64)
     for row in pieces.collect():
         part = np.frombuffer(row["counts"], np.int64)
@@ -477,8 +476,8 @@ def align_documents(docs: DataFrame, byte_path: str, piece_path: str, id_col: st
     columns = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
     schema = f"id {kind}, text string, {', '.join(f'{c} long' for c in columns)}, groups_sha256 string"
     for number, (low, high) in enumerate(zip(borders, borders[1:], strict=False)):
-        part = pairs.where(F.col("pair").between(low * SECOND_IDS, high * SECOND_IDS - 1))
-        counts = docs.sparkSession.sparkContext.broadcast(tabulate_counts(partial, part))
+        inside = F.col("pair").between(low * SECOND_IDS, high * SECOND_IDS - 1)
+        counts = docs.sparkSession.sparkContext.broadcast(tabulate_counts(partial.where(inside), pairs.where(inside)))
         if number:
             rows = materialize(rows, "aligned")
         rows = rows.select("id", "text", "n_best", "count_sum").mapInPandas(look_up(counts), schema)
