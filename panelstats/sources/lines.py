@@ -74,14 +74,12 @@ def parse_csv_lines(lines: DataFrame, keep_all: bool = False) -> DataFrame:
             .otherwise(F.lit("data")))
     staged = lines.select("line_no", "line", csv_fields("line").alias("_fields"),
                           kind.alias("line_kind"))
-    cols = [F.col("line_no")] + [
-        _unquote(F.get(F.col("_fields"), i)).alias(name)
-        for i, name in enumerate(FIELD_NAMES)
-    ]
+    # Generated as one row, so that filters on a field don't parse the line again.
+    record = F.inline(F.array(F.struct(*[_unquote(F.get(F.col("_fields"), i)).alias(name)
+                                         for i, name in enumerate(FIELD_NAMES)])))
     if keep_all:
-        cols += [F.size("_fields").alias("n_fields"), F.col("line_kind"), F.col("line")]
-        return staged.select(*cols)
-    return staged.where(F.col("line_kind") == "data").select(*cols)
+        return staged.select("line_no", record, F.size("_fields").alias("n_fields"), "line_kind", "line")
+    return staged.where(F.col("line_kind") == "data").select("line_no", record)
 
 
 def project_lines(lines: DataFrame) -> DataFrame:
