@@ -160,19 +160,20 @@ class WordTokenizer:
 
 @lru_cache(maxsize=1)
 def load_tokenizer(path: str) -> WordTokenizer:
-    """One tokenizer per Python worker, kept between tasks; its words are not."""
+    """One tokenizer per Python worker, kept between tasks."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return WordTokenizer(path)
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text",
-                   capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
+                   capacity: int = CAPACITY, end_id: int = END_ID, keep_words: bool = True) -> DataFrame:
     """One row per piece: the id, ``piece``, ``start``, ``length``, ``ids``, ``sequence_id``, ``offset``.
 
     A document is its tokens followed by ``end_id``; only documents longer than
     ``capacity`` are cut. ``ids`` holds the piece's token ids as little-endian unsigned
     32-bit numbers. Null and empty texts are the end token alone; repeated rows and null
-    ids are packed like any other. An empty table gives no rows.
+    ids are packed like any other. An empty table gives no rows. ``keep_words`` lets Python
+    workers remember words for later tasks, which is faster but holds up to 200 MB each.
     """
     id_type = docs.schema[id_col].dataType.simpleString()
     end = np.array([end_id], "<u4").tobytes()
@@ -201,8 +202,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
                         yield placed()
         if held:
             yield placed()
-        # Other tasks of this worker may need the memory.
-        tokenizer.known.clear()
+        if not keep_words:
+            tokenizer.known.clear()
 
     rows = docs.select(docs[id_col].alias("_id"), F.coalesce(docs[text_col], F.lit("")).alias("_text"))
     return rows.mapInPandas(pack, f"_id {id_type}, piece int, start long, length long, ids binary, "
