@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -140,3 +140,64 @@ def line_fit(obs: DataFrame, y_indicator: str, x_indicator: str) -> DataFrame:
     r2 = F.when(ok & (F.col("lo_y") < F.col("hi_y")), F.least(F.lit(1.0), r * r))
     return sums.select(F.col("n_pairs").cast("long").alias("n_pairs"), slope.alias("slope"),
                        F.when(ok, ybar - slope * xbar).alias("intercept"), r2.alias("r2"))
+
+
+ELASTICITY_SCHEMA = "feature string, elasticity double, n_rows bigint, n_entities bigint, n_years bigint, r2_within double"
+
+
+def _years_together(rows: DataFrame) -> DataFrame:
+    """``year, other, weight``: over all entities that have both years, the sum of one over their number of years.
+
+    Entities with the same years are counted first, so only distinct sets of years are unfolded.
+    """
+    spans = rows.groupBy("entity").agg(F.sort_array(F.collect_list("year")).alias("years"))
+    return (spans.groupBy("years").agg(F.count("*").alias("n"))
+            .select("years", F.explode("years").alias("year"), (F.col("n") / F.size("years")).alias("weight"))
+            .select("year", F.explode("years").alias("other"), "weight")
+            .groupBy("year", "other").agg(F.sum("weight").alias("weight")))
+
+
+def elasticities(panel: DataFrame, target: str, features: Sequence[str]) -> DataFrame:
+    """How the target responds to each feature within entities, both as logarithms.
+
+    The model has an effect per entity and one per year, so neither lasting differences
+    between entities nor shocks common to a year count. Entity effects go by centring each
+    entity's rows. The year effects are solved together with the features, from sums over all
+    rows: only tables of years by years and of features by features reach the driver.
+
+    ``panel`` has at most one row per ``entity`` and ``year``; rows with a value that is null
+    or not above zero are left out. One row per feature. ``elasticity`` and ``r2_within`` are
+    null if the features can't be told apart or nothing is left to explain.
+    """
+    names = [target, *features]
+    used = panel.where(" and ".join(f"`{c}` > 0" for c in names))
+    own = Window.partitionBy("entity")
+    logs = used.select("entity", "year", *[F.log(c).alias(f"v{i}") for i, c in enumerate(names)])
+    cells = [f"v{i}" for i in range(len(names))]
+    rows = materialize(logs.select("entity", "year", *[(F.col(c) - F.avg(c).over(own)).alias(c) for c in cells]),
+                       "centred_panel")
+    by_year = rows.groupBy("year").agg(F.count("*").alias("n"), *[F.sum(c).alias(c) for c in cells]).orderBy("year").collect()
+    products = rows.agg(*[F.sum(F.col(a) * F.col(b)) for a in cells for b in cells]).first()
+    n_entities = rows.select("entity").distinct().count()
+    n_rows = sum(r["n"] for r in by_year)
+
+    slopes, r2 = [None] * len(features), None
+    if by_year:
+        place = {r["year"]: i for i, r in enumerate(by_year)}
+        overlap = np.diag([float(r["n"]) for r in by_year])
+        for r in _years_together(rows).collect():
+            overlap[place[r["year"]], place[r["other"]]] -= r["weight"]
+        sums = np.array([[r[c] for c in cells] for r in by_year])
+        before = np.array(products, float).reshape(len(cells), -1)
+        moments = before - sums.T @ np.linalg.pinv(overlap, rcond=1e-11, hermitian=True) @ sums
+        # What rounding leaves of a column that the effects explain entirely.
+        spread = np.diag(moments)
+        if np.all(spread > np.maximum(1e-12 * np.diag(before), 1e-22 * n_rows)):
+            scale = np.sqrt(spread)
+            corr = moments / np.outer(scale, scale)
+            if np.linalg.cond(corr[1:, 1:]) < 1e10:
+                beta = np.linalg.solve(corr[1:, 1:], corr[1:, 0])
+                slopes = [float(b) for b in beta * scale[0] / scale[1:]]
+                r2 = float(min(1.0, max(0.0, beta @ corr[1:, 0])))
+    found = [(f, b, n_rows, n_entities, len(by_year), r2) for f, b in zip(features, slopes, strict=True)]
+    return panel.sparkSession.createDataFrame(found, ELASTICITY_SCHEMA)

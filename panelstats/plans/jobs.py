@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from panelstats.functions.keys import compose_keys, split_keys
 from panelstats.operators import catalogue as cat
-from panelstats.operators import correlate, quality, ranks, regression, releases, scale, summary, trim, yearly
+from panelstats.operators import confidence, correlate, peers, quality, ranks, regression, releases, scale, summary, trim, yearly
 from panelstats.operators.quantiles import approx_box_plot, box_plot
 from panelstats.operators.repair import repair_records, repaired_observations
 from panelstats.plans.report import (
@@ -267,6 +267,12 @@ def correlate_all_with_target_job(spark: SparkSession, folder: str) -> DataFrame
     return correlate.correlate_with_target(panel.trimmed, REPORT_TARGET, None, centres)
 
 
+@table_job()
+def correlation_confidence_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each correlation with the target can be trusted, and which entity sways it most."""
+    return confidence.correlation_confidence(materialize(_trimmed(spark, folder), "trimmed"), REPORT_TARGET)
+
+
 @table_job()
 def pearson_corr_job(spark: SparkSession, folder: str) -> DataFrame:
     return correlate.pearson_corr(_trimmed(spark, folder, REPORT_CODES),
@@ -433,6 +439,20 @@ def decoupling_report_job(spark: SparkSession, folder: str) -> DataFrame:
     return yearly.decoupling(_clean_panel(spark, folder), "gdp_per_capita", "co2", ("gdp_slope", "co2_slope"))
 
 
+@table_job()
+def panel_regression_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How CO2 responds to trade, output and income within entities, beside effects of entity and year."""
+    target, *features = PANEL_COLUMNS
+    return regression.elasticities(materialize(_clean_panel(spark, folder), "panel"), target, features)
+
+
+@table_job()
+def peer_benchmark_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each entity's CO2 beside that of the ten entities most like it in trade, output and income."""
+    target, *features = PANEL_COLUMNS
+    return peers.peer_benchmark(_clean_panel(spark, folder), target, features)
+
+
 @table_job()
 def growth_correlations_job(spark: SparkSession, folder: str) -> DataFrame:
     """Correlation of every indicator's yearly growth with that of the target."""
