@@ -57,7 +57,10 @@ def _least_shared(size: int, kept: int) -> int:
     if size * 100 <= SKETCH * SIMILAR:
         return -(-size * SIMILAR // 100)
     share = SIMILAR / 100
-    return max(1, int(share * kept - SLACK * (share * (1 - share) * kept) ** 0.5))
+    # A sketch that holds much of its set varies less than a sample of a large one would.
+    largest = size / share
+    drawn = (largest - SKETCH) / (largest - 1) if kept == SKETCH else 1
+    return max(1, int(share * kept - SLACK * (share * (1 - share) * kept * drawn) ** 0.5))
 
 
 def _map(df: DataFrame, row: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
@@ -142,7 +145,8 @@ def _may_link(a: str, b: str) -> Column:
     shared = F.ceil(SIMILAR * both / (100 + SIMILAR))
     whole = (F.col(f"{a}.at") <= sizes[0] - shared) & (F.col(f"{b}.at") <= sizes[1] - shared)
     share = SIMILAR * both / ((100 + SIMILAR) * high)
-    part = F.greatest(f"{a}.at", f"{b}.at") <= SKETCH * (1 - share) + SLACK * F.sqrt(share * (1 - share) * SKETCH)
+    drawn = (high - SKETCH) / (high - 1)
+    part = F.greatest(f"{a}.at", f"{b}.at") <= SKETCH * (1 - share) + SLACK * F.sqrt(share * (1 - share) * SKETCH * drawn)
     return (100 * low >= SIMILAR * high) & F.when(high <= SKETCH, whole).when(low > SKETCH, part).otherwise(True)
 
 
