@@ -89,10 +89,7 @@ def _cells(values: np.ndarray) -> np.ndarray:
 
 
 def value_heat(sketches: DataFrame) -> np.ndarray:
-    """How many sketches hold a value of each cell, over all documents.
-
-    Cells that are no fuller than chance makes them count as empty and stay where they are.
-    """
+    """How many sketches hold a value of each cell, over all documents."""
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen = np.zeros(HEAT_CELLS, np.int64)
@@ -103,9 +100,7 @@ def value_heat(sketches: DataFrame) -> np.ndarray:
             part = cell[at:at + (1 << 17)]
             yield pd.DataFrame({"cell": part.astype(np.int32), "n": seen[part]})
 
-    usual = (sketches.agg(F.sum(F.octet_length("sketch"))).first()[0] or 0) / 8 / HEAT_CELLS
-    found = (sketches.select("sketch").mapInPandas(count, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n"))
-             .where(F.col("n") > usual + 4 * usual ** 0.5 + 2).toPandas())
+    found = sketches.select("sketch").mapInPandas(count, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
     heat = np.zeros(HEAT_CELLS, np.int32)
     heat[found["cell"]] = np.minimum(found["n"], np.iinfo(np.int32).max)
     return heat
