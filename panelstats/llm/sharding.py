@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelstats.session import materialize
+from panelstats.session import join_small, materialize
 from panelstats.sources.tables import read_table
 
 SUB_RANGES = 1024
@@ -38,10 +38,10 @@ class Split:
 Tree = dict[tuple[int, int], Split]
 
 
-def leading_bytes(text: Column) -> Column:
-    """The first seven UTF-8 bytes as a number that sorts as the text does; null is -1."""
-    padded = F.rpad(F.hex(F.substring(F.encode(text, "UTF-8"), 1, 7)), 14, "0")
-    return F.coalesce(F.conv(padded, 16, 10).cast("long"), F.lit(-1))
+def number_values(docs: DataFrame, column: str) -> DataFrame:
+    """``_value`` and ``_number`` of the column's distinct values; numbers rise as the values do."""
+    values = docs.select(docs[column].cast("string").alias("_value")).where("_value is not null").distinct()
+    return materialize(values.orderBy("_value").withColumn("_number", F.monotonically_increasing_id()), "shard-values")
 
 
 def _halves(first: int, last: int) -> tuple[tuple[int, int], tuple[int, int]]:
@@ -146,17 +146,23 @@ def shard_documents(docs: DataFrame, shards: int | None = None, target_bytes: in
 
     ``size`` is the text's UTF-8 bytes plus one; null texts have size one. Pass either
     the number of shards or the bytes each should reach. Tree dimensions are the size
-    and the leading bytes of the ``metadata`` columns, null below all others. Repeated
-    rows are placed one by one. An empty table gives no rows.
+    and the ``metadata`` columns, whose values are numbered in order, null below all
+    others. Equal texts lie side by side where their metadata agree; otherwise they may
+    be in different shards. Repeated rows are placed one by one. An empty table gives no
+    rows.
     """
     text = F.coalesce(docs[text_col], F.lit(""))
     dims = {"_d_size": F.octet_length(text).cast("long")}
-    dims |= {f"_d_{i}": leading_bytes(docs[c].cast("string")) for i, c in enumerate(metadata)}
+    dims |= {f"_d_{i}": docs[c].cast("string") for i, c in enumerate(metadata)}
     tie = F.xxhash64(text).bitwiseAND(0x7FFFFFFF) * (1 << 32) + F.xxhash64(docs[id_col]).bitwiseAND(0xFFFFFFFF)
-    rows = materialize(docs.select(
+    rows = docs.select(
         docs[id_col].alias("_id"), (F.octet_length(text) + 1).cast("long").alias("size"),
         F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"), tie.alias("_tie"),
-        *[c.alias(name) for name, c in dims.items()]), "shard-metadata")
+        *[c.alias(name) for name, c in dims.items()])
+    for i, column in enumerate(metadata):
+        numbered = join_small(rows, number_values(docs, column), F.col(f"_d_{i}") == F.col("_value"), "left")
+        rows = numbered.withColumn(f"_d_{i}", F.coalesce("_number", F.lit(-1))).drop("_value", "_number")
+    rows = materialize(rows, "shard-metadata")
     total = rows.agg(F.count("*").alias("n"), F.coalesce(F.sum("size"), F.lit(0)).alias("bytes")).first()
     if shards is None:
         shards = max(1, round(total["bytes"] / target_bytes))
