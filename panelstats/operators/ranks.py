@@ -47,6 +47,21 @@ def _key(key_cols: Sequence[str]) -> Column:
     return F.struct(*[F.col(k).alias(k) for k in key_cols])
 
 
+def number_splitters_below(rows: DataFrame, splitters: str, key: Column, most: int) -> DataFrame:
+    """Add ``_bucket``: how many of the row's sorted ``splitters`` (at most ``most``) lie
+    strictly below ``key``, by binary search."""
+    rows = rows.withColumn("_bucket", F.lit(0).cast("long")).withColumn(
+        "_nspl", F.coalesce(F.size(splitters), F.lit(0)))
+    for s in reversed(range(int(math.ceil(math.log2(most))) + 1)):
+        cand = F.col("_bucket") + F.lit(1 << s)
+        rows = rows.withColumn(
+            "_bucket",
+            F.when((cand <= F.col("_nspl")) & (F.get(F.col(splitters), (cand - 1).cast("int")) < key),
+                   cand).otherwise(F.col("_bucket")),
+        )
+    return rows.drop("_nspl")
+
+
 @dataclass
 class Bucketed:
     """Rows with a ``_bucket`` column and what is known about the bucketing."""
@@ -94,17 +109,8 @@ def assign_buckets(df: DataFrame, group_cols: Sequence[str], key_cols: Sequence[
         rows = df.join(F.broadcast(splitters), group_cols, "left")
     else:
         rows = df.join(splitters, group_cols, "left")
-    # Binary search: _bucket = number of splitters strictly below the key.
-    rows = rows.withColumn("_bucket", F.lit(0).cast("long")).withColumn(
-        "_nspl", F.coalesce(F.size("_spl"), F.lit(0)))
-    for s in reversed(range(int(math.ceil(math.log2(max_nb))) + 1)):
-        cand = F.col("_bucket") + F.lit(1 << s)
-        rows = rows.withColumn(
-            "_bucket",
-            F.when((cand <= F.col("_nspl")) & (F.get(F.col("_spl"), (cand - 1).cast("int")) < key),
-                   cand).otherwise(F.col("_bucket")),
-        )
-    return Bucketed(rows.drop("_spl", "_nspl"), n_buckets)
+    rows = number_splitters_below(rows, "_spl", key, max_nb)
+    return Bucketed(rows.drop("_spl"), n_buckets)
 
 
 @dataclass

@@ -13,12 +13,20 @@ size check; the hot indicator never meets a shuffle here.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelstats.operators.quantiles import box_plot
-from panelstats.operators.ranks import ROWS_PER_BUCKET, rank_ranges
-from panelstats.session import BROADCAST_MAX_ROWS, join_small, materialize
+from panelstats.operators.quantiles import SKETCH_ACCURACY, box_plot
+from panelstats.operators.ranks import number_splitters_below
+from panelstats.session import join_small, materialize
+
+# Repeated trimming counts a series in ranges of about so many rows, up to a number of ranges.
+ROWS_PER_RANGE = 10_000
+MOST_RANGES = 2_000
 
 
 def _keep():
@@ -73,149 +81,97 @@ def trim_summary(obs: DataFrame, fences: DataFrame | None = None,
     )
 
 
-def _quartile_positions(lo: int, hi: int) -> list[tuple[str, int]]:
-    """Positions of the four values that q1 and q3 average, for the rows at sorted
-    positions lo..hi (none when fewer than three rows remain)."""
-    n = hi - lo + 1
-    if n < 3:
-        return []
-    h, o = (n - 1) // 2, lo - 1
-    return [("q1_a", o + (h + 1) // 2), ("q1_b", o + h // 2 + 1),
-            ("q3_a", o + n - h + (h + 1) // 2), ("q3_b", o + n - h + h // 2 + 1)]
-
+def _trim_ranges(parts: pd.DataFrame, multiplier: float, max_passes: int | None) -> pd.DataFrame:
+    """Repeated trimming of one series, given as ranges ``lo .. hi`` that hold ``m`` rows each.
 
-def _bucket_filter(pairs) -> Column:
-    """``(indicator = x AND _bucket IN (...)) OR ...`` as literals, so the Parquet
-    scan of the ranked table skips row groups of other buckets."""
-    by_ind: dict = {}
-    for ind, b in pairs:
-        by_ind.setdefault(ind, set()).add(int(b))
-    cond = F.lit(False)
-    for ind, bs in by_ind.items():
-        cond = cond | ((F.col("indicator") == F.lit(ind)) & F.col("_bucket").isin(sorted(bs)))
-    return cond
+    A range of one value is exact. Inside a wider one, values count as evenly spread; the
+    numbers of all such ranges that mattered are returned as ``opened``. If there are none,
+    the smallest and largest value left and the number of passes are exact.
+    """
+    parts = parts.sort_values("lo")
+    lo, hi, m = (parts[c].to_numpy() for c in ("lo", "hi", "m"))
+    end = np.cumsum(m)
+    start = end - m
+    opened: set[int] = set()
+
+    def value_at(pos: int) -> float:
+        i = int(np.searchsorted(end, pos, side="right"))
+        if lo[i] == hi[i]:
+            return float(lo[i])
+        opened.add(i)
+        share = (pos - start[i] + 0.5) / m[i]
+        return float(lo[i] * (1 - share) + hi[i] * share)
+
+    def rows_up_to(fence: float, side: str) -> int:
+        i = int(np.searchsorted(hi, fence, side=side))
+        if i == len(hi):
+            return int(end[-1])
+        if lo[i] > fence or (lo[i] == fence and side == "left"):
+            return int(start[i])
+        opened.add(i)
+        return int(start[i] + m[i] * ((fence / 2 - lo[i] / 2) / (hi[i] / 2 - lo[i] / 2)))
+
+    first, stop, passes = 0, int(end[-1]), 0
+    while stop - first >= 3 and (max_passes is None or passes < max_passes):
+        n = stop - first
+        half = (n - 1) // 2
+        q1, q3 = ((value_at(at + (half + 1) // 2 - 1) + value_at(at + half // 2)) / 2 for at in (first, stop - half))
+        low, high = q1 - multiplier * (q3 - q1), q3 + multiplier * (q3 - q1)
+        kept = max(first, rows_up_to(low, "left")), min(stop, rows_up_to(high, "right"))
+        if kept == (first, stop):
+            break
+        (first, stop), passes = kept, passes + 1
+    smallest, largest = np.inf, -np.inf
+    if first < stop:
+        smallest = lo[np.searchsorted(end, first, side="right")]
+        largest = hi[np.searchsorted(end, stop - 1, side="right")]
+    return pd.DataFrame({"indicator": parts["indicator"].iloc[:1].to_numpy(), "first": [smallest], "last": [largest],
+                         "passes": [passes], "opened": [[int(parts["_bucket"].iloc[i]) for i in sorted(opened)]]})
 
 
 def iterative_trim(obs: DataFrame, multiplier: float = 1.5,
-                   rows_per_bucket: int = ROWS_PER_BUCKET,
+                   rows_per_bucket: int = ROWS_PER_RANGE,
                    max_passes: int | None = None) -> DataFrame:
     """Trim repeatedly, recomputing each series' fences on its remaining rows,
     until a pass removes nothing. Adds ``passes``: the number of passes that
     removed something from that indicator (the same on all its rows).
 
     Fences cut on values, so the rows left after any pass are a contiguous range
-    of the series in sorted order. The series are therefore ranked once (with the
-    bucketed rank operator) and the ranked table is written once, in bucket order;
-    between passes only a ``[lo, hi]`` position interval per indicator is kept.
-    A pass reads the four values that define q1 and q3 and counts the values
-    below the low fence and up to the high fence. When a series spans several
-    buckets, per-bucket bounds answer the counts for whole buckets and the ranked
-    table is read only for the few buckets holding a needed position or a fence,
-    so a pass costs a few buckets per indicator instead of the whole series. The
-    first pass equals :func:`trim_outliers`.
+    of the series in sorted order, and a pass needs only four values and the
+    number of rows outside two fences. Each series is therefore counted in ranges of
+    about ``rows_per_bucket`` rows, without sorting it. All passes are gone through on
+    these counts; the ranges in which a quartile or a fence fell are then counted value
+    by value, and the passes are gone through again, until every value and number they
+    used is exact. So the observations are read a few times, however many passes there
+    are. The first pass equals :func:`trim_outliers`.
     """
     g = ["indicator"]
-    spark = obs.sparkSession
-    k = float(multiplier)
-    vals = obs.select("indicator", "value").where(F.col("value").isNotNull())
-    rr = rank_ranges(vals, g, ["value"], rows_per_bucket)
-    ranked = materialize(rr.positioned().select(*g, "_bucket", "value", "m", "first_pos"),
-                         "ranked_values")
-    bounds = materialize(ranked.groupBy(*g, "_bucket").agg(
-        F.min("value").alias("bmin"), F.max("value").alias("bmax"),
-        F.sum("m").alias("_bn"), (F.min("first_pos") - 1).alias("_bstart")), "bucket_bounds")
-    btab = F.broadcast(bounds) if rr.n_buckets <= BROADCAST_MAX_ROWS else bounds
-    many_buckets = (bounds.agg(F.max("_bucket")).first()[0] or 0) > 0
-    # Loop state, one entry per indicator: [lo, hi, passes].
-    state = {r["indicator"]: [1, int(r["n"]), 0] for r in rr.group_sizes().collect()}
-    active = list(state)
-    n_pass = 0
-    while active and (max_passes is None or n_pass < max_passes):
-        n_pass += 1
-        targets = [(ind, stat, pos) for ind in active
-                   for stat, pos in _quartile_positions(*state[ind][:2])]
-        if not targets:
+    vals = obs.select("indicator", "value").where("indicator IS NOT NULL AND value IS NOT NULL")
+    longest = vals.groupBy(*g).count().agg(F.max("count")).first()[0] or 0
+    n_ranges = max(2, min(MOST_RANGES, math.ceil(longest / rows_per_bucket)))
+    shares = [i / n_ranges for i in range(1, n_ranges)]
+    cuts = materialize(vals.groupBy(*g).agg(F.percentile_approx("value", shares, SKETCH_ACCURACY).alias("_cuts")), "range_cuts")
+    ranged = materialize(number_splitters_below(join_small(vals, cuts, g), "_cuts", F.col("value"), n_ranges).drop("_cuts"),
+                         "ranged_values")
+    parts = materialize(ranged.groupBy(*g, "_bucket").agg(
+        F.min("value").alias("lo"), F.max("value").alias("hi"), F.count("*").alias("m")), "value_ranges")
+
+    def trim_series(series: pd.DataFrame) -> pd.DataFrame:
+        return _trim_ranges(series, float(multiplier), max_passes)
+
+    keep = None
+    while True:
+        tried = materialize(parts.groupBy(*g).applyInPandas(
+            trim_series, "indicator string, first double, last double, passes int, opened array<bigint>"), "trimmed_ranges")
+        exact = tried.where(F.size("opened") == 0).drop("opened")
+        keep = exact if keep is None else keep.unionByName(exact)
+        opened = tried.select(*g, F.explode("opened").alias("_bucket"))
+        if opened.isEmpty():
             break
-        tdf = spark.createDataFrame(targets, "indicator string, stat string, pos long")
-        located = tdf.join(btab.select(*g, "_bucket", "_bstart", "_bn"), g).where(
-            (F.col("pos") > F.col("_bstart")) & (F.col("pos") <= F.col("_bstart") + F.col("_bn"))
-        ).select(*g, "stat", "pos", "_bucket")
-        source = ranked
-        if many_buckets:
-            located = located.collect()
-            source = ranked.where(_bucket_filter((r["indicator"], r["_bucket"]) for r in located))
-            located = spark.createDataFrame(located, "indicator string, stat string, pos long, "
-                                                     "_bucket long")
-        picked = (source.join(F.broadcast(located), [*g, "_bucket"])
-                  .where((F.col("pos") >= F.col("first_pos"))
-                         & (F.col("pos") < F.col("first_pos") + F.col("m")))
-                  .select(*g, "stat", "value").collect())
-        at = {(r["indicator"], r["stat"]): r["value"] for r in picked}
-        fences = []
-        for ind in {r["indicator"] for r in picked}:
-            q1 = (at[(ind, "q1_a")] + at[(ind, "q1_b")]) / 2
-            q3 = (at[(ind, "q3_a")] + at[(ind, "q3_b")]) / 2
-            fences.append((ind, q1 - k * (q3 - q1), q3 + k * (q3 - q1)))
-        fdf = F.broadcast(spark.createDataFrame(
-            fences, "indicator string, low_fence double, high_fence double"))
-        low, high, v = F.col("low_fence"), F.col("high_fence"), F.col("value")
-        if many_buckets:
-            # Whole buckets from their bounds; the straddling ones from the rows.
-            per_bucket = bounds.join(fdf, g)
-            whole = per_bucket.groupBy(*g).agg(
-                F.sum(F.when(F.col("bmax") < low, F.col("_bn")).otherwise(0)).alias("below"),
-                F.sum(F.when(F.col("bmax") <= high, F.col("_bn")).otherwise(0)).alias("upto"),
-                F.collect_set(F.when((F.col("bmin") < low) & (low <= F.col("bmax")),
-                                     F.col("_bucket"))).alias("low_b"),
-                F.collect_set(F.when((F.col("bmin") <= high) & (high < F.col("bmax")),
-                                     F.col("_bucket"))).alias("high_b")).collect()
-            counts = {r["indicator"]: [int(r["below"]), int(r["upto"])] for r in whole}
-            edge = [(r["indicator"], b) for r in whole for b in r["low_b"] + r["high_b"]]
-            if edge:
-                straddle = per_bucket.join(
-                    F.broadcast(spark.createDataFrame(sorted(set(edge)),
-                                                      "indicator string, _bucket long")),
-                    [*g, "_bucket"])
-                in_low = (F.col("bmin") < low) & (low <= F.col("bmax"))
-                in_high = (F.col("bmin") <= high) & (high < F.col("bmax"))
-                part = (ranked.where(_bucket_filter(edge))
-                        .join(F.broadcast(straddle), [*g, "_bucket"])
-                        .groupBy(*g).agg(
-                            F.sum(F.when(in_low & (v < low), F.col("m")).otherwise(0))
-                            .alias("below"),
-                            F.sum(F.when(in_high & (v <= high), F.col("m")).otherwise(0))
-                            .alias("upto")))
-                for r in part.collect():
-                    counts[r["indicator"]][0] += int(r["below"])
-                    counts[r["indicator"]][1] += int(r["upto"])
-        else:
-            edges = ranked.join(fdf, g).groupBy(*g).agg(
-                F.sum(F.when(v < low, F.col("m")).otherwise(0)).alias("below"),
-                F.sum(F.when(v <= high, F.col("m")).otherwise(0)).alias("upto")).collect()
-            counts = {r["indicator"]: [int(r["below"]), int(r["upto"])] for r in edges}
-        moved = []
-        for ind, (below, upto) in counts.items():
-            lo, hi, passes = state[ind]
-            new_lo, new_hi = max(lo, below + 1), min(hi, upto)
-            if (new_lo, new_hi) != (lo, hi):
-                state[ind] = [new_lo, new_hi, passes + 1]
-                moved.append(ind)
-        active = moved
-    ends = spark.createDataFrame(
-        [(ind, stat, pos) for ind, (lo, hi, _) in state.items()
-         for stat, pos in (("lo", lo), ("hi", hi))],
-        "indicator string, stat string, pos long")
-    passes = spark.createDataFrame([(ind, v[2]) for ind, v in state.items()],
-                                   "indicator string, passes int")
-    ends = ends.join(btab.select(*g, "_bucket", "_bstart", "_bn"), g).where(
-        (F.col("pos") > F.col("_bstart")) & (F.col("pos") <= F.col("_bstart") + F.col("_bn")))
-    keep = (ranked.join(F.broadcast(ends.select(*g, "stat", "pos", "_bucket")), [*g, "_bucket"])
-            .where((F.col("pos") >= F.col("first_pos"))
-                   & (F.col("pos") < F.col("first_pos") + F.col("m")))
-            .groupBy(*g).agg(
-                F.max(F.when(F.col("stat") == "lo", F.col("value"))).alias("_vlo"),
-                F.max(F.when(F.col("stat") == "hi", F.col("value"))).alias("_vhi")))
-    keep = materialize(keep.join(passes, g))
-    return (join_small(obs, keep, g)
-            .where(F.col("value").between(F.col("_vlo"), F.col("_vhi")))
-            .select("entity", "period", "indicator", "value", F.col("passes").cast("int")))
+        values = join_small(ranged, opened, [*g, "_bucket"]).groupBy(*g, F.col("value").alias("lo")).agg(F.count("*").alias("m"))
+        closed = parts.join(opened, [*g, "_bucket"], "left_anti").join(opened.select(*g).distinct(), g, "left_semi")
+        parts = materialize(closed.unionByName(values.select(
+            *g, F.lit(None).cast("long").alias("_bucket"), "lo", F.col("lo").alias("hi"), "m")), "value_ranges")
+    return (join_small(obs, materialize(keep, "kept_ranges"), g)
+            .where(F.col("value").between(F.col("first"), F.col("last")))
+            .select("entity", "period", "indicator", "value", "passes"))

@@ -70,3 +70,21 @@ def test_iterative_trim_matches_brute_force(spark):
         assert {r["passes"] for r in mine} == {passes}
         # the output is a sub-bag of one trimming pass
         assert len(mine) <= len([r for r in first if r["indicator"] == g])
+
+
+def test_more_passes_read_the_observations_no_more_often(spark):
+    def trim(values, group):
+        spark.sparkContext.setJobGroup(group, group)
+        try:
+            obs = obs_frame(spark, [(f"E{i}", "2000", "I", v) for i, v in enumerate(values)])
+            kept = iterative_trim(obs).collect()
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        want, passes = brute_iterative(values)
+        assert (sorted(r["value"] for r in kept), {r["passes"] for r in kept}) == (want, {passes})
+        return passes, len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    few, jobs_for_few = trim([float(i) for i in range(60)] + [500.0], "few-passes")
+    many, jobs_for_many = trim([1.3 ** i for i in range(60)], "many-passes")
+    assert few == 1 and many > 5
+    assert jobs_for_many <= jobs_for_few + 3
