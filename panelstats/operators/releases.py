@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelstats.session import materialize
 from panelstats.sources.observations import OBS_COLUMNS
 
 KEY = ["entity", "period", "indicator"]
@@ -19,14 +20,16 @@ def merge_release(stored: DataFrame, release: DataFrame) -> DataFrame:
     """The release's observations, and the stored ones whose key it doesn't mention.
 
     Every key of the release appears once, however often it was stored. Merging the same
-    release again changes nothing.
+    release again changes nothing. The release is read twice, so it is written first: its
+    lines are parsed once.
     """
+    release = materialize(release.select(*OBS_COLUMNS), "release")
     new = release.select(*[F.col(c).alias(f"_{c}") for c in KEY])
     same = F.lit(True)
     for c in KEY:
         same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
     kept = stored.select(*OBS_COLUMNS).join(new, same, "left_anti")
-    return release.select(*OBS_COLUMNS).unionByName(kept)
+    return release.unionByName(kept)
 
 
 def release_changes(stored: DataFrame, release: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import tempfile
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from panelstats.operators.releases import merge_release, release_changes
 from panelstats.operators.repair import repair_records, repaired_observations
@@ -141,3 +142,17 @@ def test_impact_of_a_release_on_the_report(spark, data_dir):
         assert (r.mean_before, r.mean_after) == pytest.approx((before[ind]["mean"], after[ind]["mean"]))
         assert (r.corr_before is None) == (ind == jobs.REPORT_TARGET) and r.corr_after == (after[ind]["corr"] and pytest.approx(after[ind]["corr"]))
         assert r.n_entered == sum(i == ind for i, _ in tops[1] - tops[0])
+
+
+def test_merging_computes_the_release_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(entity):
+        seen.add(1)
+        return entity
+
+    release = obs_frame(spark, [(f"E{i}", "2000", "I", float(i)) for i in range(5)]).withColumn("entity", counted("entity"))
+    stored = obs_frame(spark, [("E0", "2000", "I", 9.0), ("E9", "2000", "I", 9.0)])
+    assert sorted(r["value"] for r in merge_release(stored, release).collect()) == [0.0, 1.0, 2.0, 3.0, 4.0, 9.0]
+    assert seen.value == 5
