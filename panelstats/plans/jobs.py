@@ -5,7 +5,8 @@ session and the folder that holds ``indicator_rows.parquet``,
 Jobs marked ``table_job`` write their result to a new folder below the session's
 checkpoint root (see :func:`panelstats.session.fresh_path`) and return the table read
 back, so that the returned DataFrame is the written result, not a plan that could be
-recomputed differently. The tables written on the way there are removed.
+recomputed differently. The tables written on the way there are removed, and tasks read
+table files in small pieces.
 """
 
 from __future__ import annotations
@@ -35,7 +36,7 @@ from panelstats.plans.report import (
     report_with_rankings,
     trimmed_panel,
 )
-from panelstats.session import fresh_path, materialize, temporary_tables
+from panelstats.session import fresh_path, materialize, small_splits, temporary_tables
 from panelstats.sources.export import ExportFolder, read_pairs_csv, write_pairs_csv
 from panelstats.sources.lines import observations_from_split_lines, parse_csv_lines, project_lines
 from panelstats.sources.observations import RAW_SCHEMA, latest_observations, load_observations
@@ -91,7 +92,7 @@ def table_job(partition_by: Sequence[str] = ()) -> Callable:
     def decorate(job: Callable[[SparkSession, str], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
         @wraps(job)
         def run(spark: SparkSession, folder: str) -> DataFrame:
-            with temporary_tables(spark):
+            with temporary_tables(spark), small_splits(spark):
                 return _publish(job(spark, folder), job.__name__.removesuffix("_job"), partition_by)
 
         return run

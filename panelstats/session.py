@@ -23,6 +23,10 @@ from pyspark.sql import functions as F
 # bucket), so they stay far below this; bigger ones fall back to a shuffle join.
 BROADCAST_MAX_ROWS = 2_000_000
 
+# Most bytes of a table file that one task reads. Observations repeat their codes and years so
+# often that a row takes a few bytes in Parquet and a hundred in memory.
+SPLIT_BYTES = 16 << 20
+
 # Folders that the innermost temporary_tables block has to remove.
 _temporary: ContextVar[list[str] | None] = ContextVar("temporary_tables", default=None)
 
@@ -103,3 +107,28 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
     if small.count() <= max_rows:
         return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)
+
+
+@contextmanager
+def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """A session setting that holds inside the block and is put back afterwards."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
+@contextmanager
+def small_splits(spark: SparkSession, most: int = SPLIT_BYTES) -> Iterator[None]:
+    """Tasks of jobs that run inside the block read at most ``most`` bytes of table files each,
+    or less if the session says so. What a task sorts or groups before a shuffle stays small
+    then, however large the table is."""
+    key = "spark.sql.files.maxPartitionBytes"
+    now = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(key))
+    with session_setting(spark, key, str(min(now, most))):
+        yield
