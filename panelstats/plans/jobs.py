@@ -165,6 +165,7 @@ def duplicate_keys_job(spark: SparkSession, folder: str) -> DataFrame:
     return summary.duplicate_keys(observations(spark, folder))
 
 
+@table_job()
 def dedupe_observations_job(spark: SparkSession, folder: str) -> DataFrame:
     return summary.dedupe_observations(observations(spark, folder))
 

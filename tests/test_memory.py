@@ -2,11 +2,20 @@
 
 from panelstats.plans import jobs
 from panelstats.session import SPLIT_BYTES, small_splits
+from panelstats.sources.observations import RAW_SCHEMA
 from tests.conftest import obs_frame
 
+ROW = ("Aland", "ALA", "Output", "OUT", "2000", "1.5")
+
 SPLITS = "spark.sql.files.maxPartitionBytes"
 
 
+def table_folder(spark, path) -> str:
+    rows = [ROW, ROW, (*ROW[:4], "2001", "2.5")]
+    spark.createDataFrame(rows, RAW_SCHEMA).write.parquet(f"{path}/indicator_rows.parquet")
+    return str(path)
+
+
 def test_table_jobs_read_in_small_splits(spark):
     before, seen = spark.conf.get(SPLITS), []
 
@@ -20,3 +29,15 @@ def test_table_jobs_read_in_small_splits(spark):
     with small_splits(spark, 1000), small_splits(spark, 2000):
         assert spark.conf.get(SPLITS) == "1000"
     assert spark.conf.get(SPLITS) == before
+
+
+def test_distinct_observations_are_found_in_small_splits(spark, tmp_path, monkeypatch):
+    seen, dedupe = [], jobs.summary.dedupe_observations
+
+    def watched(obs):
+        seen.append(int(spark.conf.get(SPLITS)))
+        return dedupe(obs)
+
+    monkeypatch.setattr(jobs.summary, "dedupe_observations", watched)
+    assert jobs.dedupe_observations_job(spark, table_folder(spark, tmp_path)).count() == 2
+    assert seen == [SPLIT_BYTES]
