@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from panelstats.operators.summary import entity_means, top_entities
 from panelstats.operators.trim import trim_outliers
 from panelstats.plans.report import GDP_PER_CAPITA, REPORT_CODES, REPORT_TARGET, indicator_report
-from panelstats.session import fresh_path
+from panelstats.session import fresh_path, session_setting
 from panelstats.sources.export import read_pairs_csv
 from panelstats.streaming.observations import (
     latest_snapshot,
@@ -23,6 +23,8 @@ from panelstats.streaming.observations import (
 )
 
 CAUGHT_UP = {"availableNow": True}
+# Files that one task of an ingest may write at the same time; it sorts only the rows of further indicators.
+OPEN_FILES = 500
 
 
 def _source(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,10 +34,12 @@ def _source(spark: SparkSession, folder: str) -> DataFrame:
 
 def _ingest(spark: SparkSession, folder: str, name: str) -> str:
     table = fresh_path(spark, "streams", f"{name}-observations")
-    q = start_observation_ingest(_source(spark, folder), table,
-                                 fresh_path(spark, "streams", f"{name}-ingest-checkpoint"),
-                                 CAUGHT_UP)
-    run_until_caught_up([q])
+    # With the files of many indicators open at once, a task needn't sort its rows by indicator.
+    with session_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", str(OPEN_FILES)):
+        q = start_observation_ingest(_source(spark, folder), table,
+                                     fresh_path(spark, "streams", f"{name}-ingest-checkpoint"),
+                                     CAUGHT_UP)
+        run_until_caught_up([q])
     return table
 
 
