@@ -33,7 +33,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from panelstats.functions.keys import compose_key
-from panelstats.session import list_folder, remove_made, temporary_tables
+from panelstats.session import list_folder, remove_made, small_splits, temporary_tables
 from panelstats.sources.export import CSV_OPTIONS
 from panelstats.sources.observations import RAW_SCHEMA, load_observations
 
@@ -111,7 +111,7 @@ def start_snapshot_refresh(spark: SparkSession, table_path: str,
     def refresh(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        with temporary_tables(spark):
+        with temporary_tables(spark), small_splits(spark):
             snapshots.replace(compute(read_observations(spark, table_path)), batch_id)
 
     writer = read_observation_stream(spark, table_path).writeStream.foreachBatch(refresh)
