@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from panelstats.operators.summary import entity_means, top_entities
 from panelstats.operators.trim import trim_outliers
 from panelstats.plans.report import GDP_PER_CAPITA, REPORT_CODES, REPORT_TARGET, indicator_report
-from panelstats.session import fresh_path, session_setting
+from panelstats.session import fresh_path, session_setting, small_splits
 from panelstats.sources.export import read_pairs_csv
 from panelstats.streaming.observations import (
     latest_snapshot,
@@ -51,10 +51,11 @@ def streaming_load_observations_job(spark: SparkSession, folder: str) -> DataFra
 def _refreshed(spark: SparkSession, folder: str, name: str, compute) -> DataFrame:
     table = _ingest(spark, folder, name)
     snaps = fresh_path(spark, "streams", f"{name}-snapshots")
-    q = start_snapshot_refresh(spark, table, compute, snaps,
-                               fresh_path(spark, "streams", f"{name}-refresh-checkpoint"),
-                               CAUGHT_UP)
-    run_until_caught_up([q])
+    with small_splits(spark):
+        q = start_snapshot_refresh(spark, table, compute, snaps,
+                                   fresh_path(spark, "streams", f"{name}-refresh-checkpoint"),
+                                   CAUGHT_UP)
+        run_until_caught_up([q])
     return latest_snapshot(spark, snaps)
 
 
