@@ -22,6 +22,9 @@ that. Instead:
 The result gives each distinct key its multiplicity ``m`` and the 1-based position
 ``first_pos`` of its first copy in the group's sorted order; the copies occupy
 ``first_pos .. first_pos + m - 1``. Ties between equal keys are interchangeable.
+
+Where nearly every row has a key of its own, counting saves nothing. :func:`number_rows`
+then puts the rows themselves into buckets.
 """
 
 from __future__ import annotations
@@ -72,12 +75,13 @@ class Bucketed:
 
 def assign_buckets(df: DataFrame, group_cols: Sequence[str], key_cols: Sequence[str],
                    rows_per_bucket: int = ROWS_PER_BUCKET,
-                   oversample: int = OVERSAMPLE, seed: int = SEED) -> Bucketed:
+                   oversample: int = OVERSAMPLE, seed: int = SEED, spread: bool = False) -> Bucketed:
     """Add ``_bucket``: per group, contiguous key ranges of about ``rows_per_bucket``
     rows of ``df``, numbered from 0 in key order. Runs one small job to size the
     buckets and, when any group needs more than one bucket, one job to sample
     splitters. ``df`` is normally the distinct-key table, so buckets hold about
-    ``rows_per_bucket`` distinct keys."""
+    ``rows_per_bucket`` distinct keys. With ``spread``, a key that fills several buckets is
+    spread over them; rows then change buckets when the result is computed again."""
     group_cols, key_cols = list(group_cols), list(key_cols)
     counts = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n")).withColumn(
         "_nb", F.ceil(F.col("_n") / F.lit(rows_per_bucket)).cast("long"))
@@ -104,13 +108,20 @@ def assign_buckets(df: DataFrame, group_cols: Sequence[str], key_cols: Sequence[
         .agg(F.sort_array(F.collect_list(F.struct(F.col("_r"), key.alias("k"))))
              .getField("k").alias("_spl"))
     )
+    if spread:
+        splitters = materialize(splitters.withColumn(
+            "_copies", F.transform("_spl", lambda s: F.size(F.filter("_spl", lambda other: other == s)))))
     # One row per group holding its nb - 1 splitters: fewer values than there are buckets.
     if n_buckets <= BROADCAST_MAX_ROWS:
         rows = df.join(F.broadcast(splitters), group_cols, "left")
     else:
         rows = df.join(splitters, group_cols, "left")
     rows = number_splitters_below(rows, "_spl", key, max_nb)
-    return Bucketed(rows.drop("_spl"), n_buckets)
+    if spread:
+        # Buckets between equal splitters are empty, and all rows of that key are alike.
+        copies = F.when(F.get("_spl", F.col("_bucket").cast("int")) == key, F.get("_copies", F.col("_bucket").cast("int")))
+        rows = rows.withColumn("_bucket", F.col("_bucket") + F.coalesce(F.pmod(F.monotonically_increasing_id(), copies), F.lit(0)))
+    return Bucketed(rows.drop("_spl", "_copies"), n_buckets)
 
 
 @dataclass
@@ -215,11 +226,31 @@ def values_at_ranks(obs: DataFrame, group_cols: Sequence[str] = ("indicator",),
     return out.select(*g, F.col("rank").cast("long"), F.col(value_col))
 
 
+def number_rows(df: DataFrame, group_cols: Sequence[str], key_cols: Sequence[str], pos_col: str,
+                rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+    """The group and key columns of all rows, numbered 1..n by key within their group.
+
+    Suits keys that hardly repeat: rows cross one shuffle, to the task that sorts their
+    bucket, and are not counted per key before. ``df`` is read three times. Rows with a null
+    group are left out.
+    """
+    g, keys = list(group_cols), list(key_cols)
+    rows = df.select(*g, *keys).dropna(subset=g)
+    # Equal keys are spread by chance, so each row's bucket is written before anything counts on it.
+    rows = materialize(assign_buckets(rows, g, keys, rows_per_bucket, spread=True).rows, "bucketed_rows")
+    before = Window.partitionBy(*g).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = rows.groupBy(*g, "_bucket").agg(F.count("*").alias("_bn"))
+    starts = materialize(sizes.select(*g, "_bucket", F.coalesce(F.sum("_bn").over(before), F.lit(0)).alias("_start")), "bucket_starts")
+    inside = Window.partitionBy(*g, "_bucket").orderBy(*keys)
+    return (join_small(rows.withColumn("_at", F.row_number().over(inside)), starts, [*g, "_bucket"])
+            .select(*g, (F.col("_start") + F.col("_at")).alias(pos_col), *keys))
+
+
 def sort_by_value(obs: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Each indicator's observations in ascending value order, then entity, then
     period (binary string order), numbered ``pos`` 1..n. Repeated observations are
     identical and take consecutive positions, so every column is fixed."""
-    keys = ["value", "entity", "period"]
-    rr = rank_ranges(obs.select("indicator", *keys), ["indicator"], keys, rows_per_bucket)
-    out = explode_positions(rr.positioned().select("indicator", *keys, "m", "first_pos"))
-    return out.select("indicator", F.col("pos").cast("long"), "value", "entity", "period")
+    # Zeros of either sign are one value, so entity and period order them.
+    value = F.when(F.col("value") == 0, 0.0).otherwise(F.col("value")).alias("value")
+    return number_rows(obs.select("indicator", value, "entity", "period"), ["indicator"],
+                       ["value", "entity", "period"], "pos", rows_per_bucket)

@@ -131,6 +131,26 @@ def test_heavily_repeated_key_is_chunked(spark):
     assert got.select("rank").distinct().count() == 70_002
 
 
+def test_sorting_moves_rows_once(spark, monkeypatch):
+    """Rows are numbered where one shuffle brings them; a key that fills buckets is spread over them."""
+    from panelstats.operators import ranks
+
+    written, write = {}, ranks.materialize
+
+    def watched(df, name="intermediate"):
+        written[name] = write(df, name)
+        return written[name]
+
+    monkeypatch.setattr(ranks, "materialize", watched)
+    rows = [("H", "2000", "I", 3.0)] * 5000 + [(f"e{i}", "2001", "I", float(i % 7)) for i in range(3000)] + [("a", "2001", None, 1.0)]
+    rows += [("z", "2000", "I", 0.0), ("y", "2000", "I", -0.0)]
+    got = sort_by_value(obs_frame(spark, rows), rows_per_bucket=500)
+    assert got._jdf.queryExecution().optimizedPlan().toString().count("Aggregate") == 0
+    assert written["bucketed_rows"].groupBy("_bucket").count().agg({"count": "max"}).first()[0] < 2000
+    want = sorted((v, e, p) for e, p, i, v in rows if i)
+    assert [tuple(r) for r in got.orderBy("pos").collect()] == [("I", k + 1, *w) for k, w in enumerate(want)]
+
+
 def test_approx_box_plot_is_within_rank_error(spark):
     rnd = np.random.default_rng(5)
     vals = np.concatenate([rnd.lognormal(0, 2, 5000), np.full(500, 3.0)])
