@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelstats.operators.correlate import KEY, _suffixed
+from panelstats.operators.correlate import KEY
 from panelstats.session import join_small, materialize
 
 # Least share of a sum of squares that must remain for the difference to be exact enough.
@@ -57,19 +57,20 @@ def _pooled_coefficient() -> Column:
 def entity_moments(trimmed: DataFrame, target: str) -> DataFrame:
     """Per indicator and entity: number of pairs with the target, means, centred sums and extremes.
 
-    Pairs share entity and period, and repeated keys multiply. The rows of one key pair up
-    completely, so within a key the two sides don't vary together.
+    Pairs share entity and period, and repeated keys multiply. Rows cross one shuffle, to the
+    task of their entity: it has everything that the entity's pairs need, and an entity has no
+    more rows than its indicators, periods and revisions make. The target's rows of a period
+    are reduced to moments there, so no pair is built.
     """
-    spread = F.var_pop("value") * F.count("*")
-    keys = trimmed.groupBy("indicator", *KEY).agg(F.count("*").alias("c"), F.avg("value").alias("m"), spread.alias("q"),
-                                                  F.min("value").alias("lo"), F.max("value").alias("hi"))
-    features = _suffixed(keys.where(F.col("indicator") != F.lit(target)), "a")
-    pairs = features.join(_suffixed(keys.where(F.col("indicator") == F.lit(target)).drop("indicator"), "b"), KEY)
-    rows = pairs.select(
-        F.col("indicator_a").alias("indicator"), "entity", (F.col("c_a") * F.col("c_b")).alias("n"),
-        F.col("m_a").alias("mx"), F.col("m_b").alias("my"), (F.col("q_a") * F.col("c_b")).alias("xx"),
-        (F.col("q_b") * F.col("c_a")).alias("yy"), F.lit(0.0).alias("xy"),
-        F.col("lo_a").alias("lo_x"), F.col("hi_a").alias("hi_x"), F.col("lo_b").alias("lo_y"), F.col("hi_b").alias("hi_y"))
+    is_target = F.col("indicator") == F.lit(target)
+    y, period = F.when(is_target, F.col("value")), Window.partitionBy(*KEY)
+    n = F.count(F.when(is_target, 1)).over(period)
+    rows = (trimmed.dropna(subset=["indicator", *KEY]).select("indicator", *KEY, "value").repartition("entity")
+            .withColumns({"n": n, "my": F.avg(y).over(period), "yy": F.var_pop(y).over(period) * n,
+                          "lo_y": F.min(y).over(period), "hi_y": F.max(y).over(period)})
+            .where(~is_target & (F.col("n") > 0))
+            .select("indicator", "entity", "n", F.col("value").alias("mx"), "my", F.lit(0.0).alias("xx"), "yy", F.lit(0.0).alias("xy"),
+                    F.col("value").alias("lo_x"), F.col("value").alias("hi_x"), "lo_y", "hi_y"))
     one = Window.partitionBy("indicator", "entity")
     centred = rows.withColumns({c: F.sum(F.col("n") * F.col(m)).over(one) / F.sum("n").over(one)
                                 for c, m in (("cx", "mx"), ("cy", "my"))})

@@ -272,7 +272,7 @@ def correlate_all_with_target_job(spark: SparkSession, folder: str) -> DataFrame
 @table_job()
 def correlation_confidence_job(spark: SparkSession, folder: str) -> DataFrame:
     """How far each correlation with the target can be trusted, and which entity sways it most."""
-    return confidence.correlation_confidence(materialize(_trimmed(spark, folder), "trimmed"), REPORT_TARGET)
+    return confidence.correlation_confidence(_trimmed(spark, folder), REPORT_TARGET)
 
 
 @table_job()

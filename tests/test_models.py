@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from panelstats.operators.confidence import correlation_confidence
+from panelstats.operators.confidence import correlation_confidence, entity_moments
 from panelstats.operators.peers import nearest_entities, peer_benchmark
 from panelstats.operators.regression import elasticities
 from panelstats.plans import jobs
@@ -112,6 +112,13 @@ def test_confidence_with_repeated_keys_and_dominant_entities(spark):
     assert correlation_confidence(obs_frame(spark, []), "T").count() == 0
 
 
+def test_moments_of_entities_need_one_shuffle(spark):
+    obs = obs_frame(spark, [("A", "2000", i, v) for i, v in (("T", 1.0), ("T", 3.0), ("x", 5.0), ("x", 9.0))] + [("B", "2000", "x", 1.0)])
+    moments = entity_moments(obs, "T")
+    assert moments._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert [(r.indicator, r.entity, r.n, r.mx, r.my, r.xx, r.yy, r.xy) for r in moments.collect()] == [("x", "A", 4, 7.0, 2.0, 16.0, 4.0, 0.0)]
+
+
 def near(points, k):
     """Nearest others by comparing all with all."""
     return {e: [o for _, o in sorted((sum((x - y) ** 2 for x, y in zip(p, q)), o) for o, q in points.items() if o != e)[:k]]
