@@ -100,9 +100,10 @@ def value_heat(sketches: DataFrame) -> np.ndarray:
             part = cell[at:at + (1 << 17)]
             yield pd.DataFrame({"cell": part.astype(np.int32), "n": seen[part]})
 
-    found = sketches.select("sketch").mapInPandas(count, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    # As Arrow columns the counts take a few MB here, as rows some hundred.
+    found = sketches.select("sketch").mapInPandas(count, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     heat = np.zeros(HEAT_CELLS, np.int32)
-    heat[found["cell"]] = np.minimum(found["n"], np.iinfo(np.int32).max)
+    heat[found["cell"].to_numpy()] = np.minimum(found["n"].to_numpy(), np.iinfo(np.int32).max)
     return heat
 
 
