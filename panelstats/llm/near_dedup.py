@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelstats.llm.keyfilter import build_filter, mark_members
-from panelstats.session import materialize
+from panelstats.session import materialize, small_batches
 from panelstats.sources.tables import read_table
 
 WORDS = 5
@@ -288,14 +288,15 @@ def find_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     kind = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(docs[id_col].alias("id"), F.coalesce(docs[text_col], F.lit("")).alias("text"))
-    rows = materialize(sketch_documents(texts, kind), "near-sketches")
-    known = rows.where("size > 0 and id is not null")
-    first = materialize(known.groupBy("same").agg(F.min("id").alias("first")), "near-sets-first")
-    copies = known.select("same", F.col("id").alias("a")).join(first, "same").select("a", F.col("first").alias("b")).where("a <> b")
-    copies = materialize(copies, "near-copies")
-    # A copy that passes the bitmap by chance does no harm: it is linked with its first anyway.
-    chosen = mark_members(known, build_filter(first.select("first")), [F.col("id")], "_first").where("_first")
-    components = connect(find_links(texts, chosen, kind).union(copies))
+    with small_batches(docs.sparkSession):
+        rows = materialize(sketch_documents(texts, kind), "near-sketches")
+        known = rows.where("size > 0 and id is not null")
+        first = materialize(known.groupBy("same").agg(F.min("id").alias("first")), "near-sets-first")
+        copies = known.select("same", F.col("id").alias("a")).join(first, "same").select("a", F.col("first").alias("b")).where("a <> b")
+        copies = materialize(copies, "near-copies")
+        # A copy that passes the bitmap by chance does no harm: it is linked with its first anyway.
+        chosen = mark_members(known, build_filter(first.select("first")), [F.col("id")], "_first").where("_first")
+        components = connect(find_links(texts, chosen, kind).union(copies))
     return rows.drop("sketch").join(components, "id", "left").select(
         F.col("id").alias(id_col), F.col("size").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"),
         F.coalesce(F.col("component") == F.col("id"), F.lit(True)).alias("kept"))

@@ -27,6 +27,10 @@ BROADCAST_MAX_ROWS = 2_000_000
 # often that a row takes a few bytes in Parquet and a hundred in memory.
 SPLIT_BYTES = 16 << 20
 
+# Most rows that a Python worker gets at once where rows hold texts or sets of hashes. Spark and the
+# worker each hold such a batch in several forms, besides the heap.
+BATCH_ROWS = 1000
+
 # Folders that the innermost temporary_tables block has to remove.
 _temporary: ContextVar[list[str] | None] = ContextVar("temporary_tables", default=None)
 
@@ -132,3 +136,13 @@ def small_splits(spark: SparkSession, most: int = SPLIT_BYTES) -> Iterator[None]
     now = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(key))
     with session_setting(spark, key, str(min(now, most))):
         yield
+
+
+@contextmanager
+def small_batches(spark: SparkSession, most: int = BATCH_ROWS) -> Iterator[None]:
+    """Python workers of jobs that run inside the block get at most ``most`` rows at once, or
+    fewer if the session says so."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    now = int(spark.conf.get(key))
+    with session_setting(spark, key, str(min(now, most) if now > 0 else most)):
+        yield
