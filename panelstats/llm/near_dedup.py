@@ -7,9 +7,12 @@ documents' union estimates their similarity, and the full shingle sets confirm i
 Only a document's rarest sketch values are listed: two similar sketches share so many
 values that they must share one of those, while a passage that many documents quote
 stays out of the lists. Copies of the same set are folded into one. In lists of many
-near copies, every document is first compared with the list's centre; only documents
-that are then still in different components are compared pair by pair. So every link
-between components is found, and no group emits all its pairs.
+near copies, every document is first compared with the list's centre. For what is then
+still in different components, sketches are too coarse: a text with many edits looks as
+if it may be similar to each of a large family. So those documents are listed again by
+their whole sets, with exact counts of how common each shingle is between components, and
+only what shares a rare enough one is compared pair by pair. So every link between
+components is found, and no group emits all its pairs.
 """
 
 from __future__ import annotations
@@ -37,6 +40,10 @@ HEAT_CELLS = 1 << 20
 CENTRE_ROUNDS = 2
 # Centres that a document outside its lists' main components tries in one round.
 TRIES = 8
+# One in so many sketch values tells which documents may have a similar one in another component.
+PART = 4
+# Sets up to this size are looked at whole at once, a part of them would say too little.
+SMALL_SET = 100
 
 
 def shingle_hashes(text: str, words: int = WORDS) -> np.ndarray:
@@ -129,9 +136,11 @@ def inverted_lists(sketches: DataFrame, kind: str) -> DataFrame:
     return _map(sketches.select("id", "size", "sketch"), rare, f"value long, id {kind}, size long, at int")
 
 
-def _may_link(a: str, b: str) -> Column:
+def _may_link(a: str, b: str, sketched: bool = True) -> Column:
     """Whether documents ``a`` and ``b`` (structs of a list's rows) can be similar.
 
+    ``at`` is a place in the sketch, or in the whole set if they aren't ``sketched``.
+
     Similar sets share a number of values that follows from both sizes. The first of
     these in the common order has all the others behind it, so a value that comes later
     than that in either sketch needn't bring the two together: the first one does.
@@ -140,6 +149,8 @@ def _may_link(a: str, b: str) -> Column:
     low, high, both = F.least(*sizes), F.greatest(*sizes), sizes[0] + sizes[1]
     shared = F.ceil(SIMILAR * both / (100 + SIMILAR))
     whole = (F.col(f"{a}.at") <= sizes[0] - shared) & (F.col(f"{b}.at") <= sizes[1] - shared)
+    if not sketched:
+        return (100 * low >= SIMILAR * high) & whole
     share = SIMILAR * both / ((100 + SIMILAR) * high)
     drawn = (high - SKETCH) / (high - 1)
     part = F.greatest(f"{a}.at", f"{b}.at") <= SKETCH * (1 - share) + SLACK * F.sqrt(share * (1 - share) * SKETCH * drawn)
@@ -243,6 +254,55 @@ def _tag_main(rows: DataFrame) -> DataFrame:
     return rows.join(main, "value").withColumn("in_main", F.col("component") == F.col("main")).drop("main")
 
 
+def _between_components(sets: DataFrame, components: DataFrame, enough: Column) -> DataFrame:
+    """``value``, ``id``, ``same``, ``size``, ``component`` and ``at`` of values that several components hold.
+
+    ``sets`` has ``id``, ``same``, ``size`` and ``values``. Only documents whose number of
+    such values, ``common``, is ``enough`` are left. ``at`` is a value's place in its set:
+    first come those of one component, then the rarest.
+    """
+    rows = sets.join(components, "id").select("id", "same", "size", "component", F.explode("values").alias("value"))
+    held = rows.groupBy("value").agg(F.count("*").alias("n"), F.min("component").alias("lo"), F.max("component").alias("hi"))
+    of = Window.partitionBy("id", "same")
+    return (rows.join(held.where("lo < hi").select("value", "n"), "value")
+            .withColumn("common", F.count("*").over(of)).where(enough)
+            .withColumn("at", F.col("size") - F.col("common") + F.row_number().over(of.orderBy("n", "value")) - 1)
+            .drop("n", "common"))
+
+
+def whole_lists(docs: DataFrame, sketches: DataFrame, components: DataFrame, kind: str) -> DataFrame:
+    """Inverted lists of whole sets, for documents that may be similar to one of another component.
+
+    A document needs a share of its values in other components for that. A part of the
+    sketches tells most of those that haven't, so only the texts of the rest are read.
+    """
+    schema = f"id {kind}, same long, size long, values array<long>"
+
+    def part(frame: pd.DataFrame) -> pd.DataFrame:
+        sets = [np.frombuffer(s, np.uint64) for s in frame["sketch"]]
+        sets = [s[s % np.uint64(PART) == 0].view(np.int64) for s in sets]
+        return pd.DataFrame({"id": frame["id"], "same": frame["same"], "size": [len(s) for s in sets], "values": sets})
+
+    def full(frame: pd.DataFrame) -> pd.DataFrame:
+        sets = [shingle_hashes(t) for t in frame["text"]]
+        return pd.DataFrame({"id": frame["id"], "same": [xxhash.xxh3_64_intdigest(s.tobytes()) >> 1 for s in sets],
+                             "size": [len(s) for s in sets], "values": [s.view(np.int64) for s in sets]})
+
+    def members(table: DataFrame, ids: DataFrame) -> DataFrame:
+        return mark_members(table, build_filter(ids), [table["id"]], "_open").where("_open").drop("_open")
+
+    share, size = SIMILAR / 100, F.col("size")
+    looks = members(sketches, components.select("id"))
+    likely = _between_components(_map(looks.select("id", "same", "sketch"), part, schema), components,
+                                 F.col("common") >= share * size - SLACK * F.sqrt(share * (1 - share) * size))
+    small = looks.where(F.col("size") <= SMALL_SET)
+    chosen = materialize(components.join(likely.select("id").union(small.select("id")).distinct(), "id", "left_semi"), "near-likely")
+
+    enough = 100 * F.col("common") >= SIMILAR * size
+    lists = materialize(_between_components(_map(members(docs, chosen.select("id")), full, schema), chosen, enough), "near-whole-lists")
+    return lists.where(100 * (size - F.col("at")) >= SIMILAR * size)
+
+
 def find_links(docs: DataFrame, sketches: DataFrame, kind: str) -> DataFrame:
     """Links (``a``, ``b``) that connect every two similar documents, directly or by others."""
     lists = materialize(inverted_lists(sketches, kind), "near-lists")
@@ -269,11 +329,12 @@ def find_links(docs: DataFrame, sketches: DataFrame, kind: str) -> DataFrame:
         rows = _with_component(rows.select("value", "id", "size", "at"), links)
 
     # What is left is compared in full: all rows outside a list's main component with all others of the list.
-    tagged = _tag_main(rows)
+    components = materialize(rows.select("id", "component").distinct(), "near-open")
+    tagged = _tag_main(whole_lists(docs, sketches, components, kind))
     one = tagged.where("not in_main").select("value", F.struct("id", "size", "at", "component").alias("a"))
     other = tagged.select("value", F.struct("id", "size", "at", "component", "in_main").alias("b"))
     rest = (one.join(other, "value").where("a.component <> b.component and (b.in_main or a.id < b.id)")
-            .where(_may_link("a", "b")).select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct())
+            .where(_may_link("a", "b", sketched=False)).select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct())
     return links.union(confirm_links(materialize(rest, "near-tries"), sketches, docs, kind))
 
 
