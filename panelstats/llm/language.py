@@ -30,6 +30,8 @@ LEAST_SHARE = 0.4
 # Numbers of n-grams for which the usual cosine is measured, and texts that takes at a centroid.
 LENGTHS = 4 ** np.arange(2, 8)
 LEAST_TEXTS = 5
+# Texts of the sample whose vectors are in memory at once.
+BLOCK = 128
 SLICE = 1 << 20
 UNKNOWN = "und"
 
@@ -73,6 +75,10 @@ def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=-1, keepdims=True), 1e-12)
 
 
+def _blocks(rows: np.ndarray) -> list[np.ndarray]:
+    return np.split(rows, range(BLOCK, len(rows), BLOCK))
+
+
 def _cluster(rows: np.ndarray, k: int, rounds: int = 12) -> np.ndarray:
     """Spherical k-means from starting points that lie far apart."""
     centres = [_unit(rows.mean(0))]
@@ -94,15 +100,18 @@ def usual_cosines(grams: np.ndarray, idf: np.ndarray, centroids: np.ndarray) ->
     """
     rng = np.random.default_rng(6)
     totals = grams.sum(1, dtype=float)
-    nearest = (_unit(np.log1p(grams) * idf) @ centroids.T).argmax(1)
+    nearest = np.concatenate([(_unit(np.log1p(grams[b]) * idf) @ centroids.T).argmax(1) for b in _blocks(np.arange(len(grams)))])
     usual = np.zeros((len(centroids), len(LENGTHS)))
     for i, length in enumerate(LENGTHS):
-        enough = totals >= length
-        if not enough.any():
+        enough = np.flatnonzero(totals >= length)
+        if not len(enough):
             usual[:, i] = usual[:, i - 1] if i else 0
             continue
-        drawn = rng.binomial(grams[enough].astype(np.int64), (length / totals[enough])[:, None])
-        cosines = (_unit(np.log1p(drawn) * idf) * centroids[nearest[enough]]).sum(1)
+        parts = []
+        for b in _blocks(enough):
+            drawn = rng.binomial(grams[b].astype(np.int64), (length / totals[b])[:, None])
+            parts.append((_unit(np.log1p(drawn) * idf) * centroids[nearest[b]]).sum(1))
+        cosines = np.concatenate(parts)
         for c in range(len(centroids)):
             own = cosines[nearest[enough] == c]
             usual[c, i] = np.median(own if len(own) >= LEAST_TEXTS else cosines)
@@ -132,14 +141,13 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
     # The sample has most_rows rows at most, so it can be broadcast and collected.
     sample = (rows.join(F.broadcast(chosen), ["lang", "hash"]).dropDuplicates(["lang", "hash"])
               .select("lang", "hash", "text").mapInPandas(count, "lang string, hash long, grams binary")
-              .toPandas().sort_values(["lang", "hash"]))
+              .toArrow().to_pandas().sort_values(["lang", "hash"]))
     grams = np.frombuffer(b"".join(sample["grams"]), np.float32).reshape(-1, FEATURES)
     known = grams.any(axis=1)
     grams, langs = grams[known], sample["lang"].to_numpy()[known]
     idf = np.log((1 + len(grams)) / (1 + (grams > 0).sum(0))) + 1
-    vectors = _unit(np.log1p(grams) * idf)
     languages = sorted(set(langs))
-    centres = [_cluster(vectors[langs == name], CENTROIDS) for name in languages]
+    centres = [_cluster(_unit(np.log1p(grams[langs == name]) * idf), CENTROIDS) for name in languages]
     centroids = np.concatenate(centres) if centres else np.zeros((0, FEATURES))
     return LanguageModel(languages, idf, centroids, np.repeat(np.arange(len(languages)), [len(c) for c in centres]),
                          usual_cosines(grams, idf, centroids) if centres else np.zeros((0, len(LENGTHS))))
